@@ -1,0 +1,101 @@
+"""Article-catalog operators: category vocabulary, content features and duplicates.
+
+The catalog may list an article more than once (exact copies or re-crawls
+with an edited title); every catalog row counts, and joins multiply rows
+the way a relational left join does.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from feedrank.sources import schemas
+
+
+class CategoryIndex:
+    """A fitted category vocabulary: category -> index by falling catalog frequency.
+
+    Non-null categories are numbered from 0 by catalog row count descending,
+    ties in binary text order; a null or unseen category gets the number of
+    known categories. Case and spaces are significant.
+    """
+
+    def __init__(self, vocabulary: DataFrame, num_known: int):
+        self.vocabulary = vocabulary  # category, rows, category_idx
+        self.num_known = num_known  # index of null and unseen categories
+
+    @classmethod
+    def fit(cls, news: DataFrame) -> "CategoryIndex":
+        counts = news.groupBy("category").agg(F.count(F.lit(1)).alias("rows"))
+        known = counts.where(F.col("category").isNotNull())
+        # The vocabulary holds one row per distinct category, so this global
+        # ordering runs over a handful of rows, not over the catalog.
+        order = Window.orderBy(F.desc("rows"), F.col("category").cast("binary"))
+        indexed = known.withColumn("category_idx", (F.row_number().over(order) - 1).cast("double"))
+        num_known = known.count()
+        null_row = counts.where(F.col("category").isNull()).withColumn(
+            "category_idx", F.lit(float(num_known))
+        )
+        return cls(indexed.unionByName(null_row), num_known)
+
+    def transform(self, df: DataFrame, input_col: str = "category", output_col: str = "category_idx") -> DataFrame:
+        known = self.vocabulary.where(F.col("category").isNotNull()).select(
+            F.col("category").alias("_vocab_category"), F.col("category_idx").alias("_vocab_idx")
+        )
+        joined = df.join(known, df[input_col] == known["_vocab_category"], "left")
+        out = joined.withColumn(output_col, F.coalesce(F.col("_vocab_idx"), F.lit(float(self.num_known))))
+        return out.drop("_vocab_category", "_vocab_idx")
+
+    def save(self, path: str) -> None:
+        self.vocabulary.coalesce(1).write.mode("overwrite").parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CategoryIndex":
+        schema = schemas.struct(("category", schemas.S), ("rows", schemas.L), ("category_idx", schemas.D))
+        vocabulary = spark.read.schema(schema).parquet(path)
+        return cls(vocabulary, vocabulary.where(F.col("category").isNotNull()).count())
+
+
+def category_index(news: DataFrame) -> DataFrame:
+    """The fitted vocabulary: category, rows, category_idx (null category included)."""
+    return CategoryIndex.fit(news).vocabulary
+
+
+def text_lengths(news: DataFrame) -> DataFrame:
+    """Adds title_len and abstract_len in characters (code points); null text stays null."""
+    return news.withColumn("title_len", F.length("title").cast("int")).withColumn(
+        "abstract_len", F.length("abstract").cast("int")
+    )
+
+
+def content_features(news: DataFrame, index: CategoryIndex | None = None) -> DataFrame:
+    """Per catalog row: news_id, category_idx, title_len, abstract_len."""
+    index = index or CategoryIndex.fit(news)
+    rows = text_lengths(news.select("news_id", "category", "title", "abstract"))
+    return index.transform(rows).select("news_id", "category_idx", "title_len", "abstract_len")
+
+
+def join_content(features: DataFrame, content: DataFrame) -> DataFrame:
+    """Left equi-join on news_id; duplicate catalog ids multiply rows.
+
+    No hint: Spark broadcasts the content side only when its measured size is
+    under the broadcast threshold, and otherwise uses a sort-merge join whose
+    skewed partitions (trending articles) AQE splits.
+    """
+    return features.join(content, "news_id", "left")
+
+
+def fill_defaults(df: DataFrame) -> DataFrame:
+    """Unknown article: category_idx -1.0 and lengths 0; missing hour 0.0. Clicks and ctr stay null."""
+    return df.fillna({"category_idx": -1.0, "title_len": 0, "abstract_len": 0, "avg_hour": 0.0})
+
+
+def catalog_conflicts(news: DataFrame) -> DataFrame:
+    """Article ids with two or more catalog rows: copies and distinct versions over all columns."""
+    cols = list(schemas.NEWS_COLUMNS)
+    versions = news.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    per_id = versions.groupBy("news_id").agg(
+        F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("versions")
+    )
+    return per_id.where(F.col("copies") >= 2)

@@ -1,0 +1,78 @@
+"""The feature ETL: impression log + article catalog -> click-through feature table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedrank.functions.time import EVENT_TIME_FORMAT
+from feedrank.operators.catalog import CategoryIndex, content_features, fill_defaults, join_content
+from feedrank.operators.impressions import aggregate_impressions
+from feedrank.session import use_utc
+from feedrank.sources import schemas
+from feedrank.sources.tables import read_behaviors_tsv, read_news_tsv
+
+FEATURE_COLUMNS = [f.name for f in schemas.FEATURES.fields]
+
+
+def build_features(
+    behaviors: DataFrame,
+    news: DataFrame,
+    fmt: str = EVENT_TIME_FORMAT,
+    index: CategoryIndex | None = None,
+) -> DataFrame:
+    """One row per (user, article, impression list) and catalog row of that article.
+
+    impressions, clicks, avg_hour and ctr come from the log; category_idx,
+    title_len and abstract_len from the catalog. An article with no catalog
+    row gets category_idx -1.0 and zero lengths; a catalog row with a null
+    category gets the vocabulary size.
+    """
+    clicks = aggregate_impressions(behaviors, fmt=fmt)
+    content = content_features(news, index)
+    joined = fill_defaults(join_content(clicks, content))
+    return joined.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.FEATURES.fields]
+    )
+
+
+def write_features(features: DataFrame, path: str, num_files: int | None = None) -> None:
+    """Replace the Parquet directory at ``path``.
+
+    ``num_files`` repartitions to that many evenly sized files; ``None`` lets
+    AQE rebalance partitions to its advisory size without a fixed count.
+    """
+    out = features.repartition(num_files) if num_files else features.hint("rebalance")
+    out.write.mode("overwrite").parquet(path)
+
+
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.FEATURES).parquet(path)
+
+
+def build_features_job(
+    spark: SparkSession,
+    log_path: str,
+    catalog_path: str,
+    output_path: str,
+    fmt: str = EVENT_TIME_FORMAT,
+    input_format: str = "parquet",
+    num_files: int | None = None,
+) -> DataFrame:
+    """Read log and catalog with explicit all-string schemas, build and write the table.
+
+    ``input_format`` is "parquet" or "tsv" (headerless tab-separated lines).
+    Rerunning after a stop rewrites the same table: the output is replaced
+    through Spark's commit protocol, never appended.
+    """
+    use_utc(spark)
+    if input_format == "tsv":
+        behaviors = read_behaviors_tsv(spark, log_path)
+        news = read_news_tsv(spark, catalog_path)
+    elif input_format == "parquet":
+        behaviors = spark.read.schema(schemas.BEHAVIORS).parquet(log_path)
+        news = spark.read.schema(schemas.NEWS).parquet(catalog_path)
+    else:
+        raise ValueError(f"unknown input format {input_format!r}")
+    write_features(build_features(behaviors, news, fmt), output_path, num_files)
+    return read_features(spark, output_path)

@@ -1,0 +1,244 @@
+"""Named jobs over the impression log and the catalog.
+
+Each function takes a session and the folder that holds the feed tables as
+``<name>.parquet`` and returns the report as a lazy DataFrame. The SQL
+constants state the same results in plain SQL over tables of the same names;
+tests run them in DuckDB and compare.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from feedrank.operators import catalog as cat
+from feedrank.operators import impressions as imp
+from feedrank.plans.features import build_features as build_feature_table
+from feedrank.session import use_utc
+from feedrank.sources.tables import read_table
+
+
+def _log(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, base, "behaviors")
+
+
+def features(spark: SparkSession, base: str) -> DataFrame:
+    """The click-through feature table of the log and catalog below ``base``."""
+    return build_feature_table(_log(spark, base), read_table(spark, base, "news"))
+
+
+def build_features(spark: SparkSession, base: str) -> DataFrame:
+    return features(spark, base)
+
+
+def parse_impressions(spark: SparkSession, base: str) -> DataFrame:
+    return imp.parse_impressions(_log(spark, base))
+
+
+def content_features(spark: SparkSession, base: str) -> DataFrame:
+    return cat.content_features(read_table(spark, base, "news"))
+
+
+def category_index(spark: SparkSession, base: str) -> DataFrame:
+    return cat.category_index(read_table(spark, base, "news"))
+
+
+def unknown_articles(spark: SparkSession, base: str) -> DataFrame:
+    return imp.unknown_articles(_log(spark, base), read_table(spark, base, "news"))
+
+
+def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
+    return imp.quarantine_bad_lines(_log(spark, base))
+
+
+def catalog_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return cat.catalog_conflicts(read_table(spark, base, "news"))
+
+
+def article_ctr(spark: SparkSession, base: str) -> DataFrame:
+    return imp.article_ctr(_log(spark, base))
+
+
+def user_ctr(spark: SparkSession, base: str) -> DataFrame:
+    return imp.user_ctr(_log(spark, base))
+
+
+def hourly_ctr(spark: SparkSession, base: str) -> DataFrame:
+    return imp.hourly_ctr(_log(spark, base))
+
+
+def daily_ctr(spark: SparkSession, base: str) -> DataFrame:
+    return imp.daily_ctr(_log(spark, base))
+
+
+def daily_active_users_approx(spark: SparkSession, base: str) -> DataFrame:
+    return imp.daily_active_users_approx(_log(spark, base))
+
+
+def article_reach_approx(spark: SparkSession, base: str) -> DataFrame:
+    return imp.article_reach_approx(_log(spark, base))
+
+
+def category_ctr_of(features_df: DataFrame) -> DataFrame:
+    """Per category_idx (-1 for unknown articles): impressions, clicks and ctr."""
+    agg = features_df.groupBy("category_idx").agg(
+        F.sum("impressions").cast("bigint").alias("impressions"),
+        F.sum("clicks").cast("bigint").alias("clicks"),
+    )
+    return agg.withColumn("ctr", F.col("clicks").cast("double") / F.col("impressions"))
+
+
+def category_ctr(spark: SparkSession, base: str) -> DataFrame:
+    return category_ctr_of(features(spark, base))
+
+
+def top_articles_of(features_df: DataFrame, k: int = 10) -> DataFrame:
+    """The k most clicked articles per category_idx, ties by news_id in binary order.
+
+    The filter on row_number lets Spark insert a map-side group limit, so
+    each partition ships at most k rows per category to the final window.
+    """
+    per_article = features_df.groupBy("category_idx", "news_id").agg(
+        F.sum(F.coalesce(F.col("clicks"), F.lit(0))).cast("bigint").alias("clicks")
+    )
+    order = Window.partitionBy("category_idx").orderBy(F.desc("clicks"), F.col("news_id").cast("binary"))
+    ranked = per_article.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("category_idx", F.col("rank").cast("int").alias("rank"), "news_id", "clicks")
+
+
+def top_articles_by_category(spark: SparkSession, base: str) -> DataFrame:
+    return top_articles_of(features(spark, base))
+
+
+# --- Reference SQL -------------------------------------------------------
+
+# Tokens of the log with their parsed hour and click, in DuckDB SQL.
+TOKENS_SQL = """
+lines AS (
+  SELECT user_id, imp_id, impressions,
+         try_strptime(imp_time, '%-m/%-d/%Y %-I:%M:%S %p') AS ts
+  FROM behaviors),
+tokens AS (
+  SELECT user_id, imp_id, split_part(t.token, '-', 1) AS news_id,
+         (hour(ts) * 3600 + minute(ts) * 60 + second(ts)) / 3600.0 AS hour_of_day,
+         1 AS imp,
+         TRY_CAST(split_part(t.token, '-', 2) AS INTEGER) AS click
+  FROM lines, unnest(string_split(impressions, ' ')) AS t(token))
+"""
+
+# Content features of every catalog row.
+CONTENT_SQL = """
+cats AS (SELECT category, count(*) AS n FROM news WHERE category IS NOT NULL GROUP BY category),
+idx AS (SELECT category, (row_number() OVER (ORDER BY n DESC, category) - 1)::DOUBLE AS category_idx FROM cats),
+k AS (SELECT count(*)::DOUBLE AS k FROM cats),
+content AS (
+  SELECT n.news_id, coalesce(i.category_idx, k.k) AS category_idx,
+         length(n.title)::INTEGER AS title_len, length(n.abstract)::INTEGER AS abstract_len
+  FROM news n LEFT JOIN idx i ON n.category = i.category CROSS JOIN k)
+"""
+
+FEATURES_SQL = f"""
+WITH {TOKENS_SQL}, {CONTENT_SQL},
+agg AS (
+  SELECT user_id, news_id, imp_id, count(*)::BIGINT AS impressions, sum(click)::BIGINT AS clicks,
+         coalesce(avg(hour_of_day), 0.0) AS avg_hour
+  FROM tokens GROUP BY user_id, news_id, imp_id)
+SELECT a.news_id, a.user_id, a.imp_id, a.impressions, a.clicks, a.avg_hour,
+       a.clicks / a.impressions AS ctr,
+       coalesce(c.category_idx, -1.0) AS category_idx,
+       coalesce(c.title_len, 0) AS title_len, coalesce(c.abstract_len, 0) AS abstract_len
+FROM agg a LEFT JOIN content c ON a.news_id = c.news_id
+"""
+
+PARSE_IMPRESSIONS_SQL = f"""
+WITH {TOKENS_SQL}
+SELECT user_id, imp_id, news_id, hour_of_day, imp, click FROM tokens
+"""
+
+CONTENT_FEATURES_SQL = f"""
+WITH {CONTENT_SQL}
+SELECT news_id, category_idx, title_len, abstract_len FROM content
+"""
+
+CATEGORY_INDEX_SQL = f"""
+WITH {CONTENT_SQL},
+allcats AS (SELECT category, count(*) AS n FROM news GROUP BY category)
+SELECT a.category, a.n::BIGINT AS rows, coalesce(i.category_idx, k.k) AS category_idx
+FROM allcats a LEFT JOIN idx i ON a.category = i.category CROSS JOIN k
+"""
+
+UNKNOWN_ARTICLES_SQL = f"""
+WITH {TOKENS_SQL}
+SELECT news_id, count(*)::BIGINT AS impressions, count(DISTINCT user_id)::BIGINT AS users
+FROM tokens WHERE news_id NOT IN (SELECT news_id FROM news)
+GROUP BY news_id
+"""
+
+QUARANTINE_BAD_LINES_SQL = """
+SELECT user_id, imp_id, imp_time, impressions,
+  CASE WHEN try_strptime(imp_time, '%-m/%-d/%Y %-I:%M:%S %p') IS NULL THEN 'bad_time'
+       WHEN impressions IS NULL OR trim(impressions, ' ') = '' THEN 'no_impressions'
+       WHEN list_bool_or(list_transform(string_split(impressions, ' '),
+              lambda t: NOT regexp_full_match(t, '[^-]+-[01]'))) THEN 'bad_token'
+  END AS reason
+FROM behaviors
+WHERE reason IS NOT NULL
+"""
+
+CATALOG_CONFLICTS_SQL = """
+WITH v AS (
+  SELECT news_id, count(*) AS n FROM news
+  GROUP BY news_id, category, subcategory, title, abstract, url, title_ent, abs_ent)
+SELECT news_id, sum(n)::BIGINT AS copies, count(*)::BIGINT AS versions
+FROM v GROUP BY news_id HAVING sum(n) >= 2
+"""
+
+ARTICLE_CTR_SQL = f"""
+WITH {TOKENS_SQL}
+SELECT news_id, count(*)::BIGINT AS impressions, sum(click)::BIGINT AS clicks,
+       sum(click) / count(*) AS ctr, count(DISTINCT user_id)::BIGINT AS users
+FROM tokens GROUP BY news_id
+"""
+
+USER_CTR_SQL = f"""
+WITH {TOKENS_SQL},
+l AS (SELECT user_id, count(*)::BIGINT AS lines FROM behaviors GROUP BY user_id),
+t AS (SELECT user_id, count(*)::BIGINT AS impressions, sum(click)::BIGINT AS clicks FROM tokens GROUP BY user_id)
+SELECT l.user_id, l.lines, coalesce(t.impressions, 0) AS impressions, t.clicks,
+       CASE WHEN coalesce(t.impressions, 0) > 0 THEN t.clicks / t.impressions END AS ctr
+FROM l LEFT JOIN t ON l.user_id = t.user_id
+"""
+
+CATEGORY_CTR_SQL = f"""
+WITH f AS ({FEATURES_SQL})
+SELECT category_idx, sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
+       sum(clicks) / sum(impressions) AS ctr
+FROM f GROUP BY category_idx
+"""
+
+HOURLY_CTR_SQL = f"""
+WITH {TOKENS_SQL}
+SELECT floor(hour_of_day)::INTEGER AS hour, count(*)::BIGINT AS impressions, sum(click)::BIGINT AS clicks,
+       sum(click) / count(*) AS ctr
+FROM tokens WHERE hour_of_day IS NOT NULL GROUP BY 1
+"""
+
+DAILY_CTR_SQL = f"""
+WITH {TOKENS_SQL},
+l AS (SELECT CAST(ts AS DATE) AS date, count(*)::BIGINT AS lines FROM lines WHERE ts IS NOT NULL GROUP BY 1),
+t AS (SELECT CAST(l2.ts AS DATE) AS date, count(*)::BIGINT AS impressions, sum(click)::BIGINT AS clicks
+      FROM (SELECT ts, unnest(string_split(impressions, ' ')) AS token FROM lines WHERE ts IS NOT NULL) l2,
+           LATERAL (SELECT TRY_CAST(split_part(l2.token, '-', 2) AS INTEGER) AS click) c
+      GROUP BY 1)
+SELECT l.date, l.lines, coalesce(t.impressions, 0) AS impressions, t.clicks,
+       CASE WHEN coalesce(t.impressions, 0) > 0 THEN t.clicks / t.impressions END AS ctr
+FROM l LEFT JOIN t ON l.date = t.date
+"""
+
+TOP_ARTICLES_BY_CATEGORY_SQL = f"""
+WITH f AS ({FEATURES_SQL}),
+a AS (SELECT category_idx, news_id, sum(coalesce(clicks, 0))::BIGINT AS clicks FROM f GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY category_idx ORDER BY clicks DESC, news_id) AS rank FROM a)
+SELECT category_idx, rank::INTEGER AS rank, news_id, clicks FROM r WHERE rank <= 10
+"""

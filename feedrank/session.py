@@ -1,0 +1,51 @@
+"""Session helpers shared by every job.
+
+All times in the feed data are UTC, so jobs pin the session time zone before
+they parse or bucket timestamps. Durable scratch space (stream checkpoints,
+model files, lineage cuts) comes from ``spark.checkpoint.dir``, which a
+cluster points at shared storage.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+CHECKPOINT_CONF = "spark.checkpoint.dir"
+
+
+def use_utc(spark: SparkSession) -> SparkSession:
+    """Pin the session zone to UTC so parsing, dates and windows are zone free."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder the cluster names for checkpoints.
+
+    Raises when it is unset: a machine-local temporary folder would not
+    survive the loss of an executor or the driver host.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError(
+            f"{CHECKPOINT_CONF} is not set; point it at shared storage before running this job"
+        )
+    return root.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the configured shared folder."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root + "/rdd")
+    return root
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder below the checkpoint root for one run of a job."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,0 +1,56 @@
+"""Readers for the feed tables.
+
+Every reader applies an explicit schema, so a scan never infers types and
+Catalyst can prune columns and push filters into the Parquet reader.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedrank.sources import schemas
+
+
+def table_path(base: str, name: str) -> str:
+    return f"{base.rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read table ``name`` stored as Parquet below ``base`` with its declared schema."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base, name))
+
+
+def read_behaviors_tsv(spark: SparkSession, path: str, id_order: str = "user_first") -> DataFrame:
+    """Headerless tab-separated impression log, five string columns; empty fields are null.
+
+    ``id_order="impression_first"`` reads files that put the impression id
+    before the user id.
+    """
+    cols = list(schemas.BEHAVIORS_COLUMNS)
+    if id_order == "impression_first":
+        cols[0], cols[1] = cols[1], cols[0]
+    elif id_order != "user_first":
+        raise ValueError(f"unknown id_order {id_order!r}")
+    schema = schemas.struct(*[(c, schemas.S) for c in cols])
+    df = spark.read.schema(schema).option("sep", "\t").option("header", "false").csv(path)
+    return df.select(*schemas.BEHAVIORS_COLUMNS)
+
+
+def read_news_tsv(spark: SparkSession, path: str, quote: str = '"') -> DataFrame:
+    """Headerless tab-separated article catalog, eight string columns.
+
+    With the default quote a title that opens with an unclosed ``"`` swallows
+    the following tabs; ``quote=""`` reads every field literally.
+    """
+    reader = spark.read.schema(schemas.NEWS).option("sep", "\t").option("header", "false")
+    reader = reader.option("quote", quote if quote else "\u0000")
+    return reader.csv(path)
+
+
+def read_log(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Read a log in ``fmt`` ("parquet" or "tsv") with an explicit schema."""
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(path)
+    if fmt == "tsv":
+        return spark.read.schema(schema).option("sep", "\t").csv(path)
+    raise ValueError(f"unknown format {fmt!r}")
