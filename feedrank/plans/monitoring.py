@@ -1,0 +1,196 @@
+"""Named monitoring jobs over the request log, user feedback and the model registry."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedrank.operators import monitoring as mon
+from feedrank.session import use_utc, work_dir
+from feedrank.sources import schemas
+from feedrank.sources.sinks import append_new_keys
+from feedrank.sources.tables import read_table
+
+
+def _log(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, base, "request_log")
+
+
+def _metrics(spark: SparkSession, base: str) -> DataFrame:
+    return mon.successes(_log(spark, base))
+
+
+def latency_summary(spark, base):
+    return mon.latency_summary(_metrics(spark, base))
+
+
+def request_status(spark, base):
+    return mon.request_status(_metrics(spark, base))
+
+
+def recent_latencies(spark, base, limit: int = 100):
+    return mon.recent_latencies(_metrics(spark, base), limit)
+
+
+def latency_percentiles(spark, base):
+    return mon.latency_percentiles(_metrics(spark, base))
+
+
+def latency_percentiles_approx(spark, base):
+    return mon.latency_percentiles_approx(_metrics(spark, base))
+
+
+def latency_trend(spark, base):
+    return mon.latency_trend(_metrics(spark, base))
+
+
+def error_rate(spark, base):
+    return mon.error_rate(_log(spark, base))
+
+
+def error_rate_by_hour(spark, base):
+    return mon.error_rate_by_hour(_log(spark, base))
+
+
+def latency_by_user(spark, base):
+    return mon.latency_by_user(_metrics(spark, base))
+
+
+def slo_report(spark, base):
+    return mon.slo_report(_log(spark, base))
+
+
+def deployed_models(spark, base):
+    use_utc(spark)
+    return mon.deployed_models(read_table(spark, base, "model_metadata"))
+
+
+def ingest_feedback(spark, base):
+    use_utc(spark)
+    return mon.ingest_feedback(read_table(spark, base, "user_feedback"))
+
+
+def item_feedback_summary(spark, base):
+    return mon.item_feedback_summary(ingest_feedback(spark, base))
+
+
+def ingest_feedback_job(spark: SparkSession, feedback_path: str, accepted_path: str, quarantine_path: str) -> None:
+    """Append valid feedback to the feedback table and rejected rows, with reasons, to quarantine.
+
+    Both writes skip ids already present, so a rerun adds nothing twice.
+    """
+    use_utc(spark)
+    checked = mon.ingest_feedback(spark.read.schema(schemas.USER_FEEDBACK).parquet(feedback_path)).cache()
+    append_new_keys(spark, checked.where("reject_reason IS NULL"), accepted_path, ["id"])
+    append_new_keys(spark, checked.where("reject_reason IS NOT NULL"), quarantine_path, ["id"])
+    checked.unpersist()
+
+
+def append_metrics_job(spark: SparkSession, request_log_path: str, target: str) -> DataFrame:
+    """Append the metrics row of every served call to ``target``, skipping ids already there."""
+    use_utc(spark)
+    log = spark.read.schema(schemas.REQUEST_LOG).parquet(request_log_path)
+    append_new_keys(spark, mon.successes(log), target, ["id"])
+    return spark.read.schema(schemas.RANKING_METRICS).parquet(target)
+
+
+def append_metrics(spark, base):
+    """Appends this log's served calls to a fresh metrics table and returns the table."""
+    from feedrank.sources.tables import table_path
+
+    return append_metrics_job(spark, table_path(base, "request_log"), work_dir(spark, "ranking_metrics"))
+
+
+# --- Reference SQL -------------------------------------------------------
+
+_OK = "(SELECT id, user_id, num_items, latency_ms, timezone('UTC', created_at) AS created_at FROM request_log WHERE status = 200)"
+
+LATENCY_SUMMARY_SQL = f"""
+SELECT count(*)::BIGINT AS total_requests,
+       coalesce(round(avg(latency_ms), 2), 0.0) AS avg_latency_ms,
+       coalesce(round(min(latency_ms), 2), 0.0) AS min_latency_ms,
+       coalesce(round(max(latency_ms), 2), 0.0) AS max_latency_ms
+FROM {_OK}
+"""
+
+REQUEST_STATUS_SQL = f"""
+SELECT count(*)::BIGINT AS total_requests,
+       coalesce(sum(latency_ms), 0.0) / greatest(count(*), 1) AS avg_latency_ms,
+       max(created_at) AS last_request_at
+FROM {_OK}
+"""
+
+RECENT_LATENCIES_SQL = f"""
+SELECT (row_number() OVER (ORDER BY created_at DESC, id DESC))::INTEGER AS position,
+       id, latency_ms, created_at, user_id
+FROM {_OK} ORDER BY created_at DESC, id DESC LIMIT 100
+"""
+
+LATENCY_PERCENTILES_SQL = f"""
+WITH p AS (SELECT quantile_cont(latency_ms, 0.5) AS p50, quantile_cont(latency_ms, 0.95) AS p95,
+                  quantile_cont(latency_ms, 0.99) AS p99 FROM {_OK})
+SELECT p50, p95, p99, p50 < 40 AS meets_p50, p95 < 100 AS meets_p95, p99 < 150 AS meets_p99 FROM p
+"""
+
+LATENCY_TREND_SQL = f"""
+SELECT date_trunc('hour', created_at) AS window_start, count(*)::BIGINT AS requests,
+       count(*) / 3600.0 AS requests_per_second, avg(latency_ms) AS avg_latency_ms,
+       min(latency_ms) AS min_latency_ms, max(latency_ms) AS max_latency_ms
+FROM {_OK} GROUP BY 1
+"""
+
+ERROR_RATE_SQL = """
+WITH a AS (SELECT count(*)::BIGINT AS total, count(*) FILTER (WHERE status >= 500)::BIGINT AS failed FROM request_log)
+SELECT total, failed, CASE WHEN total > 0 THEN failed / total END AS error_rate,
+       CASE WHEN total > 0 THEN failed / total < 0.001 END AS meets_target
+FROM a
+"""
+
+ERROR_RATE_BY_HOUR_SQL = """
+SELECT date_trunc('hour', timezone('UTC', created_at)) AS window_start, count(*)::BIGINT AS total,
+       count(*) FILTER (WHERE status >= 500)::BIGINT AS failed,
+       count(*) FILTER (WHERE status >= 500) / count(*) AS error_rate,
+       count(*) FILTER (WHERE status >= 500) / count(*) >= 0.001 AS breach
+FROM request_log GROUP BY 1
+"""
+
+LATENCY_BY_USER_SQL = f"""
+SELECT user_id, count(*)::BIGINT AS requests, avg(latency_ms) AS avg_latency_ms,
+       max(latency_ms) AS max_latency_ms, max(created_at) AS last_request_at
+FROM {_OK} GROUP BY user_id
+"""
+
+SLO_REPORT_SQL = f"""
+WITH p AS (SELECT quantile_cont(latency_ms, 0.5) AS p50, quantile_cont(latency_ms, 0.95) AS p95,
+                  quantile_cont(latency_ms, 0.99) AS p99 FROM {_OK}),
+e AS (SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE status >= 500) / count(*) END AS error_rate
+      FROM request_log)
+SELECT p50, p95, p99, error_rate,
+       CASE WHEN p50 IS NULL OR p95 IS NULL OR p99 IS NULL OR error_rate IS NULL THEN NULL
+            ELSE p50 < 40 AND p95 < 100 AND p99 < 150 AND error_rate < 0.001 END AS all_met
+FROM p, e
+"""
+
+DEPLOYED_MODELS_SQL = """
+SELECT model_name, version, timezone('UTC', deployed_at) AS deployed_at, accuracy, ndcg_at_10
+FROM (SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY deployed_at DESC, id DESC) AS r
+      FROM model_metadata) WHERE r = 1
+"""
+
+_FEEDBACK_CHECKED = """
+SELECT id, user_id, item_id, feedback_score, feedback_text, timezone('UTC', created_at) AS created_at,
+  CASE WHEN user_id IS NULL THEN 'missing_user_id'
+       WHEN item_id IS NULL THEN 'missing_item_id'
+       WHEN feedback_score IS NULL OR feedback_score NOT BETWEEN 1 AND 5 THEN 'bad_score' END AS reject_reason
+FROM user_feedback
+"""
+
+INGEST_FEEDBACK_SQL = _FEEDBACK_CHECKED
+
+ITEM_FEEDBACK_SUMMARY_SQL = f"""
+SELECT item_id, count(*)::BIGINT AS ratings, avg(feedback_score) AS mean_score,
+       count(DISTINCT user_id)::BIGINT AS users
+FROM ({_FEEDBACK_CHECKED}) WHERE reject_reason IS NULL GROUP BY item_id
+"""
+
+APPEND_METRICS_SQL = f"SELECT * FROM {_OK}"
