@@ -1,0 +1,49 @@
+"""Blending, ranking and list collection for candidates and displayed lists."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def blend_scores(df: DataFrame, w_ranker: float = 0.5, w_click: float = 0.5,
+                 ranker_col: str = "ranker_score", click_col: str = "click_prob") -> DataFrame:
+    """score = w_ranker * raw tree score + w_click * click probability, without rescaling."""
+    return df.withColumn("score", F.lit(w_ranker) * F.col(ranker_col) + F.lit(w_click) * F.col(click_col))
+
+
+def _sort_key(score: Column) -> Column:
+    """Ascending key for 'score descending, nulls last'."""
+    return F.when(score.isNull(), F.lit(float("inf"))).otherwise(-score)
+
+
+def collect_rankings(scored: DataFrame, top_k: int | None = None, scorer: str = "models") -> DataFrame:
+    """One row per request: its candidates as (item_id, score), best first, ties by position.
+
+    The candidate list of a request is at most 1000 items (validation bounds
+    it), so it is sorted as one array inside the aggregation. ``scored`` is
+    usually already hash-partitioned by request_id, so this adds no shuffle.
+    """
+    entry = F.struct(
+        _sort_key(F.col("score")).alias("k"), F.col("pos").alias("pos"),
+        F.col("item_id").alias("item_id"), F.col("score").alias("score"),
+    )
+    agg = scored.groupBy("request_id", "user_id", "created_at").agg(
+        F.count(F.lit(1)).cast("int").alias("num_items"),
+        F.sort_array(F.collect_list(entry)).alias("_ranked"),
+    )
+    items = F.transform("_ranked", lambda e: F.struct(e["item_id"].alias("item_id"), e["score"].alias("score")))
+    if top_k is not None:
+        if top_k < 1:
+            raise ValueError("top_k must be at least 1")
+        items = F.slice(items, 1, top_k)
+    return agg.select(
+        "request_id", "user_id", "created_at", "num_items", items.alias("ranked_items"),
+        F.lit(scorer).alias("scorer"),
+    )
+
+
+def rank_within(df: DataFrame, group: list[str], score: str = "score", tie: str = "news_id") -> DataFrame:
+    """Adds ``rank`` 1..n within each group: score descending, ties by ``tie`` in binary order."""
+    order = Window.partitionBy(*group).orderBy(_sort_key(F.col(score)), F.col(tie).cast("binary"))
+    return df.withColumn("rank", F.row_number().over(order).cast("int"))

@@ -1,0 +1,165 @@
+"""Tree-ensemble ranker: storage as a node table, scoring, save and load.
+
+A model is a set of binary regression trees over named numeric features.
+Each node row holds (tree, node, feature, threshold, left, right, value); a
+row goes left when its feature value is <= threshold, and a leaf carries
+the value. The score is the raw sum of leaf values over all trees.
+"""
+
+from __future__ import annotations
+
+import json
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+from feedrank.sources import schemas
+
+# Models above this many nodes are scored with vectorized NumPy on Arrow
+# batches instead of one generated Catalyst expression.
+MAX_EXPRESSION_NODES = 6000
+# Upper bound on nodes a model may hold when it is loaded onto the driver.
+MAX_MODEL_NODES = 5_000_000
+
+
+class TreeEnsemble:
+    def __init__(self, nodes: pd.DataFrame, version: str = "", params: dict | None = None):
+        """``nodes``: one row per node with tree, node, feature, threshold, left, right, value."""
+        self.nodes = nodes.sort_values(["tree", "node"]).reset_index(drop=True)
+        self.version = version
+        self.params = params or {}
+        self.features = sorted({f for f in self.nodes["feature"].dropna().unique()})
+        self._arrays = None
+
+    # --- construction -----------------------------------------------------
+    @classmethod
+    def from_table(cls, table: DataFrame, version: str) -> "TreeEnsemble":
+        """Load one version from a node table. Another version's rows are ignored."""
+        rows = table.where(F.col("version") == version).dropDuplicates(["tree", "node"])
+        n = rows.count()
+        if n == 0:
+            raise ValueError(f"no trees for version {version!r}")
+        if n > MAX_MODEL_NODES:
+            raise ValueError(f"model {version!r} has {n} nodes, above {MAX_MODEL_NODES}")
+        pdf = rows.select("tree", "node", "feature", "threshold", "left", "right", "value").toPandas()
+        return cls(pdf, version)
+
+    @property
+    def num_trees(self) -> int:
+        return int(self.nodes["tree"].nunique())
+
+    def truncated(self, num_trees: int) -> "TreeEnsemble":
+        """The first ``num_trees`` trees (0 .. num_trees - 1)."""
+        return TreeEnsemble(self.nodes[self.nodes["tree"] < num_trees], self.version, self.params)
+
+    # --- scoring ----------------------------------------------------------
+    def _tree_expression(self, tree: pd.DataFrame, features: dict[str, Column]) -> Column:
+        by_node = {int(r.node): r for r in tree.itertuples(index=False)}
+
+        def build(i: int) -> Column:
+            r = by_node[i]
+            if pd.isna(r.feature):
+                return F.lit(float(r.value))
+            x = features[r.feature]
+            return F.when(x <= F.lit(float(r.threshold)), build(int(r.left))).otherwise(build(int(r.right)))
+
+        return build(0)
+
+    def expression(self, features: dict[str, Column] | None = None) -> Column:
+        """The score as one Catalyst expression of nested CASE WHENs (small models)."""
+        features = features or {f: F.col(f).cast("double") for f in self.features}
+        trees = [self._tree_expression(t, features) for _, t in self.nodes.groupby("tree", sort=True)]
+        return reduce(lambda a, b: a + b, trees)
+
+    def arrays(self):
+        """Dense per-tree node arrays for vectorized traversal."""
+        if self._arrays is None:
+            tree_ids = sorted(self.nodes["tree"].unique())
+            t_index = {t: i for i, t in enumerate(tree_ids)}
+            width = int(self.nodes["node"].max()) + 1
+            shape = (len(tree_ids), width)
+            feat = np.full(shape, -1, dtype=np.int64)
+            thr = np.zeros(shape)
+            left = np.zeros(shape, dtype=np.int64)
+            right = np.zeros(shape, dtype=np.int64)
+            value = np.zeros(shape)
+            f_index = {f: i for i, f in enumerate(self.features)}
+            for r in self.nodes.itertuples(index=False):
+                t, n = t_index[r.tree], int(r.node)
+                if pd.isna(r.feature):
+                    value[t, n] = r.value
+                else:
+                    feat[t, n] = f_index[r.feature]
+                    thr[t, n] = r.threshold
+                    left[t, n] = r.left
+                    right[t, n] = r.right
+            self._arrays = (feat, thr, left, right, value)
+        return self._arrays
+
+    @staticmethod
+    def predict_arrays(arrays, x: np.ndarray) -> np.ndarray:
+        """Sum of leaf values for each row of ``x`` (rows x features)."""
+        feat, thr, left, right, value = arrays
+        n = x.shape[0]
+        total = np.zeros(n)
+        rows = np.arange(n)
+        for t in range(feat.shape[0]):
+            node = np.zeros(n, dtype=np.int64)
+            while True:
+                f = feat[t, node]
+                inner = f >= 0
+                if not inner.any():
+                    break
+                xv = x[rows, np.where(inner, f, 0)]
+                nxt = np.where(xv <= thr[t, node], left[t, node], right[t, node])
+                node = np.where(inner, nxt, node)
+            total += value[t, node]
+        return total
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        return self.predict_arrays(self.arrays(), x)
+
+    def score_column(self, spark: SparkSession, features: dict[str, Column] | None = None) -> Column:
+        """The model score as a column: a generated expression when small, else an Arrow UDF."""
+        features = features or {f: F.col(f).cast("double") for f in self.features}
+        if len(self.nodes) <= MAX_EXPRESSION_NODES:
+            return self.expression(features)
+        model = spark.sparkContext.broadcast(self.arrays())
+
+        @pandas_udf("double")
+        def tree_score(*cols: pd.Series) -> pd.Series:
+            x = np.column_stack([c.to_numpy(dtype=float, na_value=np.nan) for c in cols])
+            return pd.Series(TreeEnsemble.predict_arrays(model.value, x))
+
+        return tree_score(*[features[f] for f in self.features])
+
+    def transform(self, df: DataFrame, output_col: str = "ranker_score") -> DataFrame:
+        return df.withColumn(output_col, self.score_column(df.sparkSession))
+
+    # --- persistence --------------------------------------------------------
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        pdf = self.nodes.assign(version=self.version)[[f.name for f in schemas.RANKER_TREES.fields]]
+        return spark.createDataFrame(pdf, schema=schemas.RANKER_TREES)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the node table as Parquet plus a JSON metadata file, replacing earlier output."""
+        self.to_table(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/nodes")
+        meta = {"kind": "tree_ensemble", "version": self.version, "features": self.features, "params": self.params}
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
+            f"{path}/metadata"
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TreeEnsemble":
+        """Reload a saved model; raises when the path holds no model."""
+        meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
+        if meta.get("kind") != "tree_ensemble":
+            raise ValueError(f"{path} does not hold a tree ensemble")
+        table = spark.read.schema(schemas.RANKER_TREES).parquet(f"{path}/nodes")
+        model = cls.from_table(table, meta["version"])
+        model.params = meta.get("params", {})
+        return model
