@@ -22,6 +22,32 @@ LAYER_SIZES = (2, 256, 128, 64, 1)
 MAX_WEIGHTS = 50_000_000
 
 
+def _forward_kernel(chunk: int = 256):
+    """The forward pass, built as a closure so executors need only NumPy to run it.
+
+    Rows go through the matrix products in fixed, zero-padded chunks, so a
+    row's result does not depend on how Arrow happened to batch it: equal
+    inputs always give bit-identical probabilities, and ties stay ties.
+    """
+
+    def forward(weights, biases, x):
+        n, d = x.shape
+        pad = (-n) % chunk
+        if pad:
+            x = np.vstack([x, np.zeros((pad, d))])
+        out = np.empty(x.shape[0])
+        last = len(weights) - 1
+        for start in range(0, x.shape[0], chunk):
+            a = x[start:start + chunk]
+            for i, (w, b) in enumerate(zip(weights, biases)):
+                z = a @ w.T + b
+                a = np.maximum(z, 0.0) if i < last else z
+            out[start:start + chunk] = 1.0 / (1.0 + np.exp(-a[:, 0]))
+        return out[:n]
+
+    return forward
+
+
 class ClickNetwork:
     def __init__(self, weights: list[np.ndarray], biases: list[np.ndarray], version: str = "",
                  features=INPUT_FEATURES, params: dict | None = None):
@@ -61,12 +87,7 @@ class ClickNetwork:
 
     @staticmethod
     def forward(weights, biases, x: np.ndarray) -> np.ndarray:
-        a = x
-        last = len(weights) - 1
-        for i, (w, b) in enumerate(zip(weights, biases)):
-            z = a @ w.T + b
-            a = np.maximum(z, 0.0) if i < last else z
-        return 1.0 / (1.0 + np.exp(-a[:, 0]))
+        return _forward_kernel()(weights, biases, x)
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         return self.forward(self.weights, self.biases, x)
@@ -75,12 +96,13 @@ class ClickNetwork:
         """Click probability as an Arrow-batched column; the weights are broadcast once."""
         features = features or {f: F.col(f).cast("double") for f in self.features}
         model = spark.sparkContext.broadcast((self.weights, self.biases))
+        forward = _forward_kernel()
 
         @pandas_udf("double")
         def click_prob(*cols: pd.Series) -> pd.Series:
             x = np.column_stack([c.to_numpy(dtype=float, na_value=np.nan) for c in cols])
             w, b = model.value
-            return pd.Series(ClickNetwork.forward(w, b, x))
+            return pd.Series(forward(w, b, x))
 
         return click_prob(*[features[f] for f in self.features])
 

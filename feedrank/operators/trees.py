@@ -21,11 +21,35 @@ from feedrank.sources import schemas
 
 # Models above this many nodes are scored with vectorized NumPy on Arrow
 # batches instead of one generated Catalyst expression.
-MAX_EXPRESSION_NODES = 6000
+MAX_EXPRESSION_NODES = 256
 # Upper bound on nodes a model may hold when it is loaded onto the driver.
 MAX_MODEL_NODES = 5_000_000
 
 
+def _tree_kernel():
+    """The vectorized traversal, built as a closure so executors need only NumPy to run it."""
+
+    def predict(arrays, x):
+        feat, thr, left, right, value = arrays
+        n = x.shape[0]
+        total = np.zeros(n)
+        rows = np.arange(n)
+        for t in range(feat.shape[0]):
+            node = np.zeros(n, dtype=np.int64)
+            while True:
+                f = feat[t, node]
+                inner = f >= 0
+                if not inner.any():
+                    break
+                xv = x[rows, np.where(inner, f, 0)]
+                nxt = np.where(xv <= thr[t, node], left[t, node], right[t, node])
+                node = np.where(inner, nxt, node)
+            total += value[t, node]
+        return total
+
+    return predict
+
+
 class TreeEnsemble:
     def __init__(self, nodes: pd.DataFrame, version: str = "", params: dict | None = None):
         """``nodes``: one row per node with tree, node, feature, threshold, left, right, value."""
@@ -103,22 +127,7 @@ class TreeEnsemble:
     @staticmethod
     def predict_arrays(arrays, x: np.ndarray) -> np.ndarray:
         """Sum of leaf values for each row of ``x`` (rows x features)."""
-        feat, thr, left, right, value = arrays
-        n = x.shape[0]
-        total = np.zeros(n)
-        rows = np.arange(n)
-        for t in range(feat.shape[0]):
-            node = np.zeros(n, dtype=np.int64)
-            while True:
-                f = feat[t, node]
-                inner = f >= 0
-                if not inner.any():
-                    break
-                xv = x[rows, np.where(inner, f, 0)]
-                nxt = np.where(xv <= thr[t, node], left[t, node], right[t, node])
-                node = np.where(inner, nxt, node)
-            total += value[t, node]
-        return total
+        return _tree_kernel()(arrays, x)
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         return self.predict_arrays(self.arrays(), x)
@@ -129,11 +138,12 @@ class TreeEnsemble:
         if len(self.nodes) <= MAX_EXPRESSION_NODES:
             return self.expression(features)
         model = spark.sparkContext.broadcast(self.arrays())
+        predict = _tree_kernel()
 
         @pandas_udf("double")
         def tree_score(*cols: pd.Series) -> pd.Series:
             x = np.column_stack([c.to_numpy(dtype=float, na_value=np.nan) for c in cols])
-            return pd.Series(TreeEnsemble.predict_arrays(model.value, x))
+            return pd.Series(predict(model.value, x))
 
         return tree_score(*[features[f] for f in self.features])
 
@@ -143,7 +153,9 @@ class TreeEnsemble:
     # --- persistence --------------------------------------------------------
     def to_table(self, spark: SparkSession) -> DataFrame:
         pdf = self.nodes.assign(version=self.version)[[f.name for f in schemas.RANKER_TREES.fields]]
-        return spark.createDataFrame(pdf, schema=schemas.RANKER_TREES)
+        pdf = pdf.astype({"tree": "Int32", "node": "Int32", "left": "Int32", "right": "Int32"})
+        pdf = pdf.astype(object).where(pdf.notna(), None)
+        return spark.createDataFrame(pdf.values.tolist(), schema=schemas.RANKER_TREES)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the node table as Parquet plus a JSON metadata file, replacing earlier output."""

@@ -1,0 +1,370 @@
+"""Named jobs that score, rank and evaluate with the stored models."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from feedrank.operators import evaluation as ev
+from feedrank.operators import ranking as rk
+from feedrank.operators import requests as rq
+from feedrank.operators.network import ClickNetwork
+from feedrank.operators.training_data import query_group_sizes as group_sizes
+from feedrank.operators.training_data import training_matrix as to_matrix
+from feedrank.operators.trees import TreeEnsemble
+from feedrank.plans.log_reports import FEATURES_SQL, features
+from feedrank.session import use_utc, work_dir
+from feedrank.sources import schemas
+from feedrank.sources.tables import read_table
+
+RANKER_VERSION = "2026.11.1"
+CLICK_VERSION = "2026.11.1"
+W_RANKER = W_CLICK = 0.5
+ROW_KEY = ["user_id", "news_id", "imp_id"]
+
+
+def load_ranker(spark: SparkSession, base: str, version: str = RANKER_VERSION) -> TreeEnsemble:
+    return TreeEnsemble.from_table(read_table(spark, base, "ranker_trees"), version)
+
+
+def load_click_model(spark: SparkSession, base: str, version: str = CLICK_VERSION) -> ClickNetwork:
+    return ClickNetwork.from_table(read_table(spark, base, "click_weights"), version)
+
+
+def score_both(df: DataFrame, ranker: TreeEnsemble, click: ClickNetwork,
+               w_ranker: float = W_RANKER, w_click: float = W_CLICK) -> DataFrame:
+    """Adds ranker_score, click_prob and their blend ``score`` from impressions and avg_hour."""
+    scored = click.transform(ranker.transform(df, "ranker_score"), "click_prob")
+    return rk.blend_scores(scored, w_ranker, w_click)
+
+
+def scored_matrix(spark: SparkSession, base: str, ranker: TreeEnsemble | None = None,
+                  click: ClickNetwork | None = None) -> DataFrame:
+    """The training matrix of the feature table with both model scores and the blend."""
+    ranker = ranker or load_ranker(spark, base)
+    click = click or load_click_model(spark, base)
+    return score_both(to_matrix(features(spark, base)), ranker, click)
+
+
+def score_ranker(spark, base, version: str = RANKER_VERSION):
+    model = load_ranker(spark, base, version)
+    f = features(spark, base)
+    return model.transform(f.withColumn("impressions", F.col("impressions").cast("double")), "ranker_score").select(
+        *ROW_KEY, "ranker_score"
+    )
+
+
+def score_click_model(spark, base, version: str = CLICK_VERSION):
+    model = load_click_model(spark, base, version)
+    f = features(spark, base).withColumn("impressions", F.col("impressions").cast("double"))
+    return model.transform(f, "click_prob").select(*ROW_KEY, "click_prob")
+
+
+def score_features(spark, base):
+    return scored_matrix(spark, base).select(*ROW_KEY, "ranker_score", "click_prob", "score")
+
+
+def _rank(spark: SparkSession, base: str, top_k: int | None = None, item_features: bool = False) -> DataFrame:
+    use_utc(spark)
+    ranker, click = load_ranker(spark, base), load_click_model(spark, base)
+    cands = rq.expand_candidates(rq.valid_requests(read_table(spark, base, "rank_requests")))
+    if item_features:
+        cands = with_item_features(cands, features(spark, base))
+    return rk.collect_rankings(score_both(cands, ranker, click), top_k=top_k)
+
+
+def with_item_features(candidates: DataFrame, feature_table: DataFrame) -> DataFrame:
+    """Replace the request-wide inputs with per-article ones from the feature table.
+
+    Per article: the mean impressions and mean avg_hour of its feature rows.
+    Articles without feature rows keep the request context values. The
+    per-article table is one row per catalog article; Spark broadcasts it only
+    when its measured size is under the threshold, else it sort-merge joins.
+    """
+    per_item = feature_table.groupBy("news_id").agg(
+        F.avg("impressions").alias("_imp"), F.avg("avg_hour").alias("_hour")
+    )
+    joined = candidates.join(per_item, candidates["item_id"] == per_item["news_id"], "left")
+    return joined.select(
+        *[c for c in candidates.columns if c not in ("impressions", "avg_hour")],
+        F.coalesce("_imp", "impressions").alias("impressions"),
+        F.coalesce("_hour", "avg_hour").alias("avg_hour"),
+    )
+
+
+def rank_requests(spark, base):
+    return _rank(spark, base)
+
+
+def rank_requests_top_k(spark, base, k: int = 10):
+    return _rank(spark, base, top_k=k)
+
+
+def rank_requests_with_item_features(spark, base):
+    return _rank(spark, base, item_features=True)
+
+
+def rerank_impressions(spark, base):
+    scored = scored_matrix(spark, base)
+    return rk.rank_within(scored, ["user_id", "imp_id"], "score", "news_id").select(
+        "user_id", "imp_id", "news_id", "score", "rank"
+    )
+
+
+def evaluate_scored(scored: DataFrame, k: int = 10) -> DataFrame:
+    """Global NDCG@k of both model scores (gain ctr), rounded to 4 decimals; one row per model."""
+    rows = scored.where(F.col("ctr").isNotNull())
+    out = None
+    for model, col in (("lambdamart", "ranker_score"), ("ctr", "click_prob")):
+        one = ev.ndcg_global(rows, col, "ctr", k).select(
+            F.lit(model).alias("model"), F.round("ndcg", 4).alias("ndcg_at_10")
+        )
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def evaluate_models(spark, base):
+    return evaluate_scored(scored_matrix(spark, base))
+
+
+def click_model_auc(spark, base):
+    return ev.roc_auc(scored_matrix(spark, base), "click", "click_prob")
+
+
+def click_model_auc_exact(spark, base):
+    return ev.roc_auc_exact(scored_matrix(spark, base), "click", "click_prob")
+
+
+def click_model_log_loss(spark, base):
+    return ev.log_loss(scored_matrix(spark, base), "click", "click_prob")
+
+
+def click_model_accuracy(spark, base):
+    return ev.accuracy(scored_matrix(spark, base), "click", "click_prob")
+
+
+def training_matrix(spark, base):
+    return to_matrix(features(spark, base))
+
+
+def query_group_sizes(spark, base):
+    return group_sizes(training_matrix(spark, base))
+
+
+def validation_rows(scored: DataFrame) -> DataFrame:
+    return scored.where((F.col("ranker_split") == "validation") & F.col("ctr").isNotNull())
+
+
+def ndcg_by_query(spark, base):
+    return ev.ndcg_by_query(validation_rows(scored_matrix(spark, base)), "qid", "ctr", "score", "news_id")
+
+
+def validation_ndcg(spark, base):
+    return ev.mean_ndcg(ndcg_by_query(spark, base))
+
+
+def upsert_registry(registry: DataFrame, updates: DataFrame, recorded_at: dt.datetime) -> DataFrame:
+    """Merge (model_name, version, accuracy, ndcg_at_10) updates into the model registry.
+
+    Matching rows take the new accuracy and NDCG@10 and keep everything else;
+    unmatched pairs are added with the next ids and ``recorded_at`` as both
+    times. The merge is deterministic, so rerunning it changes nothing.
+    """
+    keys = ["model_name", "version"]
+    u = updates.select(*keys, F.col("accuracy").alias("_acc"), F.col("ndcg_at_10").alias("_ndcg"))
+    merged = registry.join(u, keys, "left").select(
+        "id", *keys,
+        F.when(F.col("_ndcg").isNotNull() | F.col("_acc").isNotNull(), F.col("_acc")).otherwise(F.col("accuracy")).alias("accuracy"),
+        F.when(F.col("_ndcg").isNotNull() | F.col("_acc").isNotNull(), F.col("_ndcg")).otherwise(F.col("ndcg_at_10")).alias("ndcg_at_10"),
+        "deployed_at", "created_at",
+    )
+    matched = registry.select(*keys).distinct()
+    added = u.join(matched, keys, "left_anti")
+    max_id = registry.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
+    ts = F.lit(recorded_at).cast("timestamp")
+    new_rows = added.join(max_id, how="inner").select(
+        (F.col("_max") + F.row_number().over(Window.orderBy(*keys))).cast("bigint").alias("id"),
+        *keys, F.col("_acc").alias("accuracy"), F.col("_ndcg").alias("ndcg_at_10"),
+        ts.alias("deployed_at"), ts.alias("created_at"),
+    )
+    return merged.unionByName(new_rows)
+
+
+RECORDED_AT = dt.datetime(2026, 11, 30, tzinfo=dt.timezone.utc)
+
+
+def model_metrics(scored: DataFrame, ranker_version: str = RANKER_VERSION,
+                  click_version: str = CLICK_VERSION) -> DataFrame:
+    """(model_name, version, accuracy, ndcg_at_10) of both models on one scored table."""
+    ndcg = evaluate_scored(scored)
+    acc = ev.accuracy(scored, "click", "click_prob")
+    versions = {"lambdamart": ranker_version, "ctr": click_version}
+    return ndcg.join(acc, how="inner").select(
+        F.col("model").alias("model_name"),
+        F.when(F.col("model") == "lambdamart", F.lit(versions["lambdamart"])).otherwise(F.lit(versions["ctr"])).alias("version"),
+        F.when(F.col("model") == "ctr", F.col("accuracy")).alias("accuracy"),
+        "ndcg_at_10",
+    )
+
+
+def record_model_metrics(spark, base):
+    use_utc(spark)
+    registry = read_table(spark, base, "model_metadata")
+    return upsert_registry(registry, model_metrics(scored_matrix(spark, base)), RECORDED_AT)
+
+
+def record_model_metrics_job(spark: SparkSession, registry_path: str, scored: DataFrame, output_path: str,
+                             recorded_at: dt.datetime = RECORDED_AT) -> DataFrame:
+    """Write the merged registry to ``output_path`` (replacing it) and return it."""
+    registry = spark.read.schema(schemas.MODEL_METADATA).parquet(registry_path)
+    merged = upsert_registry(registry, model_metrics(scored), recorded_at)
+    merged.write.mode("overwrite").parquet(output_path)
+    return spark.read.schema(schemas.MODEL_METADATA).parquet(output_path)
+
+
+def model_roundtrip(spark, base):
+    """Save both stored models in the engine's format, reload them and score the feature table."""
+    root = work_dir(spark, "models")
+    load_ranker(spark, base).save(spark, f"{root}/ranker")
+    load_click_model(spark, base).save(spark, f"{root}/click")
+    ranker = TreeEnsemble.load(spark, f"{root}/ranker")
+    click = ClickNetwork.load(spark, f"{root}/click")
+    return scored_matrix(spark, base, ranker, click).select(*ROW_KEY, "ranker_score", "click_prob", "score")
+
+
+# --- Reference SQL -------------------------------------------------------
+
+
+# Feature rows with both model scores, in DuckDB SQL. The ranker is reduced
+# to leaf boxes (one interval per feature along the root-to-leaf path) and
+# the network is evaluated with list dot products, once per distinct input.
+SCORED_SQL = f"""
+f AS ({FEATURES_SQL}),
+t AS (SELECT * FROM ranker_trees WHERE version = '2026.11.1'),
+paths AS (
+  WITH RECURSIVE p(tree, node, ilo, ihi, hlo, hhi) AS (
+    SELECT tree, node, '-infinity'::DOUBLE, 'infinity'::DOUBLE, '-infinity'::DOUBLE, 'infinity'::DOUBLE
+    FROM t WHERE node = 0
+    UNION ALL
+    SELECT c.tree, c.node,
+      CASE WHEN n.feature = 'impressions' AND c.node = n."right" THEN greatest(p.ilo, n.threshold) ELSE p.ilo END,
+      CASE WHEN n.feature = 'impressions' AND c.node = n."left" THEN least(p.ihi, n.threshold) ELSE p.ihi END,
+      CASE WHEN n.feature = 'avg_hour' AND c.node = n."right" THEN greatest(p.hlo, n.threshold) ELSE p.hlo END,
+      CASE WHEN n.feature = 'avg_hour' AND c.node = n."left" THEN least(p.hhi, n.threshold) ELSE p.hhi END
+    FROM p JOIN t n ON n.tree = p.tree AND n.node = p.node
+           JOIN t c ON c.tree = n.tree AND (c.node = n."left" OR c.node = n."right")
+    WHERE n.feature IS NOT NULL)
+  SELECT * FROM p),
+leaves AS (SELECT p.*, t.value FROM paths p JOIN t ON t.tree = p.tree AND t.node = p.node WHERE t.feature IS NULL),
+cw AS (SELECT * FROM click_weights WHERE version = '2026.11.1'),
+units AS (
+  SELECT layer, unit, list(weight ORDER BY input) FILTER (WHERE input >= 0) AS ws,
+         max(weight) FILTER (WHERE input = -1) AS b
+  FROM cw GROUP BY layer, unit),
+mats AS (SELECT layer, list(ws ORDER BY unit) AS W, list(b ORDER BY unit) AS B FROM units GROUP BY layer),
+x AS (SELECT DISTINCT impressions::DOUBLE AS imp, avg_hour FROM inputs),
+rs AS (
+  SELECT x.imp, x.avg_hour, list_sum(list(l.value ORDER BY l.tree)) AS ranker_score
+  FROM x JOIN leaves l ON x.imp > l.ilo AND x.imp <= l.ihi AND x.avg_hour > l.hlo AND x.avg_hour <= l.hhi
+  GROUP BY x.imp, x.avg_hour),
+h1 AS (SELECT imp, avg_hour, list_transform(range(len(B)), lambda j: greatest(B[j + 1] + list_dot_product(W[j + 1], [imp, avg_hour]), 0.0)) AS a
+       FROM x, (SELECT * FROM mats WHERE layer = 1)),
+h2 AS (SELECT imp, avg_hour, list_transform(range(len(B)), lambda j: greatest(B[j + 1] + list_dot_product(W[j + 1], a), 0.0)) AS a
+       FROM h1, (SELECT * FROM mats WHERE layer = 2)),
+h3 AS (SELECT imp, avg_hour, list_transform(range(len(B)), lambda j: greatest(B[j + 1] + list_dot_product(W[j + 1], a), 0.0)) AS a
+       FROM h2, (SELECT * FROM mats WHERE layer = 3)),
+cp AS (SELECT imp, avg_hour, 1.0 / (1.0 + exp(-(B[1] + list_dot_product(W[1], a)))) AS click_prob
+       FROM h3, (SELECT * FROM mats WHERE layer = 4)),
+scores AS (SELECT rs.imp, rs.avg_hour, rs.ranker_score, cp.click_prob, 0.5 * rs.ranker_score + 0.5 * cp.click_prob AS score
+           FROM rs JOIN cp ON rs.imp = cp.imp AND rs.avg_hour = cp.avg_hour)
+"""
+
+_FEATURE_INPUTS = "inputs AS (SELECT * FROM f),"
+
+# The training matrix: query id, inputs, labels and the two hash splits.
+MATRIX_SQL = """
+m AS (
+  SELECT user_id || '_' || imp_id AS qid, user_id, news_id, imp_id, impressions::DOUBLE AS impressions,
+         avg_hour, ctr, CASE WHEN ctr > 0 THEN 1 ELSE 0 END AS click,
+         CASE WHEN ('0x' || substr(md5('42|' || user_id || '_' || imp_id), 1, 8))::BIGINT / 4294967296.0 < 0.2
+              THEN 'validation' ELSE 'train' END AS ranker_split,
+         CASE WHEN ('0x' || substr(md5('42|' || user_id || '|' || news_id || '|' || imp_id), 1, 8))::BIGINT / 4294967296.0 < 0.2
+              THEN 'validation' ELSE 'train' END AS click_split
+  FROM f),
+sm AS (SELECT m.*, s.ranker_score, s.click_prob, s.score FROM m JOIN scores s ON m.impressions = s.imp AND m.avg_hour = s.avg_hour)
+"""
+
+_SCORED_ROWS = f"WITH {_FEATURE_INPUTS.replace('inputs AS (SELECT * FROM f),', '')} {SCORED_SQL.replace('x AS (SELECT DISTINCT impressions::DOUBLE AS imp, avg_hour FROM inputs)', 'x AS (SELECT DISTINCT impressions::DOUBLE AS imp, avg_hour FROM f)')}, {MATRIX_SQL}"
+
+SCORE_RANKER_SQL = f"{_SCORED_ROWS} SELECT user_id, news_id, imp_id, ranker_score FROM sm"
+SCORE_CLICK_MODEL_SQL = f"{_SCORED_ROWS} SELECT user_id, news_id, imp_id, click_prob FROM sm"
+SCORE_FEATURES_SQL = f"{_SCORED_ROWS} SELECT user_id, news_id, imp_id, ranker_score, click_prob, score FROM sm"
+MODEL_ROUNDTRIP_SQL = SCORE_FEATURES_SQL
+TRAINING_MATRIX_SQL = f"""{_SCORED_ROWS}
+SELECT qid, user_id, news_id, imp_id, impressions, avg_hour, ctr, click, ranker_split, click_split FROM m"""
+QUERY_GROUP_SIZES_SQL = f"""{_SCORED_ROWS}
+SELECT any_value(ranker_split) AS split, qid, count(*)::BIGINT AS rows FROM m WHERE ctr IS NOT NULL GROUP BY qid"""
+
+RERANK_IMPRESSIONS_SQL = f"""{_SCORED_ROWS}
+SELECT user_id, imp_id, news_id, score,
+       (row_number() OVER (PARTITION BY user_id, imp_id ORDER BY round(score, 12) DESC, news_id))::INTEGER AS rank
+FROM sm"""
+
+_NDCG_GLOBAL = """
+(WITH rows AS (SELECT round({col}, 12) AS s, ctr AS g FROM sm WHERE ctr IS NOT NULL),
+ blocks AS (SELECT s, count(*)::BIGINT AS c, sum(g) AS gs FROM rows GROUP BY s),
+ placed AS (SELECT *, (sum(c) OVER (ORDER BY s DESC ROWS UNBOUNDED PRECEDING))::BIGINT AS e FROM blocks),
+ d AS (SELECT coalesce(sum(gs / c * list_sum(list_transform(range(e - c + 1, least(e, 10) + 1), lambda r: 1.0 / log2(r + 1)))), 0.0) AS dcg
+       FROM placed WHERE e - c + 1 <= 10),
+ ig AS (SELECT g, row_number() OVER (ORDER BY g DESC) AS r FROM rows ORDER BY g DESC LIMIT 10),
+ i AS (SELECT coalesce(sum(g / log2(r + 1)), 0.0) AS idcg FROM ig)
+ SELECT '{model}' AS model, round(CASE WHEN idcg > 0 THEN dcg / idcg ELSE 0.0 END, 4) AS ndcg_at_10 FROM d, i)
+"""
+
+EVALUATE_MODELS_SQL = f"""{_SCORED_ROWS}
+{_NDCG_GLOBAL.format(col='ranker_score', model='lambdamart')} UNION ALL {_NDCG_GLOBAL.format(col='click_prob', model='ctr')}
+"""
+
+CLICK_MODEL_LOG_LOSS_SQL = f"""{_SCORED_ROWS}
+SELECT avg(-(click * ln(least(greatest(click_prob, 1e-7), 1 - 1e-7))
+        + (1 - click) * ln(1 - least(greatest(click_prob, 1e-7), 1 - 1e-7)))) AS log_loss FROM sm"""
+
+CLICK_MODEL_ACCURACY_SQL = f"""{_SCORED_ROWS}
+SELECT avg(CASE WHEN (CASE WHEN click_prob > 0.5 THEN 1 ELSE 0 END) = click THEN 1.0 ELSE 0.0 END) AS accuracy FROM sm"""
+
+CLICK_MODEL_AUC_SQL = f"""{_SCORED_ROWS},
+th AS (SELECT i, CASE WHEN i = 0 THEN -1e-7 WHEN i = 199 THEN 1 + 1e-7 ELSE i / 199.0 END AS t FROM range(200) r(i)),
+pts AS (SELECT th.i,
+          (SELECT count(*) FROM sm WHERE click = 1 AND click_prob > th.t) AS tp,
+          (SELECT count(*) FROM sm WHERE click = 0 AND click_prob > th.t) AS fp
+        FROM th),
+tot AS (SELECT count(*) FILTER (WHERE click = 1) AS P, count(*) FILTER (WHERE click = 0) AS N FROM sm),
+seg AS (SELECT i, tp / P AS tpr, fp / N AS fpr, lead(tp / P) OVER (ORDER BY i) AS tpr2,
+               lead(fp / N) OVER (ORDER BY i) AS fpr2 FROM pts, tot)
+SELECT CASE WHEN (SELECT P FROM tot) > 0 AND (SELECT N FROM tot) > 0
+            THEN sum((fpr - fpr2) * (tpr + tpr2) / 2) ELSE 0.0 END AS auc FROM seg"""
+
+CLICK_MODEL_AUC_EXACT_SQL = f"""{_SCORED_ROWS},
+v AS (SELECT click_prob AS p, count(*) FILTER (WHERE click = 1)::DOUBLE AS pos,
+             count(*) FILTER (WHERE click = 0)::DOUBLE AS neg FROM sm GROUP BY 1),
+b AS (SELECT *, coalesce(sum(neg) OVER (ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM v)
+SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + neg / 2)) / (sum(pos) * sum(neg)) END AS auc FROM b"""
+
+_NDCG_BY_QUERY = """
+vr AS (SELECT * FROM sm WHERE ranker_split = 'validation' AND ctr IS NOT NULL),
+rk AS (SELECT qid, pow(2, ctr) - 1 AS g,
+              row_number() OVER (PARTITION BY qid ORDER BY round(score, 12) DESC, news_id) AS r,
+              row_number() OVER (PARTITION BY qid ORDER BY ctr DESC) AS ir FROM vr),
+q AS (SELECT qid, count(*)::BIGINT AS rows,
+        sum(CASE WHEN r <= 5 THEN g / log2(r + 1) END) AS d5, sum(CASE WHEN ir <= 5 THEN g / log2(ir + 1) END) AS i5,
+        sum(CASE WHEN r <= 10 THEN g / log2(r + 1) END) AS d10, sum(CASE WHEN ir <= 10 THEN g / log2(ir + 1) END) AS i10
+      FROM rk GROUP BY qid),
+nq AS (SELECT qid, rows, CASE WHEN i5 > 0 THEN d5 / i5 ELSE 1.0 END AS ndcg_at_5,
+              CASE WHEN i10 > 0 THEN d10 / i10 ELSE 1.0 END AS ndcg_at_10 FROM q)
+"""
+
+NDCG_BY_QUERY_SQL = f"{_SCORED_ROWS}, {_NDCG_BY_QUERY} SELECT qid, rows, ndcg_at_5, ndcg_at_10 FROM nq"
+VALIDATION_NDCG_SQL = f"""{_SCORED_ROWS}, {_NDCG_BY_QUERY}
+SELECT count(*)::BIGINT AS queries, avg(ndcg_at_5) AS mean_ndcg_at_5, avg(ndcg_at_10) AS mean_ndcg_at_10 FROM nq"""
