@@ -15,6 +15,7 @@ from feedrank.operators.training_data import query_group_sizes as group_sizes
 from feedrank.operators.training_data import training_matrix as to_matrix
 from feedrank.operators.trees import TreeEnsemble
 from feedrank.plans.log_reports import FEATURES_SQL, features
+from feedrank.plans.requests import CHECKED_SQL
 from feedrank.session import use_utc, work_dir
 from feedrank.sources import schemas
 from feedrank.sources.tables import read_table
@@ -368,3 +369,26 @@ nq AS (SELECT qid, rows, CASE WHEN i5 > 0 THEN d5 / i5 ELSE 1.0 END AS ndcg_at_5
 NDCG_BY_QUERY_SQL = f"{_SCORED_ROWS}, {_NDCG_BY_QUERY} SELECT qid, rows, ndcg_at_5, ndcg_at_10 FROM nq"
 VALIDATION_NDCG_SQL = f"""{_SCORED_ROWS}, {_NDCG_BY_QUERY}
 SELECT count(*)::BIGINT AS queries, avg(ndcg_at_5) AS mean_ndcg_at_5, avg(ndcg_at_10) AS mean_ndcg_at_10 FROM nq"""
+
+_MODEL_SQL = SCORED_SQL[SCORED_SQL.index("t AS (SELECT"):]
+
+# Candidates of valid requests scored by both models and ranked, in DuckDB SQL.
+_RANKED_CANDIDATES = (
+    f"WITH {CHECKED_SQL}, "
+    + _MODEL_SQL.replace("FROM inputs", "FROM cand")
+    + ", sc AS (SELECT c.*, s.score FROM cand c JOIN scores s ON c.impressions = s.imp AND c.avg_hour = s.avg_hour)"
+)
+
+RANK_REQUESTS_SQL = _RANKED_CANDIDATES + """
+SELECT request_id, user_id, created_at, count(*)::INTEGER AS num_items,
+       list({'item_id': item_id, 'score': score} ORDER BY round(score, 12) DESC, pos) AS ranked_items,
+       'models' AS scorer
+FROM sc GROUP BY request_id, user_id, created_at
+"""
+
+RANK_REQUESTS_TOP_K_SQL = _RANKED_CANDIDATES + """
+SELECT request_id, user_id, created_at, count(*)::INTEGER AS num_items,
+       list({'item_id': item_id, 'score': score} ORDER BY round(score, 12) DESC, pos)[1:10] AS ranked_items,
+       'models' AS scorer
+FROM sc GROUP BY request_id, user_id, created_at
+"""
