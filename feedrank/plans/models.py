@@ -183,10 +183,12 @@ def upsert_registry(registry: DataFrame, updates: DataFrame, recorded_at: dt.dat
     )
     matched = registry.select(*keys).distinct()
     added = u.join(matched, keys, "left_anti")
-    max_id = registry.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
+    # The registry holds one row per model version, so its largest id is a
+    # single number read back to number the added rows.
+    max_id = registry.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     ts = F.lit(recorded_at).cast("timestamp")
-    new_rows = added.join(max_id, how="inner").select(
-        (F.col("_max") + F.row_number().over(Window.orderBy(*keys))).cast("bigint").alias("id"),
+    new_rows = added.select(
+        (F.lit(max_id) + F.row_number().over(Window.orderBy(*keys))).cast("bigint").alias("id"),
         *keys, F.col("_acc").alias("accuracy"), F.col("_ndcg").alias("ndcg_at_10"),
         ts.alias("deployed_at"), ts.alias("created_at"),
     )
@@ -199,15 +201,15 @@ RECORDED_AT = dt.datetime(2026, 11, 30, tzinfo=dt.timezone.utc)
 def model_metrics(scored: DataFrame, ranker_version: str = RANKER_VERSION,
                   click_version: str = CLICK_VERSION) -> DataFrame:
     """(model_name, version, accuracy, ndcg_at_10) of both models on one scored table."""
-    ndcg = evaluate_scored(scored)
-    acc = ev.accuracy(scored, "click", "click_prob")
-    versions = {"lambdamart": ranker_version, "ctr": click_version}
-    return ndcg.join(acc, how="inner").select(
-        F.col("model").alias("model_name"),
-        F.when(F.col("model") == "lambdamart", F.lit(versions["lambdamart"])).otherwise(F.lit(versions["ctr"])).alias("version"),
-        F.when(F.col("model") == "ctr", F.col("accuracy")).alias("accuracy"),
-        "ndcg_at_10",
+    ndcg = evaluate_scored(scored).select("model", F.lit(None).cast("double").alias("accuracy"), "ndcg_at_10")
+    acc = ev.accuracy(scored, "click", "click_prob").select(
+        F.lit("ctr").alias("model"), "accuracy", F.lit(None).cast("double").alias("ndcg_at_10")
     )
+    both = ndcg.unionByName(acc).groupBy("model").agg(
+        F.max("accuracy").alias("accuracy"), F.max("ndcg_at_10").alias("ndcg_at_10")
+    )
+    version = F.when(F.col("model") == "lambdamart", F.lit(ranker_version)).otherwise(F.lit(click_version))
+    return both.select(F.col("model").alias("model_name"), version.alias("version"), "accuracy", "ndcg_at_10")
 
 
 def record_model_metrics(spark, base):
