@@ -1,0 +1,84 @@
+"""Idempotent per-batch sinks and readers for streaming results.
+
+Update-mode aggregations emit, per micro-batch, the keys whose aggregate
+changed, with their full new value. Each batch is written to
+``<sink>/batch_id=<n>``; the current result is, per key, the row of the
+highest batch id. Appending-only outputs (validated rows, rankings) are read
+as the union of all batch folders.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+
+
+def stream_source(spark: SparkSession, path: str, schema: T.StructType, file_glob: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame over the Parquet files arriving in folder ``path``."""
+    reader: DataStreamReader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
+def batch_writer(sink: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+    """foreachBatch function writing each micro-batch to its own folder (overwritten on a re-run)."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        out = transform(df) if transform else df
+        out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    return write
+
+
+def start(df: DataFrame, write, checkpoint: str, output_mode: str = "update", available_now: bool = True,
+          refresh_seconds: int = 10, name: str | None = None) -> StreamingQuery:
+    """Start a query publishing through ``write``; ``available_now`` drains the input and stops."""
+    w = df.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+    if name:
+        w = w.queryName(name)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{refresh_seconds} seconds")
+    return w.start()
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
+
+
+def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame | None:
+    """All published batches with their ``batch_id``; None before the first batch."""
+    try:
+        df = spark.read.schema(_with_batch(schema)).option("basePath", sink).parquet(sink)
+        df.limit(0).collect()
+        return df
+    except AnalysisException:
+        return None
+
+
+def read_latest(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Per key, the value published by the latest batch (the whole latest row when ``keys`` is empty)."""
+    df = read_batches(spark, sink, schema)
+    if df is None:
+        return spark.createDataFrame([], schema)
+    cols = [f.name for f in schema.fields if f.name not in keys]
+    if not keys:
+        top = df.agg(F.max("batch_id").alias("_b"))
+        return df.join(top, df["batch_id"] == top["_b"]).select(*[f.name for f in schema.fields])
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols]).select(*[f.name for f in schema.fields])
+
+
+def read_all(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """Every row of every published batch."""
+    df = read_batches(spark, sink, schema)
+    if df is None:
+        return spark.createDataFrame([], schema)
+    return df.select(*[f.name for f in schema.fields])
