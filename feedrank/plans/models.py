@@ -174,11 +174,13 @@ def upsert_registry(registry: DataFrame, updates: DataFrame, recorded_at: dt.dat
     times. The merge is deterministic, so rerunning it changes nothing.
     """
     keys = ["model_name", "version"]
-    u = updates.select(*keys, F.col("accuracy").alias("_acc"), F.col("ndcg_at_10").alias("_ndcg"))
+    u = updates.select(*keys, F.col("accuracy").alias("_acc"), F.col("ndcg_at_10").alias("_ndcg"),
+                       F.lit(True).alias("_matched"))
+    hit = F.col("_matched").isNotNull()
     merged = registry.join(u, keys, "left").select(
         "id", *keys,
-        F.when(F.col("_ndcg").isNotNull() | F.col("_acc").isNotNull(), F.col("_acc")).otherwise(F.col("accuracy")).alias("accuracy"),
-        F.when(F.col("_ndcg").isNotNull() | F.col("_acc").isNotNull(), F.col("_ndcg")).otherwise(F.col("ndcg_at_10")).alias("ndcg_at_10"),
+        F.when(hit, F.col("_acc")).otherwise(F.col("accuracy")).alias("accuracy"),
+        F.when(hit, F.col("_ndcg")).otherwise(F.col("ndcg_at_10")).alias("ndcg_at_10"),
         "deployed_at", "created_at",
     )
     matched = registry.select(*keys).distinct()
@@ -394,3 +396,31 @@ SELECT request_id, user_id, created_at, count(*)::INTEGER AS num_items,
        'models' AS scorer
 FROM sc GROUP BY request_id, user_id, created_at
 """
+
+RECORD_MODEL_METRICS_SQL = f"""{_SCORED_ROWS},
+ev AS ({_NDCG_GLOBAL.format(col='ranker_score', model='lambdamart')} UNION ALL {_NDCG_GLOBAL.format(col='click_prob', model='ctr')}),
+acc AS (SELECT avg(CASE WHEN (CASE WHEN click_prob > 0.5 THEN 1 ELSE 0 END) = click THEN 1.0 ELSE 0.0 END) AS accuracy FROM sm),
+upd AS (
+  SELECT 'lambdamart' AS model_name, '2026.11.1' AS version, NULL::DOUBLE AS accuracy,
+         (SELECT ndcg_at_10 FROM ev WHERE model = 'lambdamart') AS ndcg_at_10
+  UNION ALL
+  SELECT 'ctr', '2026.11.1', (SELECT accuracy FROM acc), (SELECT ndcg_at_10 FROM ev WHERE model = 'ctr')),
+mx AS (SELECT coalesce(max(id), 0) AS m FROM model_metadata)
+SELECT r.id, r.model_name, r.version,
+       CASE WHEN u.model_name IS NOT NULL THEN u.accuracy ELSE r.accuracy END AS accuracy,
+       CASE WHEN u.model_name IS NOT NULL THEN u.ndcg_at_10 ELSE r.ndcg_at_10 END AS ndcg_at_10,
+       timezone('UTC', r.deployed_at) AS deployed_at, timezone('UTC', r.created_at) AS created_at
+FROM model_metadata r LEFT JOIN upd u ON r.model_name = u.model_name AND r.version = u.version
+UNION ALL
+SELECT (mx.m + row_number() OVER (ORDER BY u.model_name, u.version))::BIGINT, u.model_name, u.version,
+       u.accuracy, u.ndcg_at_10, TIMESTAMP '2026-11-30 00:00:00', TIMESTAMP '2026-11-30 00:00:00'
+FROM upd u, mx
+WHERE NOT EXISTS (SELECT 1 FROM model_metadata r WHERE r.model_name = u.model_name AND r.version = u.version)
+"""
+
+# Status counters of served calls, the result the live stream converges to.
+STREAM_STATUS_SQL = """
+SELECT count(*)::BIGINT AS total_requests, avg(latency_ms) AS avg_latency_ms, min(latency_ms) AS min_latency_ms,
+       max(latency_ms) AS max_latency_ms, max(timezone('UTC', created_at)) AS last_request_at
+FROM request_log WHERE status = 200
+"""
