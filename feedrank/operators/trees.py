@@ -24,15 +24,18 @@ from feedrank.sources import schemas
 MAX_EXPRESSION_NODES = 256
 # Upper bound on nodes a model may hold when it is loaded onto the driver.
 MAX_MODEL_NODES = 5_000_000
+# Upper bound on cells of the threshold grid that replaces tree traversal.
+MAX_GRID_CELLS = 4_000_000
 
 
-def _tree_kernel():
+def _tree_kernel(per_tree: bool = False):
     """The vectorized traversal, built as a closure so executors need only NumPy to run it."""
 
     def predict(arrays, x):
         feat, thr, left, right, value = arrays
         n = x.shape[0]
         total = np.zeros(n)
+        each = np.zeros((n, feat.shape[0])) if per_tree else None
         rows = np.arange(n)
         for t in range(feat.shape[0]):
             node = np.zeros(n, dtype=np.int64)
@@ -45,7 +48,9 @@ def _tree_kernel():
                 nxt = np.where(xv <= thr[t, node], left[t, node], right[t, node])
                 node = np.where(inner, nxt, node)
             total += value[t, node]
-        return total
+            if per_tree:
+                each[:, t] = value[t, node]
+        return each if per_tree else total
 
     return predict
 
@@ -132,11 +137,69 @@ class TreeEnsemble:
     def predict(self, x: np.ndarray) -> np.ndarray:
         return self.predict_arrays(self.arrays(), x)
 
+    def grid(self, per_tree: bool = False):
+        """The model as a lookup table over its own thresholds, or None when too large.
+
+        Cut each feature at every threshold the model uses; within a cell of
+        that grid every comparison, hence every leaf, is the same. A row's
+        cell is found by binary search, so scoring costs two searches and a
+        gather instead of a walk down every tree. Returns (cuts per feature,
+        values) with values of shape (cells,) or (cells, trees).
+        """
+        cuts = []
+        for f in self.features:
+            t = self.nodes.loc[self.nodes["feature"] == f, "threshold"].to_numpy(dtype=float)
+            cuts.append(np.unique(t))
+        sizes = [len(c) + 1 for c in cuts]
+        cells = int(np.prod(sizes))
+        if cells > MAX_GRID_CELLS or (per_tree and cells * self.num_trees > 4 * MAX_GRID_CELLS):
+            return None
+        axes = []
+        for c in cuts:
+            # A representative value of each interval (t[k-1], t[k]]; beyond the last cut, +inf.
+            axes.append(np.concatenate([c, [np.inf]]))
+        mesh = np.meshgrid(*axes, indexing="ij")
+        points = np.column_stack([m.ravel() for m in mesh])
+        if per_tree:
+            return cuts, _tree_kernel(per_tree=True)(self.arrays(), points)
+        return cuts, self.predict(points)
+
+    @staticmethod
+    def cell_index(cuts, x: np.ndarray) -> np.ndarray:
+        """Flat grid cell of each row: per feature, the number of cuts strictly below the value."""
+        idx = np.zeros(x.shape[0], dtype=np.int64)
+        for j, c in enumerate(cuts):
+            k = np.searchsorted(c, x[:, j], side="left")
+            k = np.where(np.isnan(x[:, j]), len(c), k)
+            idx = idx * (len(c) + 1) + k
+        return idx
+
     def score_column(self, spark: SparkSession, features: dict[str, Column] | None = None) -> Column:
         """The model score as a column: a generated expression when small, else an Arrow UDF."""
         features = features or {f: F.col(f).cast("double") for f in self.features}
         if len(self.nodes) <= MAX_EXPRESSION_NODES:
             return self.expression(features)
+        # Larger models: a broadcast threshold grid when it is small enough,
+        # else a vectorized walk down every tree.
+        grid = self.grid()
+        if grid is not None:
+            table = spark.sparkContext.broadcast(grid)
+
+            def lookup(cuts_values, x):
+                cuts, values = cuts_values
+                idx = np.zeros(x.shape[0], dtype=np.int64)
+                for j, c in enumerate(cuts):
+                    k = np.searchsorted(c, x[:, j], side="left")
+                    k = np.where(np.isnan(x[:, j]), len(c), k)
+                    idx = idx * (len(c) + 1) + k
+                return values[idx]
+
+            @pandas_udf("double")
+            def tree_score(*cols: pd.Series) -> pd.Series:
+                x = np.column_stack([c.to_numpy(dtype=float, na_value=np.nan) for c in cols])
+                return pd.Series(lookup(table.value, x))
+
+            return tree_score(*[features[f] for f in self.features])
         model = spark.sparkContext.broadcast(self.arrays())
         predict = _tree_kernel()
 
