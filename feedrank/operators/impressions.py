@@ -180,21 +180,29 @@ def unknown_articles(lines: DataFrame, news: DataFrame) -> DataFrame:
     )
 
 
-def article_reach_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per article with HyperLogLog++.
-
-    ``rsd`` 0.01 keeps the error well inside 5%; counts up to ~100 are exact
-    in practice because HLL++ uses its sparse, linear-counting regime there.
+def approx_distinct(col: str, lg_config_k: int = 14):
+    """Approximate distinct count from a mergeable HLL sketch (Apache DataSketches).
+
+    Up to a few thousand values the sketch stores the hashed values
+    themselves, so small counts are exact; beyond that the relative standard
+    error is 1.04 / sqrt(2^lg_config_k), 0.8% at the default, so a 5% bound
+    is six standard errors. Sketches merge across partitions, so the
+    aggregation is partial on the map side like any other.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))
+
+
+def article_reach_approx(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct users per article."""
     tokens = parse_impressions(lines)
-    return tokens.groupBy("news_id").agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+    return tokens.groupBy("news_id").agg(approx_distinct("user_id", lg_config_k).alias("users"))
 
 
-def daily_active_users_approx(lines: DataFrame, rsd: float = 0.01, fmt: str = EVENT_TIME_FORMAT) -> DataFrame:
+def daily_active_users_approx(lines: DataFrame, lg_config_k: int = 14, fmt: str = EVENT_TIME_FORMAT) -> DataFrame:
     """Approximate distinct users per UTC date of lines whose time parses."""
     dated = lines.select("user_id", F.to_date(parse_event_time("imp_time", fmt)).alias("date"))
     dated = dated.where(F.col("date").isNotNull())
-    return dated.groupBy("date").agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+    return dated.groupBy("date").agg(approx_distinct("user_id", lg_config_k).alias("users"))
 
 
 def bad_line_reason(fmt: str = EVENT_TIME_FORMAT) -> Column:

@@ -4,6 +4,11 @@ A model is a set of binary regression trees over named numeric features.
 Each node row holds (tree, node, feature, threshold, left, right, value); a
 row goes left when its feature value is <= threshold, and a leaf carries
 the value. The score is the raw sum of leaf values over all trees.
+
+Damaged node tables are scored the way SQL would read them: a comparison
+with a null threshold is not true, so the row goes right; a missing child,
+a cycle or a leaf without a value makes that tree's value null; and the
+score sums the trees that have a value (null when none has).
 """
 
 from __future__ import annotations
@@ -35,22 +40,33 @@ def _tree_kernel(per_tree: bool = False):
         feat, thr, left, right, value = arrays
         n = x.shape[0]
         total = np.zeros(n)
-        each = np.zeros((n, feat.shape[0])) if per_tree else None
+        seen = np.zeros(n, dtype=bool)
+        each = np.full((n, feat.shape[0]), np.nan) if per_tree else None
         rows = np.arange(n)
+        width = feat.shape[1]
         for t in range(feat.shape[0]):
             node = np.zeros(n, dtype=np.int64)
-            while True:
+            dead = np.zeros(n, dtype=bool)
+            for _ in range(width + 1):
                 f = feat[t, node]
-                inner = f >= 0
+                inner = (f >= 0) & ~dead
                 if not inner.any():
                     break
                 xv = x[rows, np.where(inner, f, 0)]
                 nxt = np.where(xv <= thr[t, node], left[t, node], right[t, node])
-                node = np.where(inner, nxt, node)
-            total += value[t, node]
+                dead |= inner & (nxt < 0)
+                node = np.where(inner & (nxt >= 0), nxt, node)
+            else:
+                dead |= feat[t, node] >= 0  # a cycle never reaches a leaf
+            v = np.where(dead, np.nan, value[t, node])
+            ok = ~np.isnan(v)
+            total = np.where(ok, total + np.where(ok, v, 0.0), total)
+            seen |= ok
             if per_tree:
-                each[:, t] = value[t, node]
-        return each if per_tree else total
+                each[:, t] = v
+        if per_tree:
+            return each
+        return np.where(seen, total, np.nan)
 
     return predict
 
@@ -88,21 +104,29 @@ class TreeEnsemble:
     # --- scoring ----------------------------------------------------------
     def _tree_expression(self, tree: pd.DataFrame, features: dict[str, Column]) -> Column:
         by_node = {int(r.node): r for r in tree.itertuples(index=False)}
+        null = F.lit(None).cast("double")
 
-        def build(i: int) -> Column:
-            r = by_node[i]
+        def build(i, path: frozenset) -> Column:
+            if pd.isna(i) or int(i) not in by_node or int(i) in path:
+                return null
+            r = by_node[int(i)]
             if pd.isna(r.feature):
-                return F.lit(float(r.value))
-            x = features[r.feature]
-            return F.when(x <= F.lit(float(r.threshold)), build(int(r.left))).otherwise(build(int(r.right)))
+                return null if pd.isna(r.value) else F.lit(float(r.value))
+            go_left = features[r.feature] <= F.lit(None if pd.isna(r.threshold) else float(r.threshold)).cast("double")
+            inner = path | {int(i)}
+            return F.when(go_left, build(r.left, inner)).otherwise(build(r.right, inner))
 
-        return build(0)
+        return build(0, frozenset())
 
     def expression(self, features: dict[str, Column] | None = None) -> Column:
         """The score as one Catalyst expression of nested CASE WHENs (small models)."""
         features = features or {f: F.col(f).cast("double") for f in self.features}
         trees = [self._tree_expression(t, features) for _, t in self.nodes.groupby("tree", sort=True)]
-        return reduce(lambda a, b: a + b, trees)
+        # Sum the trees that have a value, in tree order; null when none has.
+        return F.aggregate(
+            F.array(*trees), F.lit(None).cast("double"),
+            lambda acc, v: F.when(v.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0.0)) + v),
+        )
 
     def arrays(self):
         """Dense per-tree node arrays for vectorized traversal."""
@@ -112,20 +136,25 @@ class TreeEnsemble:
             width = int(self.nodes["node"].max()) + 1
             shape = (len(tree_ids), width)
             feat = np.full(shape, -1, dtype=np.int64)
-            thr = np.zeros(shape)
-            left = np.zeros(shape, dtype=np.int64)
-            right = np.zeros(shape, dtype=np.int64)
-            value = np.zeros(shape)
+            thr = np.full(shape, np.nan)
+            left = np.full(shape, -1, dtype=np.int64)
+            right = np.full(shape, -1, dtype=np.int64)
+            value = np.full(shape, np.nan)
             f_index = {f: i for i, f in enumerate(self.features)}
+            present = {(r.tree, int(r.node)) for r in self.nodes.itertuples(index=False)}
+
+            def child(tree, c):
+                return int(c) if not pd.isna(c) and (tree, int(c)) in present else -1
+
             for r in self.nodes.itertuples(index=False):
                 t, n = t_index[r.tree], int(r.node)
                 if pd.isna(r.feature):
-                    value[t, n] = r.value
+                    value[t, n] = np.nan if pd.isna(r.value) else r.value
                 else:
                     feat[t, n] = f_index[r.feature]
-                    thr[t, n] = r.threshold
-                    left[t, n] = r.left
-                    right[t, n] = r.right
+                    thr[t, n] = np.nan if pd.isna(r.threshold) else r.threshold
+                    left[t, n] = child(r.tree, r.left)
+                    right[t, n] = child(r.tree, r.right)
             self._arrays = (feat, thr, left, right, value)
         return self._arrays
 
@@ -149,7 +178,7 @@ class TreeEnsemble:
         cuts = []
         for f in self.features:
             t = self.nodes.loc[self.nodes["feature"] == f, "threshold"].to_numpy(dtype=float)
-            cuts.append(np.unique(t))
+            cuts.append(np.unique(t[~np.isnan(t)]))
         sizes = [len(c) + 1 for c in cuts]
         cells = int(np.prod(sizes))
         if cells > MAX_GRID_CELLS or (per_tree and cells * self.num_trees > 4 * MAX_GRID_CELLS):

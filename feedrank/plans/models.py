@@ -247,20 +247,24 @@ def model_roundtrip(spark, base):
 # the network is evaluated with list dot products, once per distinct input.
 SCORED_SQL = f"""
 f AS ({FEATURES_SQL}),
-t AS (SELECT * FROM ranker_trees WHERE version = '2026.11.1'),
+t AS (SELECT DISTINCT * FROM ranker_trees WHERE version = '2026.11.1'),
 paths AS (
-  WITH RECURSIVE p(tree, node, ilo, ihi, hlo, hhi) AS (
-    SELECT tree, node, '-infinity'::DOUBLE, 'infinity'::DOUBLE, '-infinity'::DOUBLE, 'infinity'::DOUBLE
+  WITH RECURSIVE p(tree, node, ilo, ihi, hlo, hhi, depth) AS (
+    SELECT tree, node, '-infinity'::DOUBLE, 'infinity'::DOUBLE, '-infinity'::DOUBLE, 'infinity'::DOUBLE, 0
     FROM t WHERE node = 0
     UNION ALL
     SELECT c.tree, c.node,
-      CASE WHEN n.feature = 'impressions' AND c.node = n."right" THEN greatest(p.ilo, n.threshold) ELSE p.ilo END,
-      CASE WHEN n.feature = 'impressions' AND c.node = n."left" THEN least(p.ihi, n.threshold) ELSE p.ihi END,
-      CASE WHEN n.feature = 'avg_hour' AND c.node = n."right" THEN greatest(p.hlo, n.threshold) ELSE p.hlo END,
-      CASE WHEN n.feature = 'avg_hour' AND c.node = n."left" THEN least(p.hhi, n.threshold) ELSE p.hhi END
+      CASE WHEN n.feature = 'impressions' AND c.node = n."right" AND n.threshold IS NOT NULL
+           THEN greatest(p.ilo, n.threshold) ELSE p.ilo END,
+      CASE WHEN c.node = n."left" AND n.threshold IS NULL THEN '-infinity'::DOUBLE
+           WHEN n.feature = 'impressions' AND c.node = n."left" THEN least(p.ihi, n.threshold) ELSE p.ihi END,
+      CASE WHEN n.feature = 'avg_hour' AND c.node = n."right" AND n.threshold IS NOT NULL
+           THEN greatest(p.hlo, n.threshold) ELSE p.hlo END,
+      CASE WHEN n.feature = 'avg_hour' AND c.node = n."left" THEN least(p.hhi, n.threshold) ELSE p.hhi END,
+      p.depth + 1
     FROM p JOIN t n ON n.tree = p.tree AND n.node = p.node
            JOIN t c ON c.tree = n.tree AND (c.node = n."left" OR c.node = n."right")
-    WHERE n.feature IS NOT NULL)
+    WHERE n.feature IS NOT NULL AND p.depth < 64)
   SELECT * FROM p),
 leaves AS (SELECT p.*, t.value FROM paths p JOIN t ON t.tree = p.tree AND t.node = p.node WHERE t.feature IS NULL),
 cw AS (SELECT * FROM click_weights WHERE version = '2026.11.1'),
@@ -272,7 +276,7 @@ mats AS (SELECT layer, list(ws ORDER BY unit) AS W, list(b ORDER BY unit) AS B F
 x AS (SELECT DISTINCT impressions::DOUBLE AS imp, avg_hour FROM inputs),
 rs AS (
   SELECT x.imp, x.avg_hour, list_sum(list(l.value ORDER BY l.tree)) AS ranker_score
-  FROM x JOIN leaves l ON x.imp > l.ilo AND x.imp <= l.ihi AND x.avg_hour > l.hlo AND x.avg_hour <= l.hhi
+  FROM x LEFT JOIN leaves l ON x.imp > l.ilo AND x.imp <= l.ihi AND x.avg_hour > l.hlo AND x.avg_hour <= l.hhi
   GROUP BY x.imp, x.avg_hour),
 h1 AS (SELECT imp, avg_hour, list_transform(range(len(B)), lambda j: greatest(B[j + 1] + list_dot_product(W[j + 1], [imp, avg_hour]), 0.0)) AS a
        FROM x, (SELECT * FROM mats WHERE layer = 1)),

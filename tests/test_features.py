@@ -81,3 +81,26 @@ def test_job_reads_tsv_and_rewrites_output(spark, scratch):
     again = build_features_job(spark, log, cat, out, input_format="tsv", num_files=2).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     assert len(first) == len(EXPECTED)
+
+
+def test_approximate_distinct_counts_are_close_and_exact_when_small(spark):
+    import os
+
+    from feedrank.operators import impressions as imp
+    from feedrank.sources.tables import read_table
+    from tests.conftest import DATA_DIR
+
+    lines = read_table(spark, os.path.join(DATA_DIR, "sf0.01"), "behaviors")
+    tokens = imp.parse_impressions(lines)
+    exact = tokens.groupBy("news_id").agg(F.count_distinct("user_id").alias("exact"))
+    got = imp.article_reach_approx(lines).join(exact, "news_id").collect()
+    for r in got:
+        if r.exact <= 100:
+            assert r.users == r.exact
+        else:
+            assert abs(r.users - r.exact) <= 0.05 * r.exact
+    days = imp.daily_active_users_approx(lines)
+    dated = lines.select("user_id", F.to_date(F.try_to_timestamp("imp_time", F.lit("M/d/yyyy h:mm:ss a"))).alias("date"))
+    exact_days = dated.where("date IS NOT NULL").groupBy("date").agg(F.count_distinct("user_id").alias("exact"))
+    for r in days.join(exact_days, "date").collect():
+        assert abs(r.users - r.exact) <= max(0.05 * r.exact, 0) and (r.exact > 100 or r.users == r.exact)
