@@ -165,6 +165,23 @@ def daily_ctr(lines: DataFrame, fmt: str = EVENT_TIME_FORMAT) -> DataFrame:
     )
 
 
+def history_ctr(lines: DataFrame, fmt: str = EVENT_TIME_FORMAT) -> DataFrame:
+    """Click-through rate of displayed articles split by whether the user had clicked them before.
+
+    A token counts as a repeat when its article id is in the line's own
+    click history (space-separated ids). The lookup is an array search
+    inside each line, so no join or shuffle is needed before the final
+    two-group aggregation.
+    """
+    tokens = explode_tokens(lines.select("user_id", "imp_id", "history", "impressions"))
+    flagged = tokens.select(
+        F.coalesce(F.array_contains(F.split(F.col("history"), " ", -1), token_news_id(F.col("token"))), F.lit(False))
+        .alias("in_history"),
+        token_click(F.col("token")).alias("click"),
+    )
+    return token_rollup(flagged, ["in_history"]).select("in_history", "impressions", "clicks", "ctr")
+
+
 def unknown_articles(lines: DataFrame, news: DataFrame) -> DataFrame:
     """Articles shown in the log with no catalog row: impressions and distinct users.
 

@@ -148,6 +148,28 @@ def latency_by_user(metrics: DataFrame) -> DataFrame:
     )
 
 
+# Candidate-list size classes of a rank call, by upper bound.
+LIST_SIZE_BUCKETS = ((10, "1-10"), (100, "11-100"), (1000, "101-1000"))
+
+
+def latency_by_list_size(metrics: DataFrame) -> DataFrame:
+    """Served calls by candidate-list size class: calls, mean latency and exact P95.
+
+    Sizes above 1000 (never served) fall in "over 1000". There are four
+    groups, so the exact percentile's per-value counters stay bounded by the
+    latency value domain of each group.
+    """
+    size = F.col("num_items")
+    bucket = F.lit("over 1000")
+    for upper, name in reversed(LIST_SIZE_BUCKETS):
+        bucket = F.when(size <= upper, F.lit(name)).otherwise(bucket)
+    return metrics.groupBy(bucket.alias("list_size")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.avg("latency_ms").alias("avg_latency_ms"),
+        F.percentile("latency_ms", F.lit(0.95)).alias("p95_latency_ms"),
+    )
+
+
 def slo_report(request_log: DataFrame) -> DataFrame:
     """Latency percentiles of successes and the error rate of all calls, from one scan."""
     ok_latency = F.when(F.col("status") == 200, F.col("latency_ms"))

@@ -52,6 +52,25 @@ def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
     return imp.quarantine_bad_lines(_log(spark, base))
 
 
+def quarantine_bad_lines_job(spark: SparkSession, log_path: str, good_path: str, quarantine_path: str) -> None:
+    """Write usable log lines unchanged to ``good_path`` and failing lines with their reason to quarantine.
+
+    Both outputs are replaced, so a rerun after a stop yields the same tables.
+    """
+    from feedrank.sources import schemas
+
+    use_utc(spark)
+    lines = spark.read.schema(schemas.BEHAVIORS).parquet(log_path)
+    checked = lines.withColumn("reason", imp.bad_line_reason()).persist()
+    try:
+        checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(good_path)
+        checked.where(F.col("reason").isNotNull()).select(
+            "user_id", "imp_id", "imp_time", "impressions", "reason"
+        ).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
+
+
 def catalog_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return cat.catalog_conflicts(read_table(spark, base, "news"))
 
@@ -72,6 +91,10 @@ def daily_ctr(spark: SparkSession, base: str) -> DataFrame:
     return imp.daily_ctr(_log(spark, base))
 
 
+def history_ctr(spark: SparkSession, base: str) -> DataFrame:
+    return imp.history_ctr(_log(spark, base))
+
+
 def daily_active_users_approx(spark: SparkSession, base: str) -> DataFrame:
     return imp.daily_active_users_approx(_log(spark, base))
 
@@ -111,7 +134,7 @@ def top_articles_by_category(spark: SparkSession, base: str) -> DataFrame:
     return top_articles_of(features(spark, base))
 
 
-# --- Reference SQL -------------------------------------------------------
+# --- The same results stated in SQL --------------------------------------
 
 # Tokens of the log with their parsed hour and click, in DuckDB SQL.
 TOKENS_SQL = """
@@ -242,3 +265,12 @@ a AS (SELECT category_idx, news_id, sum(coalesce(clicks, 0))::BIGINT AS clicks F
 r AS (SELECT *, row_number() OVER (PARTITION BY category_idx ORDER BY clicks DESC, news_id) AS rank FROM a)
 SELECT category_idx, rank::INTEGER AS rank, news_id, clicks FROM r WHERE rank <= 10
 """
+
+HISTORY_CTR_SQL = """
+WITH t AS (
+  SELECT coalesce(list_contains(string_split(history, ' '), split_part(tok, '-', 1)), false) AS in_history,
+         TRY_CAST(split_part(tok, '-', 2) AS INTEGER) AS click
+  FROM (SELECT history, unnest(string_split(impressions, ' ')) AS tok FROM behaviors))
+SELECT in_history, count(*)::BIGINT AS impressions, sum(click)::BIGINT AS clicks, sum(click) / count(*) AS ctr
+FROM t GROUP BY in_history
+"""

@@ -239,7 +239,7 @@ def model_roundtrip(spark, base):
     return scored_matrix(spark, base, ranker, click).select(*ROW_KEY, "ranker_score", "click_prob", "score")
 
 
-# --- Reference SQL -------------------------------------------------------
+# --- The same results stated in SQL --------------------------------------
 
 
 # Feature rows with both model scores, in DuckDB SQL. The ranker is reduced

@@ -56,6 +56,10 @@ def latency_by_user(spark, base):
     return mon.latency_by_user(_metrics(spark, base))
 
 
+def latency_by_list_size(spark, base):
+    return mon.latency_by_list_size(_metrics(spark, base))
+
+
 def slo_report(spark, base):
     return mon.slo_report(_log(spark, base))
 
@@ -101,7 +105,7 @@ def append_metrics(spark, base):
     return append_metrics_job(spark, table_path(base, "request_log"), work_dir(spark, "ranking_metrics"))
 
 
-# --- Reference SQL -------------------------------------------------------
+# --- The same results stated in SQL --------------------------------------
 
 _OK = "(SELECT id, user_id, num_items, latency_ms, timezone('UTC', created_at) AS created_at FROM request_log WHERE status = 200)"
 
@@ -194,3 +198,11 @@ FROM ({_FEEDBACK_CHECKED}) WHERE reject_reason IS NULL GROUP BY item_id
 """
 
 APPEND_METRICS_SQL = f"SELECT * FROM {_OK}"
+
+LATENCY_BY_LIST_SIZE_SQL = f"""
+SELECT CASE WHEN num_items <= 10 THEN '1-10' WHEN num_items <= 100 THEN '11-100'
+            WHEN num_items <= 1000 THEN '101-1000' ELSE 'over 1000' END AS list_size,
+       count(*)::BIGINT AS requests, avg(latency_ms) AS avg_latency_ms,
+       quantile_cont(latency_ms, 0.95) AS p95_latency_ms
+FROM {_OK} GROUP BY 1
+"""

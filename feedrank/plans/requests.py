@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedrank.operators import ranking as rk
 from feedrank.operators import requests as rq
 from feedrank.session import use_utc
+from feedrank.sources import schemas
+from feedrank.sources.sinks import append_new_keys
 from feedrank.sources.tables import read_table
 
 
@@ -51,7 +54,62 @@ def request_rejections_by_hour(spark, base):
     return rq.rejections_by_hour(rq.check_requests(rq.parse_rank_requests(_raw(spark, base))))
 
 
-# --- Reference SQL -------------------------------------------------------
+def validate_requests_job(spark: SparkSession, requests_path: str, quarantine_path: str) -> DataFrame:
+    """Validate raw payloads and append rejected requests, with their reason, to a quarantine table."""
+    use_utc(spark)
+    raw = spark.read.schema(schemas.RANK_REQUESTS_RAW).parquet(requests_path)
+    checked = rq.validate_requests(raw)
+    append_new_keys(spark, checked.where(F.col("reject_reason").isNotNull()), quarantine_path, ["request_id"])
+    return checked
+
+
+def rank_requests_job(
+    spark: SparkSession,
+    requests_path: str,
+    ranker_path: str,
+    click_path: str,
+    output_path: str,
+    quarantine_path: str,
+    audit_path: str,
+    top_k: int | None = None,
+    w_ranker: float = 0.5,
+    w_click: float = 0.5,
+) -> DataFrame:
+    """Rank every valid request of a payload table with two saved models.
+
+    Payloads are parsed with explicit types; malformed and invalid requests
+    go to the quarantine table with their reason; a request delivered twice
+    is ranked once; each ranked request gets one audit row. All three
+    writes skip keys already present, so a rerun adds nothing twice. An
+    unreadable model path raises instead of falling back to baseline scores.
+    """
+    from feedrank.operators.network import ClickNetwork
+    from feedrank.operators.trees import TreeEnsemble
+
+    use_utc(spark)
+    ranker = TreeEnsemble.load(spark, ranker_path)
+    click = ClickNetwork.load(spark, click_path)
+    raw = spark.read.schema(schemas.RANK_REQUESTS_RAW).parquet(requests_path)
+    checked = rq.check_requests(rq.parse_rank_requests(raw)).persist()
+    try:
+        rejected = checked.where(F.col("reject_reason").isNotNull()).select(
+            "request_id", "created_at", "user_id", "reject_reason"
+        )
+        append_new_keys(spark, rejected, quarantine_path, ["request_id"])
+        valid = checked.where(F.col("reject_reason").isNull()).drop("reject_reason", "corrupt").dropDuplicates(
+            ["request_id"]
+        )
+        cands = rq.expand_candidates(valid)
+        scored = click.transform(ranker.transform(cands, "ranker_score"), "click_prob")
+        ranked = rk.collect_rankings(rk.blend_scores(scored, w_ranker, w_click), top_k=top_k)
+        append_new_keys(spark, ranked, output_path, ["request_id"])
+        append_new_keys(spark, rq.audit_rows(valid), audit_path, ["id"])
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(output_path)
+
+
+# --- The same results stated in SQL --------------------------------------
 
 # Parsed and checked payloads, in DuckDB SQL.
 CHECKED_SQL = """
@@ -168,3 +226,16 @@ def _form_number_sql(key: str) -> str:
 NORMALIZE_REQUESTS_SQL = NORMALIZE_REQUESTS_SQL.replace("{num_imp}", _form_number_sql("impressions")).replace(
     "{num_hod}", _form_number_sql("hour_of_day")
 ).replace("{num_avg}", _form_number_sql("avg_hour"))
+
+PARSE_RANK_REQUESTS_SQL = f"""
+WITH {CHECKED_SQL}
+SELECT request_id, created_at, user_id, items_s AS item_ids,
+  CASE WHEN NOT corrupt THEN map_from_entries(list_transform(map_entries(uf), lambda e: {{'key': e.key,
+       'value': CASE WHEN json_type(e.value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(e.value AS DOUBLE) END}})) END
+    AS user_features,
+  CASE WHEN NOT corrupt THEN map_from_entries(list_transform(map_entries(cf), lambda e: {{'key': e.key,
+       'value': CASE WHEN json_type(e.value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(e.value AS DOUBLE) END}})) END
+    AS context_features,
+  corrupt
+FROM p
+"""

@@ -1,4 +1,4 @@
-"""Order-free comparison of a Spark result with a DuckDB reference query."""
+"""Order-free comparison of a Spark result with the same result computed by SQL in DuckDB."""
 
 from __future__ import annotations
 

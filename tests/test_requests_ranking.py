@@ -76,3 +76,33 @@ def test_duplicate_deliveries_are_ranked_once(spark):
     body = json.dumps({"user_id": "U1", "item_ids": ["N1", "N2"]})
     raw = _raw(spark, [body, body]).withColumn("request_id", F.lit(5).cast("long"))
     assert rq.valid_requests(raw).count() == 1
+
+
+def test_rank_job_quarantines_audits_and_is_rerun_safe(spark, scratch):
+    import os
+
+    from feedrank.plans.requests import rank_requests_job
+    from tests.test_models import FIXED_NET, FIXED_TREES
+    from feedrank.operators.trees import TreeEnsemble
+
+    # Made-up payloads: two valid (one delivered twice) and one malformed.
+    bodies = [
+        json.dumps({"user_id": "U1", "item_ids": ["N1", "N2"], "context_features": {"impressions": 2, "hour_of_day": 13}}),
+        '{"user_id": "U2", "item_ids": [',
+        json.dumps({"user_id": "U3", "item_ids": ["N3"]}),
+    ]
+    raw = _raw(spark, bodies).unionByName(_raw(spark, bodies[:1]))
+    src = os.path.join(scratch, "requests")
+    raw.write.parquet(src)
+    TreeEnsemble(FIXED_TREES, "fixed").save(spark, os.path.join(scratch, "ranker"))
+    FIXED_NET.save(spark, os.path.join(scratch, "click"))
+    paths = [os.path.join(scratch, x) for x in ("out", "quarantine", "audit")]
+    args = (spark, src, os.path.join(scratch, "ranker"), os.path.join(scratch, "click"), *paths)
+    first = rank_requests_job(*args).collect()
+    again = rank_requests_job(*args).collect()
+    assert sorted(r.request_id for r in first) == [0, 2] and len(again) == 2
+    q = spark.read.parquet(paths[1]).collect()
+    assert [(r.request_id, r.reject_reason) for r in q] == [(1, "malformed_json")]
+    assert spark.read.parquet(paths[2]).count() == 2
+    with pytest.raises(Exception):
+        rank_requests_job(spark, src, os.path.join(scratch, "nope"), os.path.join(scratch, "click"), *paths)
