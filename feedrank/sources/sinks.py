@@ -16,19 +16,18 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
-def append_new_keys(spark: SparkSession, rows: DataFrame, target: str, keys: list[str]) -> int:
-    """Append the rows whose key is not in ``target`` yet; returns how many were appended.
+def append_new_keys(spark: SparkSession, rows: DataFrame, target: str, keys: list[str]) -> None:
+    """Append the rows whose key is not in ``target`` yet.
 
     Rerunning over the same input, or after a stop part way through, appends
     only the missing keys, so each key ends up in the target exactly once.
-    The new rows are written first to their own folder through Spark's commit
-    protocol, then appended from there, so a lost executor only re-runs tasks.
+    Files become visible only when Spark's commit protocol commits the job,
+    so a lost executor only re-runs its tasks.
     """
     existing = read_if_exists(spark, target, rows.schema)
     new = rows if existing is None else rows.join(existing.select(*keys).distinct(), keys, "left_anti")
     new = new.dropDuplicates(keys)
     new.write.mode("append").parquet(target)
-    return spark.read.schema(rows.schema).parquet(target).count()
 
 
 def replace_table(df: DataFrame, path: str) -> None:
