@@ -55,3 +55,12 @@ def query_group_sizes(matrix: DataFrame) -> DataFrame:
     return matrix.where(F.col("ctr").isNotNull()).groupBy("qid").agg(
         F.first("ranker_split").alias("split"), F.count(F.lit(1)).alias("rows")
     ).select("split", "qid", "rows")
+
+
+def select_features(df: DataFrame, cols=("impressions", "avg_hour"), label: str = "ctr") -> DataFrame:
+    """Model inputs as one array of doubles in a fixed order, next to the relevance target."""
+    return df.select(
+        *[c for c in ("qid", "user_id", "news_id", "imp_id") if c in df.columns],
+        F.array(*[F.col(c).cast("double") for c in cols]).alias("features"),
+        F.col(label).alias("label"),
+    )

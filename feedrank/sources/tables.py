@@ -54,3 +54,39 @@ def read_log(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> Da
     if fmt == "tsv":
         return spark.read.schema(schema).option("sep", "\t").csv(path)
     raise ValueError(f"unknown format {fmt!r}")
+
+
+def read_rank_request_lines(spark: SparkSession, path: str) -> DataFrame:
+    """JSON-lines request payloads as (request_id, created_at, body) rows.
+
+    Each line is one payload object; its optional "request_id" and
+    "created_at" members key and time it. The text is kept whole in ``body``
+    so that malformed lines are flagged by the parser instead of failing
+    the read.
+    """
+    from pyspark.sql import functions as F
+
+    lines = spark.read.text(path).withColumnRenamed("value", "body")
+    return lines.select(
+        F.get_json_object("body", "$.request_id").try_cast("bigint").alias("request_id"),
+        F.try_to_timestamp(F.get_json_object("body", "$.created_at")).alias("created_at"),
+        "body",
+    )
+
+
+def read_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """The monitoring metrics table written by the metrics append job."""
+    return spark.read.schema(schemas.RANKING_METRICS).parquet(path)
+
+
+def read_metrics_jdbc(spark: SparkSession, url: str, table: str = "ranking_metrics",
+                      properties: dict | None = None) -> DataFrame:
+    """The metrics table from a relational database through Spark's JDBC source.
+
+    Pass ``partitionColumn``, ``lowerBound``, ``upperBound`` and
+    ``numPartitions`` in ``properties`` to read id ranges in parallel.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return reader.load().select(*[f.name for f in schemas.RANKING_METRICS.fields])

@@ -106,3 +106,17 @@ def test_rank_job_quarantines_audits_and_is_rerun_safe(spark, scratch):
     assert spark.read.parquet(paths[2]).count() == 2
     with pytest.raises(Exception):
         rank_requests_job(spark, src, os.path.join(scratch, "nope"), os.path.join(scratch, "click"), *paths)
+
+
+def test_json_lines_reader_keeps_bad_lines(spark, scratch):
+    import os
+
+    from feedrank.sources.tables import read_rank_request_lines
+
+    # Made-up payload lines; the second is cut off.
+    path = os.path.join(scratch, "req.jsonl")
+    with open(path, "w") as f:
+        f.write(json.dumps({"request_id": 7, "created_at": "2026-11-02 10:00:00", "user_id": "U1", "item_ids": ["N1"]}) + "\n")
+        f.write('{"request_id": 8, "user_id": "U2", "item_ids": ["N1"\n')
+    rows = rq.validate_requests(read_rank_request_lines(spark, path)).orderBy("request_id").collect()
+    assert [(r.request_id, r.reject_reason) for r in rows] == [(None, "malformed_json"), (7, None)]
