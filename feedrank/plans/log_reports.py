@@ -116,6 +116,23 @@ def category_ctr(spark: SparkSession, base: str) -> DataFrame:
     return category_ctr_of(features(spark, base))
 
 
+def user_category_affinity_of(features_df: DataFrame) -> DataFrame:
+    """Per user and category index: impressions, clicks (null if none) and ctr.
+
+    Partial aggregation runs before the shuffle, so a user with a large
+    share of the log sends one row per category and partition.
+    """
+    agg = features_df.groupBy("user_id", "category_idx").agg(
+        F.sum("impressions").cast("bigint").alias("impressions"),
+        F.sum("clicks").cast("bigint").alias("clicks"),
+    )
+    return agg.withColumn("ctr", F.col("clicks").cast("double") / F.col("impressions"))
+
+
+def user_category_affinity(spark: SparkSession, base: str) -> DataFrame:
+    return user_category_affinity_of(features(spark, base))
+
+
 def top_articles_of(features_df: DataFrame, k: int = 10) -> DataFrame:
     """The k most clicked articles per category_idx, ties by news_id in binary order.
 
@@ -274,3 +291,10 @@ WITH t AS (
 SELECT in_history, count(*)::BIGINT AS impressions, sum(click)::BIGINT AS clicks, sum(click) / count(*) AS ctr
 FROM t GROUP BY in_history
 """
+
+USER_CATEGORY_AFFINITY_SQL = f"""
+WITH f AS ({FEATURES_SQL})
+SELECT user_id, category_idx, sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
+       sum(clicks) / sum(impressions) AS ctr
+FROM f GROUP BY user_id, category_idx
+"""
