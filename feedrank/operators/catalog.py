@@ -21,9 +21,13 @@ class CategoryIndex:
     known categories. Case and spaces are significant.
     """
 
-    def __init__(self, vocabulary: DataFrame, num_known: int):
+    # Vocabularies up to this size are applied as a literal map expression.
+    MAX_LITERAL = 1000
+
+    def __init__(self, vocabulary: DataFrame, num_known: int, mapping: dict | None = None):
         self.vocabulary = vocabulary  # category, rows, category_idx
         self.num_known = num_known  # index of null and unseen categories
+        self.mapping = mapping  # category -> index, when small enough to inline
 
     @classmethod
     def fit(cls, news: DataFrame) -> "CategoryIndex":
@@ -33,18 +37,38 @@ class CategoryIndex:
         # ordering runs over a handful of rows, not over the catalog.
         order = Window.orderBy(F.desc("rows"), F.col("category").cast("binary"))
         indexed = known.withColumn("category_idx", (F.row_number().over(order) - 1).cast("double"))
-        num_known = known.count()
-        null_row = counts.where(F.col("category").isNull()).withColumn(
-            "category_idx", F.lit(float(num_known))
-        )
-        return cls(indexed.unionByName(null_row), num_known)
+        return cls._from_indexed(indexed, counts.where(F.col("category").isNull()))
+
+    @classmethod
+    def _from_indexed(cls, indexed: DataFrame, null_counts: DataFrame | None) -> "CategoryIndex":
+        # Read back at most MAX_LITERAL + 1 rows: a small vocabulary becomes a
+        # literal map (so joins with the content table see its true, small
+        # size); a larger one stays a DataFrame and is joined.
+        head = indexed.select("category", "category_idx").limit(cls.MAX_LITERAL + 1).collect()
+        if len(head) <= cls.MAX_LITERAL:
+            mapping = {r["category"]: r["category_idx"] for r in head}
+            num_known = len(mapping)
+        else:
+            mapping = None
+            num_known = indexed.count()
+        vocab = indexed
+        if null_counts is not None:
+            vocab = indexed.unionByName(null_counts.withColumn("category_idx", F.lit(float(num_known))))
+        return cls(vocab, num_known, mapping)
 
     def transform(self, df: DataFrame, input_col: str = "category", output_col: str = "category_idx") -> DataFrame:
+        unknown = F.lit(float(self.num_known))
+        if self.mapping is not None:
+            if not self.mapping:
+                return df.withColumn(output_col, unknown)
+            pairs = [x for k, v in sorted(self.mapping.items()) for x in (F.lit(k), F.lit(float(v)))]
+            idx = F.try_element_at(F.create_map(*pairs), F.col(input_col))
+            return df.withColumn(output_col, F.coalesce(idx, unknown))
         known = self.vocabulary.where(F.col("category").isNotNull()).select(
             F.col("category").alias("_vocab_category"), F.col("category_idx").alias("_vocab_idx")
         )
         joined = df.join(known, df[input_col] == known["_vocab_category"], "left")
-        out = joined.withColumn(output_col, F.coalesce(F.col("_vocab_idx"), F.lit(float(self.num_known))))
+        out = joined.withColumn(output_col, F.coalesce(F.col("_vocab_idx"), unknown))
         return out.drop("_vocab_category", "_vocab_idx")
 
     def save(self, path: str) -> None:
@@ -54,7 +78,8 @@ class CategoryIndex:
     def load(cls, spark: SparkSession, path: str) -> "CategoryIndex":
         schema = schemas.struct(("category", schemas.S), ("rows", schemas.L), ("category_idx", schemas.D))
         vocabulary = spark.read.schema(schema).parquet(path)
-        return cls(vocabulary, vocabulary.where(F.col("category").isNotNull()).count())
+        index = cls._from_indexed(vocabulary.where(F.col("category").isNotNull()), None)
+        return cls(vocabulary, index.num_known, index.mapping)
 
 
 def category_index(news: DataFrame) -> DataFrame:
