@@ -14,7 +14,6 @@ score sums the trees that have a value (null when none has).
 from __future__ import annotations
 
 import json
-from functools import reduce
 
 import numpy as np
 import pandas as pd

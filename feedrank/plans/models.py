@@ -117,13 +117,20 @@ def rerank_impressions(spark, base):
 def evaluate_scored(scored: DataFrame, k: int = 10) -> DataFrame:
     """Global NDCG@k of both model scores (gain ctr), rounded to 4 decimals; one row per model."""
     rows = scored.where(F.col("ctr").isNotNull())
-    out = None
-    for model, col in (("lambdamart", "ranker_score"), ("ctr", "click_prob")):
-        one = ev.ndcg_global(rows, col, "ctr", k).select(
-            F.lit(model).alias("model"), F.round("ndcg", 4).alias("ndcg_at_10")
-        )
-        out = one if out is None else out.unionByName(one)
-    return out
+    # Both models' scores are stacked so the scoring pass runs once.
+    stacked = rows.select(
+        "ctr",
+        F.explode(F.array(
+            F.struct(F.lit("lambdamart").alias("model"), F.col("ranker_score").alias("s")),
+            F.struct(F.lit("ctr").alias("model"), F.col("click_prob").alias("s")),
+        )).alias("m"),
+    ).select("m.model", "m.s", "ctr")
+    ndcg = ev.ndcg_global_by(stacked, "model", "s", "ctr", k)
+    # Both models always get a row: with no labelled rows the NDCG is 0.
+    names = scored.sparkSession.createDataFrame([("lambdamart", 0), ("ctr", 1)], "model string, _o int")
+    return names.join(ndcg, "model", "left").orderBy("_o").select(
+        "model", F.round(F.coalesce("ndcg", F.lit(0.0)), 4).alias("ndcg_at_10")
+    )
 
 
 def evaluate_models(spark, base):

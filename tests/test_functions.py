@@ -1,6 +1,5 @@
 import hashlib
 
-from pyspark.sql import functions as F
 
 from feedrank.functions import hour_of_day, numeric_prefix, parse_event_time, trim_unicode, uniform_hash
 

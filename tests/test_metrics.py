@@ -105,3 +105,15 @@ def test_early_stopping_rule(spark):
                                  "round int, ndcg_at_5 double, ndcg_at_10 double")
     rows = lr.early_stopping(hist, ("ndcg_at_5", "ndcg_at_10"), patience=2).collect()
     assert {(r.best_round, r.stop_round) for r in rows} == {(2, 4)}
+
+
+def test_grouped_global_ndcg_matches_single(spark):
+    rows = []
+    for g, (labels, scores, k, want, _) in enumerate(WORKED):
+        rows += [(f"g{g}", float(y), float(s)) for y, s in zip(labels, scores)]
+    df = spark.createDataFrame(rows, "grp string, y double, s double")
+    for k in (2, 10):
+        got = {r.grp: r.ndcg for r in ev.ndcg_global_by(df, "grp", "s", "y", k).collect()}
+        for g in range(len(WORKED)):
+            one = ev.ndcg_global(df.where(f"grp = 'g{g}'"), "s", "y", k).first()["ndcg"]
+            assert got[f"g{g}"] == pytest.approx(one, abs=1e-12)
