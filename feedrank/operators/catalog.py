@@ -82,6 +82,12 @@ class CategoryIndex:
         return cls(vocabulary, index.num_known, index.mapping)
 
 
+def index_categories(news: DataFrame) -> tuple[DataFrame, CategoryIndex]:
+    """Catalog rows with ``category_idx``, and the fitted index to keep for later scoring."""
+    index = CategoryIndex.fit(news)
+    return index.transform(news), index
+
+
 def category_index(news: DataFrame) -> DataFrame:
     """The fitted vocabulary: category, rows, category_idx (null category included)."""
     return CategoryIndex.fit(news).vocabulary

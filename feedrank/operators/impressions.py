@@ -36,20 +36,26 @@ def explode_tokens(lines: DataFrame, column: str = "impressions") -> DataFrame:
     return lines.withColumn("token", F.explode(F.split(F.col(column), " ", -1)))
 
 
+def explode_impressions(lines: DataFrame) -> DataFrame:
+    """One row per space-separated token of ``impressions`` (column ``token``); a null list gives no rows."""
+    return explode_tokens(lines)
+
+
+def parse_clicks(tokens: DataFrame) -> DataFrame:
+    """Token to ``news_id`` and ``click``, plus ``imp = 1``; keeps the six token columns."""
+    return tokens.select(
+        "user_id", "imp_id", token_news_id(F.col("token")).alias("news_id"), "hour_of_day",
+        F.lit(1).alias("imp"), token_click(F.col("token")).alias("click"),
+    )
+
+
 def parse_impressions(lines: DataFrame, fmt: str = EVENT_TIME_FORMAT) -> DataFrame:
     """One row per displayed token with its fractional UTC hour and click label.
 
     Output: user_id, imp_id, news_id, hour_of_day, imp (always 1), click.
     """
     tokens = explode_tokens(with_event_time(lines.select("user_id", "imp_id", "imp_time", "impressions"), fmt))
-    return tokens.select(
-        "user_id",
-        "imp_id",
-        token_news_id(F.col("token")).alias("news_id"),
-        "hour_of_day",
-        F.lit(1).alias("imp"),
-        token_click(F.col("token")).alias("click"),
-    )
+    return parse_clicks(tokens)
 
 
 def click_through_rate(clicks: Column, impressions: Column) -> Column:

@@ -17,6 +17,17 @@ def _sort_key(score: Column) -> Column:
     return F.when(score.isNull(), F.lit(float("inf"))).otherwise(-score)
 
 
+def rank_candidates(scored: DataFrame, top_k: int | None = None) -> DataFrame:
+    """Adds ``rank`` from 1 per request: score descending, ties in input position order, duplicates kept.
+
+    A request holds at most 1000 candidates, so each window partition is
+    small; with ``top_k`` Spark limits rows per request before the shuffle.
+    """
+    order = Window.partitionBy("request_id").orderBy(_sort_key(F.col("score")), F.col("pos"))
+    ranked = scored.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= top_k) if top_k is not None else ranked
+
+
 def collect_rankings(scored: DataFrame, top_k: int | None = None, scorer: str = "models") -> DataFrame:
     """One row per request: its candidates as (item_id, score), best first, ties by position.
 

@@ -25,6 +25,16 @@ def split_flag(u, fraction: float = VALIDATION_FRACTION):
     return F.when(u < F.lit(fraction), F.lit("validation")).otherwise(F.lit("train"))
 
 
+def train_validation_split(df: DataFrame, keys, fraction: float = VALIDATION_FRACTION,
+                           seed: int = SPLIT_SEED, output: str = "split") -> DataFrame:
+    """Adds ``output``: 'validation' when u(seed, keys) < fraction, else 'train'.
+
+    Reproducible and independent of partitioning; hashing a group key keeps
+    each group on one side.
+    """
+    return df.withColumn(output, split_flag(uniform_hash(seed, *keys), fraction))
+
+
 def training_matrix(
     features: DataFrame,
     group_cols: tuple[str, ...] = ("user_id", "imp_id"),

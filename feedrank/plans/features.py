@@ -10,7 +10,7 @@ from feedrank.operators.catalog import CategoryIndex, content_features, fill_def
 from feedrank.operators.impressions import aggregate_impressions
 from feedrank.session import use_utc
 from feedrank.sources import schemas
-from feedrank.sources.tables import read_behaviors_tsv, read_news_tsv
+from feedrank.sources.tables import read_behaviors, read_news
 
 FEATURE_COLUMNS = [f.name for f in schemas.FEATURES.fields]
 
@@ -67,8 +67,8 @@ def build_features_job(
     """
     use_utc(spark)
     if input_format == "tsv":
-        behaviors = read_behaviors_tsv(spark, log_path)
-        news = read_news_tsv(spark, catalog_path)
+        behaviors = read_behaviors(spark, log_path)
+        news = read_news(spark, catalog_path)
     elif input_format == "parquet":
         behaviors = spark.read.schema(schemas.BEHAVIORS).parquet(log_path)
         news = spark.read.schema(schemas.NEWS).parquet(catalog_path)

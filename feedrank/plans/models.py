@@ -133,6 +133,12 @@ def evaluate_scored(scored: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def compare_models(feature_table: DataFrame, ranker: TreeEnsemble, click: ClickNetwork, k: int = 10) -> DataFrame:
+    """Score one feature table with both models and report each one's global NDCG@k."""
+    scored = score_both(to_matrix(feature_table), ranker, click)
+    return evaluate_scored(scored, k)
+
+
 def evaluate_models(spark, base):
     return evaluate_scored(scored_matrix(spark, base))
 

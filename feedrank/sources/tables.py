@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base, name))
 
 
-def read_behaviors_tsv(spark: SparkSession, path: str, id_order: str = "user_first") -> DataFrame:
+def read_behaviors(spark: SparkSession, path: str, id_order: str = "user_first") -> DataFrame:
     """Headerless tab-separated impression log, five string columns; empty fields are null.
 
     ``id_order="impression_first"`` reads files that put the impression id
@@ -36,7 +36,7 @@ def read_behaviors_tsv(spark: SparkSession, path: str, id_order: str = "user_fir
     return df.select(*schemas.BEHAVIORS_COLUMNS)
 
 
-def read_news_tsv(spark: SparkSession, path: str, quote: str = '"') -> DataFrame:
+def read_news(spark: SparkSession, path: str, quote: str = '"') -> DataFrame:
     """Headerless tab-separated article catalog, eight string columns.
 
     With the default quote a title that opens with an unclosed ``"`` swallows
@@ -56,7 +56,7 @@ def read_log(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> Da
     raise ValueError(f"unknown format {fmt!r}")
 
 
-def read_rank_request_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_rank_requests(spark: SparkSession, path: str) -> DataFrame:
     """JSON-lines request payloads as (request_id, created_at, body) rows.
 
     Each line is one payload object; its optional "request_id" and

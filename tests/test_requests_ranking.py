@@ -111,12 +111,21 @@ def test_rank_job_quarantines_audits_and_is_rerun_safe(spark, scratch):
 def test_json_lines_reader_keeps_bad_lines(spark, scratch):
     import os
 
-    from feedrank.sources.tables import read_rank_request_lines
+    from feedrank.sources.tables import read_rank_requests
 
     # Made-up payload lines; the second is cut off.
     path = os.path.join(scratch, "req.jsonl")
     with open(path, "w") as f:
         f.write(json.dumps({"request_id": 7, "created_at": "2026-11-02 10:00:00", "user_id": "U1", "item_ids": ["N1"]}) + "\n")
         f.write('{"request_id": 8, "user_id": "U2", "item_ids": ["N1"\n')
-    rows = rq.validate_requests(read_rank_request_lines(spark, path)).orderBy("request_id").collect()
+    rows = rq.validate_requests(read_rank_requests(spark, path)).orderBy("request_id").collect()
     assert [(r.request_id, r.reject_reason) for r in rows] == [(None, "malformed_json"), (7, None)]
+
+
+def test_rank_candidates_window_matches_collected_order(spark):
+    rows = [(1, "U1", None, 0, "C", 0.5), (1, "U1", None, 1, "A", 0.5), (1, "U1", None, 2, "B", 0.9),
+            (1, "U1", None, 3, "A", None)]
+    df = spark.createDataFrame(rows, "request_id long, user_id string, created_at timestamp, pos int, item_id string, score double")
+    ranked = rk.rank_candidates(df).orderBy("rank").collect()
+    assert [(r.item_id, r.rank) for r in ranked] == [("B", 1), ("C", 2), ("A", 3), ("A", 4)]
+    assert [x.item_id for x in rk.collect_rankings(df).first().ranked_items] == ["B", "C", "A", "A"]
