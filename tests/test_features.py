@@ -8,6 +8,8 @@ from feedrank.operators.catalog import CategoryIndex
 from feedrank.plans.features import build_features, build_features_job
 from feedrank.sources import schemas
 
+# A log and catalog made up for the test, with a bad time, an unlabeled token,
+# a null list, a repeated item, an unknown article and a null category.
 BEHAVIORS = [
     ("U1", "1", "11/15/2019 9:30:00 AM", None, "N1-1 N2-0 N1-0"),
     ("U1", "2", "1/5/2019 12:15:00 AM", None, "N3-0 N9-1"),

@@ -41,6 +41,7 @@ def test_item_count_bounds_and_reasons(spark):
 
 
 def test_normalize_and_expand_defaults(spark):
+    # Made-up payloads with padded ids and text-valued context numbers.
     bodies = [
         json.dumps({"user_id": "U1", "item_ids": [" N1\r\n", "", "N2\t"], "context_features": {"impressions": "12px", "avg_hour": 14}}),
         json.dumps({"user_id": "U2", "item_ids": ["A"], "context_features": {"impressions": "x", "hour_of_day": " 7 "}}),
@@ -73,6 +74,7 @@ def test_rank_ties_keep_input_order(spark):
 
 
 def test_duplicate_deliveries_are_ranked_once(spark):
+    # A made-up payload delivered twice under one request id.
     body = json.dumps({"user_id": "U1", "item_ids": ["N1", "N2"]})
     raw = _raw(spark, [body, body]).withColumn("request_id", F.lit(5).cast("long"))
     assert rq.valid_requests(raw).count() == 1
