@@ -64,12 +64,12 @@ class ClickNetwork:
     @classmethod
     def from_table(cls, table: DataFrame, version: str, features=INPUT_FEATURES) -> "ClickNetwork":
         rows = table.where(F.col("version") == version).dropDuplicates(["layer", "unit", "input"])
-        n = rows.count()
-        if n == 0:
+        # One job reads at most one weight more than allowed, enough to refuse an oversized network.
+        pdf = rows.select("layer", "unit", "input", "weight").limit(MAX_WEIGHTS + 1).toPandas()
+        if len(pdf) == 0:
             raise ValueError(f"no weights for version {version!r}")
-        if n > MAX_WEIGHTS:
-            raise ValueError(f"network {version!r} has {n} weights, above {MAX_WEIGHTS}")
-        pdf = rows.select("layer", "unit", "input", "weight").toPandas()
+        if len(pdf) > MAX_WEIGHTS:
+            raise ValueError(f"network {version!r} has more than {MAX_WEIGHTS} weights")
         weights, biases = [], []
         for layer in sorted(pdf["layer"].unique()):
             part = pdf[pdf["layer"] == layer]

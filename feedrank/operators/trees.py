@@ -84,12 +84,13 @@ class TreeEnsemble:
     def from_table(cls, table: DataFrame, version: str) -> "TreeEnsemble":
         """Load one version from a node table. Another version's rows are ignored."""
         rows = table.where(F.col("version") == version).dropDuplicates(["tree", "node"])
-        n = rows.count()
-        if n == 0:
+        cols = ["tree", "node", "feature", "threshold", "left", "right", "value"]
+        # One job reads at most one node more than allowed, which is enough to refuse an oversized model.
+        pdf = rows.select(*cols).limit(MAX_MODEL_NODES + 1).toPandas()
+        if len(pdf) == 0:
             raise ValueError(f"no trees for version {version!r}")
-        if n > MAX_MODEL_NODES:
-            raise ValueError(f"model {version!r} has {n} nodes, above {MAX_MODEL_NODES}")
-        pdf = rows.select("tree", "node", "feature", "threshold", "left", "right", "value").toPandas()
+        if len(pdf) > MAX_MODEL_NODES:
+            raise ValueError(f"model {version!r} has more than {MAX_MODEL_NODES} nodes")
         return cls(pdf, version)
 
     @property

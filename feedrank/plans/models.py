@@ -67,12 +67,25 @@ def score_features(spark, base):
     return scored_matrix(spark, base).select(*ROW_KEY, "ranker_score", "click_prob", "score")
 
 
+def rank_valid_requests(valid: DataFrame, ranker: TreeEnsemble, click: ClickNetwork, top_k: int | None = None,
+                        w_ranker: float = W_RANKER, w_click: float = W_CLICK) -> DataFrame:
+    """Ranked item lists of valid, de-duplicated requests.
+
+    Every candidate of a request has the request's inputs, so the models
+    score each request once and the score is then carried to its items.
+    """
+    scored = score_both(rq.request_features(valid), ranker, click, w_ranker, w_click)
+    cands = rq.expand_items(scored, ("score",))
+    return rk.collect_rankings(cands, top_k=top_k)
+
+
 def _rank(spark: SparkSession, base: str, top_k: int | None = None, item_features: bool = False) -> DataFrame:
     use_utc(spark)
     ranker, click = load_ranker(spark, base), load_click_model(spark, base)
-    cands = rq.expand_candidates(rq.valid_requests(read_table(spark, base, "rank_requests")))
-    if item_features:
-        cands = with_item_features(cands, features(spark, base))
+    valid = rq.valid_requests(read_table(spark, base, "rank_requests"))
+    if not item_features:
+        return rank_valid_requests(valid, ranker, click, top_k)
+    cands = with_item_features(rq.expand_candidates(valid), features(spark, base))
     return rk.collect_rankings(score_both(cands, ranker, click), top_k=top_k)
 
 

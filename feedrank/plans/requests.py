@@ -99,9 +99,9 @@ def rank_requests_job(
         valid = checked.where(F.col("reject_reason").isNull()).drop("reject_reason", "corrupt").dropDuplicates(
             ["request_id"]
         )
-        cands = rq.expand_candidates(valid)
-        scored = click.transform(ranker.transform(cands, "ranker_score"), "click_prob")
-        ranked = rk.collect_rankings(rk.blend_scores(scored, w_ranker, w_click), top_k=top_k)
+        from feedrank.plans.models import rank_valid_requests
+
+        ranked = rank_valid_requests(valid, ranker, click, top_k, w_ranker, w_click)
         append_new_keys(spark, ranked, output_path, ["request_id"])
         append_new_keys(spark, rq.audit_rows(valid), audit_path, ["id"])
     finally:
