@@ -63,11 +63,36 @@ def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFr
         return None
 
 
+def _latest_snapshot(spark: SparkSession, sink: str, schema: T.StructType):
+    """(rows, upto) of the newest compacted snapshot, or (None, -1) when there is none."""
+    snap_schema = T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType(), True)])
+    try:
+        snaps = spark.read.schema(snap_schema).option("basePath", f"{sink}/_snapshot").parquet(f"{sink}/_snapshot")
+        top = snaps.agg(F.max("upto").alias("u")).first()["u"]
+    except AnalysisException:
+        return None, -1
+    if top is None:
+        return None, -1
+    rows = snaps.where(F.col("upto") == top).select(*[f.name for f in schema.fields])
+    return rows.withColumn("batch_id", F.lit(top).cast("long")), int(top)
+
+
 def read_latest(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Per key, the value published by the latest batch (the whole latest row when ``keys`` is empty)."""
+    """Per key, the value published by the latest batch (the whole latest row when ``keys`` is empty).
+
+    Reads the newest compacted snapshot, if any, plus only the batches after
+    it; partition pruning on batch_id skips the older folders.
+    """
     df = read_batches(spark, sink, schema)
-    if df is None:
+    snap, upto = _latest_snapshot(spark, sink, schema)
+    if df is None and snap is None:
         return spark.createDataFrame([], schema)
+    parts = []
+    if df is not None:
+        parts.append(df.where(F.col("batch_id") > upto) if snap is not None else df)
+    if snap is not None:
+        parts.append(snap)
+    df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     cols = [f.name for f in schema.fields if f.name not in keys]
     if not keys:
         top = df.agg(F.max("batch_id").alias("_b"))
@@ -76,6 +101,25 @@ def read_latest(spark: SparkSession, sink: str, schema: T.StructType, keys: list
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols]).select(*[f.name for f in schema.fields])
 
 
+def compact(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str]) -> int | None:
+    """Write the current result as a snapshot covering every batch published so far.
+
+    Later reads start from the snapshot and scan only newer batch folders.
+    The snapshot folder is named after the last batch it covers and written
+    through Spark's commit protocol, so a rerun rewrites the same snapshot.
+    Returns that batch id (None when nothing was published yet).
+    """
+    df = read_batches(spark, sink, schema)
+    if df is None:
+        return None
+    upto = df.agg(F.max("batch_id").alias("b")).first()["b"]
+    if upto is None:
+        return None
+    current = read_latest(spark, sink, schema, keys)
+    current.write.mode("overwrite").parquet(f"{sink}/_snapshot/upto={int(upto)}")
+    return int(upto)
+
+
 def read_all(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """Every row of every published batch."""
     df = read_batches(spark, sink, schema)
