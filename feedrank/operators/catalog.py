@@ -72,7 +72,7 @@ class CategoryIndex:
         return out.drop("_vocab_category", "_vocab_idx")
 
     def save(self, path: str) -> None:
-        self.vocabulary.coalesce(1).write.mode("overwrite").parquet(path)
+        self.vocabulary.coalesce(1).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CategoryIndex":

@@ -121,12 +121,12 @@ class ClickNetwork:
         return pdf.astype({"layer": "int32", "unit": "int32", "input": "int32"})
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the weight table as Parquet plus a JSON metadata file, replacing earlier output."""
+        """Write the weight table as Parquet plus a JSON metadata file into a new folder ``path``."""
         table = spark.createDataFrame(self.to_pandas(), schema=schemas.CLICK_WEIGHTS)
-        table.coalesce(1).write.mode("overwrite").parquet(f"{path}/weights")
+        table.coalesce(1).write.parquet(f"{path}/weights")
         meta = {"kind": "click_network", "version": self.version, "features": list(self.features),
                 "sizes": list(self.sizes), "params": self.params}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(
             f"{path}/metadata"
         )
 

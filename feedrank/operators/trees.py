@@ -250,10 +250,10 @@ class TreeEnsemble:
         return spark.createDataFrame(pdf.values.tolist(), schema=schemas.RANKER_TREES)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the node table as Parquet plus a JSON metadata file, replacing earlier output."""
-        self.to_table(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/nodes")
+        """Write the node table as Parquet plus a JSON metadata file into a new folder ``path``."""
+        self.to_table(spark).coalesce(1).write.parquet(f"{path}/nodes")
         meta = {"kind": "tree_ensemble", "version": self.version, "features": self.features, "params": self.params}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(
             f"{path}/metadata"
         )
 

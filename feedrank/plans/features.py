@@ -10,6 +10,7 @@ from feedrank.operators.catalog import CategoryIndex, content_features, fill_def
 from feedrank.operators.impressions import aggregate_impressions
 from feedrank.session import use_utc
 from feedrank.sources import schemas
+from feedrank.sources.sinks import read_latest_version, write_version
 from feedrank.sources.tables import read_behaviors, read_news
 
 FEATURE_COLUMNS = [f.name for f in schemas.FEATURES.fields]
@@ -37,17 +38,18 @@ def build_features(
 
 
 def write_features(features: DataFrame, path: str, num_files: int | None = None) -> None:
-    """Replace the Parquet directory at ``path``.
+    """Write the table as the newest version below ``path`` (readers take the newest).
 
     ``num_files`` repartitions to that many evenly sized files; ``None`` lets
     AQE rebalance partitions to its advisory size without a fixed count.
     """
     out = features.repartition(num_files) if num_files else features.hint("rebalance")
-    out.write.mode("overwrite").parquet(path)
+    write_version(out, path)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.FEATURES).parquet(path)
+    """The newest feature table written below ``path``."""
+    return read_latest_version(spark, path, schemas.FEATURES)
 
 
 def build_features_job(
@@ -62,8 +64,9 @@ def build_features_job(
     """Read log and catalog with explicit all-string schemas, build and write the table.
 
     ``input_format`` is "parquet" or "tsv" (headerless tab-separated lines).
-    Rerunning after a stop rewrites the same table: the output is replaced
-    through Spark's commit protocol, never appended.
+    Rerunning after a stop writes the same table again as a newer version,
+    which readers then take; a stopped run never leaves a partial newest
+    version because files appear only when Spark's commit protocol commits.
     """
     use_utc(spark)
     if input_format == "tsv":

@@ -55,18 +55,20 @@ def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
 def quarantine_bad_lines_job(spark: SparkSession, log_path: str, good_path: str, quarantine_path: str) -> None:
     """Write usable log lines unchanged to ``good_path`` and failing lines with their reason to quarantine.
 
-    Both outputs are replaced, so a rerun after a stop yields the same tables.
+    Each run writes a new version of both tables (read the newest with
+    ``read_latest_version``), so a rerun after a stop yields the same tables.
     """
     from feedrank.sources import schemas
+    from feedrank.sources.sinks import write_version
 
     use_utc(spark)
     lines = spark.read.schema(schemas.BEHAVIORS).parquet(log_path)
     checked = lines.withColumn("reason", imp.bad_line_reason()).persist()
     try:
-        checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(good_path)
-        checked.where(F.col("reason").isNotNull()).select(
+        write_version(checked.where(F.col("reason").isNull()).drop("reason"), good_path)
+        write_version(checked.where(F.col("reason").isNotNull()).select(
             "user_id", "imp_id", "imp_time", "impressions", "reason"
-        ).write.mode("overwrite").parquet(quarantine_path)
+        ), quarantine_path)
     finally:
         checked.unpersist()
 

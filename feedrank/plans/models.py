@@ -248,11 +248,13 @@ def record_model_metrics(spark, base):
 
 def record_model_metrics_job(spark: SparkSession, registry_path: str, scored: DataFrame, output_path: str,
                              recorded_at: dt.datetime = RECORDED_AT) -> DataFrame:
-    """Write the merged registry to ``output_path`` (replacing it) and return it."""
+    """Write the merged registry as the newest version below ``output_path`` and return it."""
+    from feedrank.sources.sinks import read_latest_version, write_version
+
     registry = spark.read.schema(schemas.MODEL_METADATA).parquet(registry_path)
     merged = upsert_registry(registry, model_metrics(scored), recorded_at)
-    merged.write.mode("overwrite").parquet(output_path)
-    return spark.read.schema(schemas.MODEL_METADATA).parquet(output_path)
+    write_version(merged, output_path)
+    return read_latest_version(spark, output_path, schemas.MODEL_METADATA)
 
 
 def model_roundtrip(spark, base):

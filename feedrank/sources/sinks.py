@@ -1,9 +1,19 @@
-"""Writers with rerun-safe semantics: keyed appends and replaced snapshots."""
+"""Writers with rerun-safe semantics: keyed appends and versioned snapshots.
+
+Nothing here deletes data. A table that is "replaced" gets a new version
+folder ``<path>/version=<time>-<id>`` and readers take the newest one, so an
+interrupted write never leaves a half-deleted table behind.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -30,6 +40,21 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, target: str, keys: lis
     new.write.mode("append").parquet(target)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Overwrite a Parquet table with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+def new_version_name() -> str:
+    """A new, time-ordered folder name."""
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a new version below ``path``; earlier versions stay. Returns the version."""
+    version = new_version_name()
+    df.write.mode("errorifexists").parquet(f"{path}/version={version}")
+    return version
+
+
+def read_latest_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest version written by ``write_version`` below ``path``."""
+    with_version = T.StructType(list(schema.fields) + [T.StructField("version", T.StringType(), True)])
+    df = spark.read.schema(with_version).option("basePath", path).parquet(path)
+    latest = df.agg(F.max("version").alias("v")).first()["v"]
+    return df.where(F.col("version") == latest).drop("version")

@@ -1,10 +1,12 @@
 """Idempotent per-batch sinks and readers for streaming results.
 
 Update-mode aggregations emit, per micro-batch, the keys whose aggregate
-changed, with their full new value. Each batch is written to
-``<sink>/batch_id=<n>``; the current result is, per key, the row of the
-highest batch id. Appending-only outputs (validated rows, rankings) are read
-as the union of all batch folders.
+changed, with their full new value. Each attempt at a batch is written to
+its own folder ``<sink>/batch_id=<n>/attempt=<time>-<id>``; readers take the
+newest attempt of every batch, so a batch re-run after a failure replaces
+the earlier attempt without anything being deleted. The current result is,
+per key, the row of the highest batch id. Appending-only outputs (validated
+rows, rankings) are read as the union of all batches.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from feedrank.sources.sinks import new_version_name
+
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, file_glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -29,12 +33,17 @@ def stream_source(spark: SparkSession, path: str, schema: T.StructType, file_glo
     return reader.parquet(path)
 
 
+def batch_path(sink: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing micro-batch ``batch_id``."""
+    return f"{sink}/batch_id={batch_id}/attempt={new_version_name()}"
+
+
 def batch_writer(sink: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """foreachBatch function writing each micro-batch to its own folder (overwritten on a re-run)."""
+    """foreachBatch function writing each attempt at a micro-batch to its own folder."""
 
     def write(df: DataFrame, batch_id: int) -> None:
         out = transform(df) if transform else df
-        out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        out.write.mode("errorifexists").parquet(batch_path(sink, batch_id))
 
     return write
 
@@ -49,8 +58,17 @@ def start(df: DataFrame, write, checkpoint: str, output_mode: str = "update", av
     return w.start()
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
+def _with_batch(schema: T.StructType, key: str = "batch_id") -> T.StructType:
+    return T.StructType(
+        list(schema.fields) + [T.StructField(key, T.LongType(), True), T.StructField("attempt", T.StringType(), True)]
+    )
+
+
+def _newest_attempts(df: DataFrame, key: str) -> DataFrame:
+    """Rows of the newest attempt of every ``key`` (one row per batch in the small lookup side)."""
+    newest = df.groupBy(key).agg(F.max("attempt").alias("_a"))
+    kept = df.join(newest, [key]).where(F.col("attempt") == F.col("_a"))
+    return kept.drop("_a", "attempt")
 
 
 def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame | None:
@@ -58,16 +76,17 @@ def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFr
     try:
         df = spark.read.schema(_with_batch(schema)).option("basePath", sink).parquet(sink)
         df.limit(0).collect()
-        return df
     except AnalysisException:
         return None
+    return _newest_attempts(df, "batch_id")
 
 
 def _latest_snapshot(spark: SparkSession, sink: str, schema: T.StructType):
     """(rows, upto) of the newest compacted snapshot, or (None, -1) when there is none."""
-    snap_schema = T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType(), True)])
+    snap_schema = _with_batch(schema, "upto")
     try:
         snaps = spark.read.schema(snap_schema).option("basePath", f"{sink}/_snapshot").parquet(f"{sink}/_snapshot")
+        snaps = _newest_attempts(snaps, "upto")
         top = snaps.agg(F.max("upto").alias("u")).first()["u"]
     except AnalysisException:
         return None, -1
@@ -105,8 +124,8 @@ def compact(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str
     """Write the current result as a snapshot covering every batch published so far.
 
     Later reads start from the snapshot and scan only newer batch folders.
-    The snapshot folder is named after the last batch it covers and written
-    through Spark's commit protocol, so a rerun rewrites the same snapshot.
+    The snapshot folder is named after the last batch it covers; a rerun
+    writes a newer attempt of the same snapshot, which readers then take.
     Returns that batch id (None when nothing was published yet).
     """
     df = read_batches(spark, sink, schema)
@@ -116,7 +135,7 @@ def compact(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str
     if upto is None:
         return None
     current = read_latest(spark, sink, schema, keys)
-    current.write.mode("overwrite").parquet(f"{sink}/_snapshot/upto={int(upto)}")
+    current.write.mode("errorifexists").parquet(f"{sink}/_snapshot/upto={int(upto)}/attempt={new_version_name()}")
     return int(upto)
 
 
