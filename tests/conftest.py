@@ -16,7 +16,7 @@ def sf_dir(scale: str) -> str:
 def spark():
     session = (
         SparkSession.builder.master("local[8]")
-        .appName("feedrank-tests")
+        .appName("tidewire-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

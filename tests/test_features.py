@@ -4,9 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from feedrank.operators.catalog import CategoryIndex
-from feedrank.plans.features import build_features, build_features_job
-from feedrank.sources import schemas
+from tidewire.operators.catalog import CategoryIndex
+from tidewire.plans.features import build_features, build_features_job
+from tidewire.sources import schemas
 
 # A log and catalog made up for the test, with a bad time, an unlabeled token,
 # a null list, a repeated item, an unknown article and a null category.
@@ -88,8 +88,8 @@ def test_job_reads_tsv_and_rewrites_output(spark, scratch):
 def test_approximate_distinct_counts_are_close_and_exact_when_small(spark):
     import os
 
-    from feedrank.operators import impressions as imp
-    from feedrank.sources.tables import read_table
+    from tidewire.operators import impressions as imp
+    from tidewire.sources.tables import read_table
     from tests.conftest import DATA_DIR
 
     lines = read_table(spark, os.path.join(DATA_DIR, "sf0.01"), "behaviors")

@@ -1,7 +1,7 @@
 import hashlib
 
 
-from feedrank.functions import hour_of_day, numeric_prefix, parse_event_time, trim_unicode, uniform_hash
+from tidewire.functions import hour_of_day, numeric_prefix, parse_event_time, trim_unicode, uniform_hash
 
 
 def _u(*parts):

@@ -5,9 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from feedrank.operators import evaluation as ev
-from feedrank.operators import lambdarank as lr
-from feedrank.operators import monitoring as mon
+from tidewire.operators import evaluation as ev
+from tidewire.operators import lambdarank as lr
+from tidewire.operators import monitoring as mon
 
 # labels, scores, k, global NDCG (ties averaged), per-query NDCG@k (ties by position)
 WORKED = [

@@ -7,10 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from feedrank.operators import trees as trees_mod
-from feedrank.operators.network import ClickNetwork
-from feedrank.operators.ranking import blend_scores
-from feedrank.operators.trees import TreeEnsemble
+from tidewire.operators import trees as trees_mod
+from tidewire.operators.network import ClickNetwork
+from tidewire.operators.ranking import blend_scores
+from tidewire.operators.trees import TreeEnsemble
 
 # Two stumps: avg_hour <= 12 ? 0.2 : -0.1, and impressions <= 1.5 ? -0.05 : 0.3.
 FIXED_TREES = pd.DataFrame(
@@ -87,7 +87,7 @@ def test_unreadable_model_path_raises(spark, scratch):
 
 
 def test_stored_models_score_every_feature_row(spark):
-    from feedrank.plans import models
+    from tidewire.plans import models
     from tests.conftest import sf_dir
 
     base = sf_dir("sf0.001")

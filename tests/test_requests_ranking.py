@@ -5,9 +5,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from feedrank.operators import ranking as rk
-from feedrank.operators import requests as rq
-from feedrank.sources import schemas
+from tidewire.operators import ranking as rk
+from tidewire.operators import requests as rq
+from tidewire.sources import schemas
 
 
 def _raw(spark, bodies):
@@ -83,9 +83,9 @@ def test_duplicate_deliveries_are_ranked_once(spark):
 def test_rank_job_quarantines_audits_and_is_rerun_safe(spark, scratch):
     import os
 
-    from feedrank.plans.requests import rank_requests_job
+    from tidewire.plans.requests import rank_requests_job
     from tests.test_models import FIXED_NET, FIXED_TREES
-    from feedrank.operators.trees import TreeEnsemble
+    from tidewire.operators.trees import TreeEnsemble
 
     # Made-up payloads: two valid (one delivered twice) and one malformed.
     bodies = [
@@ -113,7 +113,7 @@ def test_rank_job_quarantines_audits_and_is_rerun_safe(spark, scratch):
 def test_json_lines_reader_keeps_bad_lines(spark, scratch):
     import os
 
-    from feedrank.sources.tables import read_rank_requests
+    from tidewire.sources.tables import read_rank_requests
 
     # Made-up payload lines; the second is cut off.
     path = os.path.join(scratch, "req.jsonl")

@@ -5,9 +5,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from feedrank.plans.models import upsert_registry
-from feedrank.plans.monitoring import append_metrics_job
-from feedrank.sources import schemas
+from tidewire.plans.models import upsert_registry
+from tidewire.plans.monitoring import append_metrics_job
+from tidewire.sources import schemas
 from tests.conftest import sf_dir
 
 

@@ -4,9 +4,9 @@ All are built from ``pyspark.sql.functions`` so they run inside whole-stage
 codegen on the executors.
 """
 
-from feedrank.functions.hashing import uniform_hash
-from feedrank.functions.text import numeric_prefix, trim_unicode
-from feedrank.functions.time import EVENT_TIME_FORMAT, hour_of_day, parse_event_time
+from tidewire.functions.hashing import uniform_hash
+from tidewire.functions.text import numeric_prefix, trim_unicode
+from tidewire.functions.time import EVENT_TIME_FORMAT, hour_of_day, parse_event_time
 
 __all__ = [
     "EVENT_TIME_FORMAT",

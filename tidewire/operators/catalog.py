@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedrank.sources import schemas
+from tidewire.sources import schemas
 
 
 class CategoryIndex:

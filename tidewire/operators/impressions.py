@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.functions.time import EVENT_TIME_FORMAT, hour_of_day, parse_event_time
+from tidewire.functions.time import EVENT_TIME_FORMAT, hour_of_day, parse_event_time
 
 TOKEN_COLUMNS = ("user_id", "imp_id", "news_id", "hour_of_day", "imp", "click")
 

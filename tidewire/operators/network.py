@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from feedrank.sources import schemas
+from tidewire.sources import schemas
 
 INPUT_FEATURES = ("impressions", "avg_hour")
 LAYER_SIZES = (2, 256, 128, 64, 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.functions.hashing import uniform_hash
+from tidewire.functions.hashing import uniform_hash
 
 SPLIT_SEED = 42
 VALIDATION_FRACTION = 0.2

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from feedrank.sources import schemas
+from tidewire.sources import schemas
 
 # Models above this many nodes are scored with vectorized NumPy on Arrow
 # batches instead of one generated Catalyst expression.

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.functions.time import EVENT_TIME_FORMAT
-from feedrank.operators.catalog import CategoryIndex, content_features, fill_defaults, join_content
-from feedrank.operators.impressions import aggregate_impressions
-from feedrank.session import use_utc
-from feedrank.sources import schemas
-from feedrank.sources.sinks import read_latest_version, write_version
-from feedrank.sources.tables import read_behaviors, read_news
+from tidewire.functions.time import EVENT_TIME_FORMAT
+from tidewire.operators.catalog import CategoryIndex, content_features, fill_defaults, join_content
+from tidewire.operators.impressions import aggregate_impressions
+from tidewire.session import use_utc
+from tidewire.sources import schemas
+from tidewire.sources.sinks import read_latest_version, write_version
+from tidewire.sources.tables import read_behaviors, read_news
 
 FEATURE_COLUMNS = [f.name for f in schemas.FEATURES.fields]
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedrank.operators import catalog as cat
-from feedrank.operators import impressions as imp
-from feedrank.plans.features import build_features as build_feature_table
-from feedrank.session import use_utc
-from feedrank.sources.tables import read_table
+from tidewire.operators import catalog as cat
+from tidewire.operators import impressions as imp
+from tidewire.plans.features import build_features as build_feature_table
+from tidewire.session import use_utc
+from tidewire.sources.tables import read_table
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
@@ -58,8 +58,8 @@ def quarantine_bad_lines_job(spark: SparkSession, log_path: str, good_path: str,
     Each run writes a new version of both tables (read the newest with
     ``read_latest_version``), so a rerun after a stop yields the same tables.
     """
-    from feedrank.sources import schemas
-    from feedrank.sources.sinks import write_version
+    from tidewire.sources import schemas
+    from tidewire.sources.sinks import write_version
 
     use_utc(spark)
     lines = spark.read.schema(schemas.BEHAVIORS).parquet(log_path)

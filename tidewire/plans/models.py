@@ -7,18 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedrank.operators import evaluation as ev
-from feedrank.operators import ranking as rk
-from feedrank.operators import requests as rq
-from feedrank.operators.network import ClickNetwork
-from feedrank.operators.training_data import query_group_sizes as group_sizes
-from feedrank.operators.training_data import training_matrix as to_matrix
-from feedrank.operators.trees import TreeEnsemble
-from feedrank.plans.log_reports import FEATURES_SQL, features
-from feedrank.plans.requests import CHECKED_SQL
-from feedrank.session import use_utc, work_dir
-from feedrank.sources import schemas
-from feedrank.sources.tables import read_table
+from tidewire.operators import evaluation as ev
+from tidewire.operators import ranking as rk
+from tidewire.operators import requests as rq
+from tidewire.operators.network import ClickNetwork
+from tidewire.operators.training_data import query_group_sizes as group_sizes
+from tidewire.operators.training_data import training_matrix as to_matrix
+from tidewire.operators.trees import TreeEnsemble
+from tidewire.plans.log_reports import FEATURES_SQL, features
+from tidewire.plans.requests import CHECKED_SQL
+from tidewire.session import use_utc, work_dir
+from tidewire.sources import schemas
+from tidewire.sources.tables import read_table
 
 RANKER_VERSION = "2026.11.1"
 CLICK_VERSION = "2026.11.1"
@@ -249,7 +249,7 @@ def record_model_metrics(spark, base):
 def record_model_metrics_job(spark: SparkSession, registry_path: str, scored: DataFrame, output_path: str,
                              recorded_at: dt.datetime = RECORDED_AT) -> DataFrame:
     """Write the merged registry as the newest version below ``output_path`` and return it."""
-    from feedrank.sources.sinks import read_latest_version, write_version
+    from tidewire.sources.sinks import read_latest_version, write_version
 
     registry = spark.read.schema(schemas.MODEL_METADATA).parquet(registry_path)
     merged = upsert_registry(registry, model_metrics(scored), recorded_at)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedrank.operators import monitoring as mon
-from feedrank.session import use_utc, work_dir
-from feedrank.sources import schemas
-from feedrank.sources.sinks import append_new_keys
-from feedrank.sources.tables import read_table
+from tidewire.operators import monitoring as mon
+from tidewire.session import use_utc, work_dir
+from tidewire.sources import schemas
+from tidewire.sources.sinks import append_new_keys
+from tidewire.sources.tables import read_table
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
@@ -100,7 +100,7 @@ def append_metrics_job(spark: SparkSession, request_log_path: str, target: str)
 
 def append_metrics(spark, base):
     """Appends this log's served calls to a fresh metrics table and returns the table."""
-    from feedrank.sources.tables import table_path
+    from tidewire.sources.tables import table_path
 
     return append_metrics_job(spark, table_path(base, "request_log"), work_dir(spark, "ranking_metrics"))
 

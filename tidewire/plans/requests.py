@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.operators import ranking as rk
-from feedrank.operators import requests as rq
-from feedrank.session import use_utc
-from feedrank.sources import schemas
-from feedrank.sources.sinks import append_new_keys
-from feedrank.sources.tables import read_table
+from tidewire.operators import ranking as rk
+from tidewire.operators import requests as rq
+from tidewire.session import use_utc
+from tidewire.sources import schemas
+from tidewire.sources.sinks import append_new_keys
+from tidewire.sources.tables import read_table
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
@@ -83,8 +83,8 @@ def rank_requests_job(
     writes skip keys already present, so a rerun adds nothing twice. An
     unreadable model path raises instead of falling back to baseline scores.
     """
-    from feedrank.operators.network import ClickNetwork
-    from feedrank.operators.trees import TreeEnsemble
+    from tidewire.operators.network import ClickNetwork
+    from tidewire.operators.trees import TreeEnsemble
 
     use_utc(spark)
     ranker = TreeEnsemble.load(spark, ranker_path)
@@ -99,7 +99,7 @@ def rank_requests_job(
         valid = checked.where(F.col("reject_reason").isNull()).drop("reject_reason", "corrupt").dropDuplicates(
             ["request_id"]
         )
-        from feedrank.plans.models import rank_valid_requests
+        from tidewire.plans.models import rank_valid_requests
 
         ranked = rank_valid_requests(valid, ranker, click, top_k, w_ranker, w_click)
         append_new_keys(spark, ranked, output_path, ["request_id"])

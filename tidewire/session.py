@@ -56,7 +56,7 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``feedrank`` importable in Python workers (once per application).
+    """Make ``tidewire`` importable in Python workers (once per application).
 
     The package is zipped into the shared checkpoint folder and added with
     ``addPyFile``, so every executor, including ones that replace lost
@@ -68,12 +68,12 @@ def ship_package(spark: SparkSession) -> None:
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     target = work_dir(spark, "pyfiles")
     os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "feedrank.zip")
+    archive = os.path.join(target, "tidewire.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
-                    zf.write(full, os.path.join("feedrank", os.path.relpath(full, pkg_dir)))
+                    zf.write(full, os.path.join("tidewire", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedrank.sources import schemas
+from tidewire.sources import schemas
 
 
 def table_path(base: str, name: str) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from feedrank.sources.sinks import new_version_name
+from tidewire.sources.sinks import new_version_name
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, file_glob: str | None = None,
