@@ -9,6 +9,7 @@ cluster points at shared storage.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 import zipfile
 
@@ -58,17 +59,15 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``tidewire`` importable in Python workers (once per application).
 
-    The package is zipped into the shared checkpoint folder and added with
-    ``addPyFile``, so every executor, including ones that replace lost
-    executors, fetches the same code.
+    The driver zips the package in a temporary folder of its own and hands it to
+    ``addPyFile``. Spark then serves it to every executor, including those that
+    replace lost ones, wherever the checkpoint folder is.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = work_dir(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "tidewire.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="tidewire-"), "tidewire.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
