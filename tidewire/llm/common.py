@@ -30,6 +30,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def once(expression: Column) -> Column:
+    """Compute an expensive expression once for each row.
+
+    The optimizer copies deterministic expressions into filters above them, and
+    into lambda functions there, where they would run for each element.
+    """
+    return F.when(F.spark_partition_id() >= 0, expression)
+
+
 def map_arrow(df: DataFrame, function, schema: str) -> DataFrame:
     """``mapInArrow`` with this package available on every executor."""
     ship_package(df.sparkSession)

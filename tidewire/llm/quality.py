@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm.common import materialize, read_table
+from tidewire.llm.common import materialize, once, read_table
 
 #: Good documents that all measures together may reject, at most, and how sure that must be.
 RISK, DOUBT = 0.05, 0.05
@@ -51,8 +51,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit("")).alias("text")
     df = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), text)
-    df = df.withColumns({"words": F.expr(_WORDS), "lines": F.expr(_LINES)}).withColumn("n_words", F.size("words"))
-    df = df.withColumn("windows", F.expr(_WINDOWS)).withColumn("repeated", F.expr(_REPEATED))
+    df = df.withColumns({"words": once(F.expr(_WORDS)), "lines": once(F.expr(_LINES))}).withColumn("n_words", F.size("words"))
+    df = df.withColumn("windows", once(F.expr(_WINDOWS))).withColumn("repeated", once(F.expr(_REPEATED)))
     count = lambda pattern: F.length("text") - F.length(F.regexp_replace("text", pattern, ""))
     df = df.select(
         "row",
@@ -63,7 +63,7 @@ def measure(docs: DataFrame) -> DataFrame:
         count("\\p{Lu}+").cast("long").alias("n_capitals"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.expr(_COVERED).cast("long").alias("n_repeat_words"),
+        once(F.expr(_COVERED)).cast("long").alias("n_repeat_words"),
     )
     share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
     measures = F.array(
@@ -73,7 +73,7 @@ def measure(docs: DataFrame) -> DataFrame:
         share("n_repeat_words", "n_words"),
         share("n_dup_lines", "n_lines"),
     )
-    return df.withColumn("measures", measures).withColumn("base_failed", base_failed())
+    return df.withColumn("measures", once(measures)).withColumn("base_failed", base_failed())
 
 
 def base_failed() -> Column:
