@@ -26,7 +26,7 @@ def _body(mark: str, tag: str, attributes: str, extra: str = "") -> str:
         f'<{tag} {attributes} {mark}><h1>{_TEXT[0][:40]}</h1>{paragraphs}<h2>{_TEXT[2][:30]}</h2>'
         f"<blockquote><p>{_TEXT[1]}</p></blockquote><ul><li>{_TEXT[3][:50]}</li><li>{_TEXT[1]}</li></ul>"
         f"<pre>{_TEXT[2]}</pre><table><tr><th>Year</th><td>{_TEXT[0]}</td></tr></table>"
-        f"<figure><figcaption>{_TEXT[2][:45]}</figcaption></figure><div><p>Short.</p><p>{_TEXT[3]}</p></div>{extra}</{tag}>"
+        f"<figure><figcaption>{_TEXT[2][:45]}</figcaption></figure><h2>On</h2><p>No</p><ol><li>It</li><li>Short.</li></ol><div><p>Short.</p><p>So</p><p>{_TEXT[3]}</p></div>{extra}</{tag}>"
     )
 
 
