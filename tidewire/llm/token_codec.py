@@ -27,7 +27,11 @@ PAIR_BITS, SURE = 18, 7
 WORD = np.uint64(32)
 _LOW = np.uint64(2**32 - 1)
 _TOP = np.uint64(2**32)
-_SPREAD, _STIR = np.int32(0x1E3779B1), np.int32(0x45EBCA6B)
+_SPREAD = 0x9E3779B97F4A7C15 - (1 << 64)
+
+
+def _take(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return table.take(places, mode="clip")
 
 
 class _Model:
@@ -36,13 +40,13 @@ class _Model:
     def __init__(self, lanes: int, top: int):
         self.size = top + 1
         self.total = 1 << (self.size.bit_length() + 3)
-        self.pairs = np.zeros(1 << PAIR_BITS, dtype=np.int32)
-        self.singles = np.zeros(self.size, dtype=np.int32)
-        self.last, self.before = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
+        self.pairs = np.zeros(1 << PAIR_BITS, dtype=np.int64)
+        self.singles = np.zeros(self.size, dtype=np.int64)
+        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self.counts = np.zeros(self.size, dtype=np.int64)
         self.right = np.zeros((3, (SURE + 1) ** 2), dtype=np.int64)
         self.right[2] = 4
-        self.weights = np.zeros((2, (SURE + 1) ** 2), dtype=np.int32)
+        self.weights = np.zeros((2, (SURE + 1) ** 2), dtype=np.int64)
         self.step, self.recent = 0, []
         self._refresh()
 
@@ -53,23 +57,23 @@ class _Model:
             self.recent = []
         share = 1 + self.counts * (self.total - self.size) // max(1, int(self.counts.sum()))
         share[int(share.argmax())] += self.total - int(share.sum())
-        self.share, self.end = share.astype(np.int32), np.cumsum(share).astype(np.int32)
-        self.slot = np.repeat(np.arange(self.size, dtype=np.int32), share)
+        self.share, self.end = share, np.cumsum(share)
+        self.slot = np.repeat(np.arange(self.size, dtype=np.int64), share)
 
     def predict(self) -> None:
-        self.place = (self.before * _SPREAD ^ self.last * _STIR) >> np.int32(12) & np.int32((1 << PAIR_BITS) - 1)
-        self.two, self.one = self.pairs[self.place], self.singles[self.last]
+        self.place = ((self.before << 20 | self.last) * _SPREAD >> 40) & ((1 << PAIR_BITS) - 1)
+        self.two, self.one = _take(self.pairs, self.place), _take(self.singles, self.last)
         self.guess2, self.guess1 = self.two >> 3, self.one >> 3
         self.state = (self.two & SURE) * (SURE + 1) + (self.one & SURE)
-        self.weight2 = self.weights[0][self.state]
-        self.weight1 = np.where(self.guess1 == self.guess2, 0, self.weights[1][self.state])
-        self.sum = (self.weight2 + self.weight1 + self.total).astype(np.uint64)
+        self.weight2 = _take(self.weights[0], self.state)
+        self.weight1 = np.where(self.guess1 == self.guess2, 0, _take(self.weights[1], self.state))
+        self.sum = (self.weight2 + self.weight1 + self.total).view(np.uint64)
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        share = self.share[ids]
-        start = self.end[ids] - share + self.weight2 * (self.guess2 < ids) + self.weight1 * (self.guess1 < ids)
+        share = _take(self.share, ids)
+        start = _take(self.end, ids) - share + self.weight2 * (self.guess2 < ids) + self.weight1 * (self.guess1 < ids)
         width = share + self.weight2 * (self.guess2 == ids) + self.weight1 * (self.guess1 == ids)
-        return start.astype(np.uint64), width.astype(np.uint64)
+        return start.view(np.uint64), width.view(np.uint64)
 
     def find(self, point: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the points."""
@@ -77,9 +81,9 @@ class _Model:
         low, low_weight = np.where(first, self.guess2, self.guess1), np.where(first, self.weight2, self.weight1)
         high, high_weight = np.where(first, self.guess1, self.guess2), np.where(first, self.weight1, self.weight2)
         for guess, weight in ((low, low_weight), (high, high_weight)):
-            end = self.end[guess]
+            end = _take(self.end, guess)
             point = np.where(point < end + weight, np.minimum(point, end - 1), point - weight)
-        return self.slot[point]
+        return _take(self.slot, point)
 
     def learn(self, ids: np.ndarray) -> None:
         hit2, hit1 = ids == self.guess2, ids == self.guess1
@@ -97,19 +101,25 @@ class _Model:
         """Weigh both guesses by how often they were right at each pair of confidences."""
         outcome = 3 * self.state + np.where(hit2, 0, np.where(hit1, 1, 2))
         self.right += np.bincount(outcome, minlength=self.right.size).reshape(-1, 3).T
-        self.weights = np.minimum(self.total * self.right[:2] // self.right[2], self.total << 4).astype(np.int32)
+        self.weights = np.minimum(self.total * self.right[:2] // self.right[2], self.total << 4)
 
 
 def _lanes(n: int) -> int:
     return min(MOST_LANES, 1 + n // LANE_IDS)
 
 
-def _narrow(low: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Where fewer than 32 bits of the range are left, and cut it there to one upper word."""
+def _narrow(low: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where fewer than 32 bits of the range are left, cut it to one upper word and drop that.
+
+    Returns where, the words before the shift, and the new range sizes; ``low`` is shifted in place.
+    """
     short = size < _TOP
     split = short & ((low ^ (low + size - np.uint64(1))) >= _TOP)
-    size[split] = (np.uint64(0) - low[split]) & _LOW
-    return short
+    size = np.where(split, (np.uint64(0) - low) & _LOW, size)
+    shift = short.astype(np.uint64) << np.uint64(5)
+    upper = low >> WORD
+    low <<= shift
+    return short, upper, size << shift
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
@@ -120,26 +130,25 @@ def encode_ids(ids: np.ndarray) -> bytes:
     n, lanes, top = len(ids), _lanes(len(ids)), int(ids.max(initial=0))
     header = _HEADER.pack(MAGIC, n, lanes, top, zlib.crc32(ids))
     steps = -(-n // lanes)
-    grid = np.zeros(steps * lanes, dtype=np.int32)
+    grid = np.zeros(steps * lanes, dtype=np.int64)
     grid[:n] = ids
     grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
     model = _Model(lanes, top)
     low, size = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    words, owners, every = [], [], np.arange(lanes, dtype=np.uint16)
+    words, owners = [], []
     for row in grid:
         model.predict()
         start, width = model.interval(row)
         unit = size // model.sum
         low += unit * start
         size = unit * width
-        short = _narrow(low, size)
-        words.append((low[short] >> WORD).astype("<u4"))
-        owners.append(every[short])
-        low[short] <<= WORD
-        size[short] <<= WORD
+        short, upper, size = _narrow(low, size)
+        at = np.flatnonzero(short)
+        words.append(upper.take(at).astype("<u4"))
+        owners.append(at.astype(np.uint16))
         model.learn(row)
     words += [(low >> WORD).astype("<u4"), (low & _LOW).astype("<u4")]
-    owners += [every, every]
+    owners += [np.arange(lanes, dtype=np.uint16)] * 2
     owner = np.concatenate(owners)
     lengths = np.bincount(owner, minlength=lanes).astype("<u4")
     return header + lengths.tobytes() + np.concatenate(words)[np.argsort(owner, kind="stable")].tobytes()
@@ -154,7 +163,7 @@ def decode_ids(block: bytes) -> np.ndarray:
     words = np.concatenate([np.frombuffer(block, "<u4", -1, _HEADER.size + 4 * lanes), [0, 0]]).astype(np.uint64)
     at = np.cumsum(lengths) - lengths
     steps = -(-n // lanes)
-    grid = np.empty((steps, lanes), dtype=np.int32)
+    grid = np.empty((steps, lanes), dtype=np.int64)
     model = _Model(lanes, top)
     low, size = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     code = words[at] << WORD | words[at + 1]
@@ -167,10 +176,8 @@ def decode_ids(block: bytes) -> np.ndarray:
         start, width = model.interval(ids)
         low += unit * start
         size = unit * width
-        short = _narrow(low, size)
-        low[short] <<= WORD
-        size[short] <<= WORD
-        code[short] = code[short] << WORD | words[np.minimum(at[short], len(words) - 1)]
+        short, _, size = _narrow(low, size)
+        code = np.where(short, code << WORD | _take(words, at), code)
         at += short
         model.learn(ids)
     ids = grid.T.ravel()[:n].astype("<u4")

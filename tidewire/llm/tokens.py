@@ -10,9 +10,11 @@ import numpy as np
 
 #: Unicode white space, as a character class.
 _SPACE = "\t-\r \x85\xa0  -     　"
-#: A word with the white space before it. A byte-level tokenizer always starts a
-#: new piece where white space follows something else, so these can be encoded apart.
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: A word with the white space before it; a comma or full stop after a letter stands apart.
+#: A byte-level tokenizer always starts a new piece at such places, so these can be encoded apart.
+_CHUNK = re.compile(
+    f"[{_SPACE}]*[^{_SPACE},.]*[A-Za-zÀ-ÖØ-öø-ÿ](?![^{_SPACE},.])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
+)
 _INNER = re.compile(f"[{_SPACE}].*[^{_SPACE}]", re.DOTALL)
 #: Remembered words of a Python worker; beyond them it starts anew.
 CACHE_WORDS = 1_000_000
@@ -62,12 +64,16 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        chunks = [_CHUNK.findall(text) for text in texts]
         if len(self._known) > CACHE_WORDS:
             self._known.clear()
-        new = {c for found in chunks for c in found if c not in self._known}
-        self._learn(list(new))
-        return [b"".join(map(self._known.__getitem__, found)) for found in chunks]
+        chunks = [_CHUNK.findall(text) for text in texts]
+        found = [list(map(self._known.get, words)) for words in chunks]
+        gaps = [[i for i, ids in enumerate(known) if ids is None] for known in found]
+        self._learn(list({words[i] for words, missing in zip(chunks, gaps) for i in missing}))
+        for words, known, missing in zip(chunks, found, gaps):
+            for i in missing:
+                known[i] = self._known[words[i]]
+        return [b"".join(known) for known in found]
 
 
 @lru_cache(maxsize=2)
