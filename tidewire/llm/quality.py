@@ -131,11 +131,14 @@ def accepted(cutoffs: dict[str, list[float | None]]) -> Column:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents that pass, with their columns unchanged. Texts are not shuffled."""
-    labelled = docs.join(labels.select("doc_id"), "doc_id", "left_semi")
-    measured = measure(labelled.select("doc_id", "lang", "text")).select("row.doc_id", "row.lang", "base_failed", "measures")
-    cutoffs = safe_cutoffs(materialize(measured, "measured"), labels)
-    return measure(docs).withColumn("lang", F.col("row.lang")).where(accepted(cutoffs)).select("row.*")
+    """Documents that pass, with their columns unchanged.
+
+    The measured documents are stored once, so texts are neither shuffled nor
+    measured again when the cutoffs are known.
+    """
+    stored = materialize(measure(docs).withColumn("lang", F.col("row.lang")), "measured")
+    cutoffs = safe_cutoffs(stored.select("row.doc_id", "lang", "base_failed", "measures"), labels)
+    return stored.where(accepted(cutoffs)).select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
