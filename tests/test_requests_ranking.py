@@ -131,3 +131,10 @@ def test_rank_candidates_window_matches_collected_order(spark):
     ranked = rk.rank_candidates(df).orderBy("rank").collect()
     assert [(r.item_id, r.rank) for r in ranked] == [("B", 1), ("C", 2), ("A", 3), ("A", 4)]
     assert [x.item_id for x in rk.collect_rankings(df).first().ranked_items] == ["B", "C", "A", "A"]
+
+
+def test_text_after_the_payload_makes_it_malformed(spark):
+    good = '{"user_id": "U1", "item_ids": ["N1"]}'  # made up, like the broken ones below
+    bodies = [good, f"{good} {good}", f"{good},{good}", f"{good} x}}", f"{good}] [{{}}"]
+    raw = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)], "request_id long, created_at timestamp, body string")
+    assert [r.corrupt for r in rq.parse_rank_requests(raw).orderBy("request_id").collect()] == [False, True, True, True, True]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewire.plans.models import upsert_registry
 from tidewire.plans.monitoring import append_metrics_job
 from tidewire.sources import schemas
+from tidewire.sources.sinks import append_new_keys, read_latest_version, write_version
 from tests.conftest import sf_dir
 
 
@@ -39,3 +40,24 @@ def test_registry_upsert_updates_matches_and_adds_new_pairs(spark):
     again = upsert_registry(merged, upd, dt.datetime(2026, 11, 30, tzinfo=dt.timezone.utc))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
     assert merged.where(F.col("id").isNull()).count() == 0
+
+
+def test_null_keys_are_kept_once(spark, scratch):
+    rows = spark.createDataFrame([(None, "a"), (None, "b"), (1, "c"), (1, "c")], "id long, reason string")
+    for _ in range(2):
+        append_new_keys(spark, rows, os.path.join(scratch, "table"), ["id"])
+        kept = spark.read.parquet(os.path.join(scratch, "table"))
+        assert sorted(r.reason for r in kept.collect()) == ["a", "b", "c"]
+
+
+def test_an_empty_version_replaces_a_full_one(spark, scratch):
+    rows = spark.createDataFrame([(1,)], "id long")
+    write_version(rows, f"{scratch}/t")
+    write_version(rows.where("id > 1"), f"{scratch}/t")
+    assert read_latest_version(spark, f"{scratch}/t", rows.schema).count() == 0
+
+
+def test_an_ordinary_table_is_read_too(spark, scratch):
+    rows = spark.createDataFrame([(1,)], "id long")
+    rows.write.parquet(f"{scratch}/plain")
+    assert read_latest_version(spark, f"{scratch}/plain", rows.schema).count() == 1

@@ -102,7 +102,8 @@ class ClickNetwork:
         def click_prob(*cols: pd.Series) -> pd.Series:
             x = np.column_stack([c.to_numpy(dtype=float, na_value=np.nan) for c in cols])
             w, b = model.value
-            return pd.Series(forward(w, b, x))
+            distinct, row = np.unique(x, axis=0, return_inverse=True)  # few inputs, many rows
+            return pd.Series(forward(w, b, distinct)[row.ravel()])
 
         return click_prob(*[features[f] for f in self.features])
 

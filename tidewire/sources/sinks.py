@@ -11,7 +11,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,13 +31,25 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, target: str, keys: lis
 
     Rerunning over the same input, or after a stop part way through, appends
     only the missing keys, so each key ends up in the target exactly once.
+    Rows whose key is partly null are told apart by all of their columns.
     Files become visible only when Spark's commit protocol commits the job,
     so a lost executor only re-runs its tasks.
     """
     existing = read_if_exists(spark, target, rows.schema)
-    new = rows if existing is None else rows.join(existing.select(*keys).distinct(), keys, "left_anti")
-    new = new.dropDuplicates(keys)
-    new.write.mode("append").parquet(target)
+    new = rows.withColumn("_identity", _identity(rows, keys)).dropDuplicates(["_identity"])
+    if existing is not None:
+        old = existing.select(_identity(existing, keys).alias("_identity"))
+        new = new.join(old, "_identity", "left_anti")
+    new.select(rows.columns).write.mode("append").parquet(target)
+
+
+def _identity(rows: DataFrame, keys: list[str]) -> Column:
+    """The key of a row as text, or all of the row when part of its key is null."""
+    complete = F.lit(True)
+    for key in keys:
+        complete &= F.col(key).isNotNull()
+    own, whole = F.struct(*keys), F.struct(*sorted(rows.columns))
+    return F.when(complete, F.to_json(own)).otherwise(F.sha2(F.to_json(whole), 256))
 
 
 def new_version_name() -> str:
@@ -53,8 +65,16 @@ def write_version(df: DataFrame, path: str) -> str:
 
 
 def read_latest_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The newest version written by ``write_version`` below ``path``."""
-    with_version = T.StructType(list(schema.fields) + [T.StructField("version", T.StringType(), True)])
-    df = spark.read.schema(with_version).option("basePath", path).parquet(path)
-    latest = df.agg(F.max("version").alias("v")).first()["v"]
-    return df.where(F.col("version") == latest).drop("version")
+    """The newest complete version below ``path``, even if it is empty.
+
+    A path without versions is read as an ordinary Parquet table.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [
+        item.getPath().getName()
+        for item in (files.listStatus(folder) if files.exists(folder) else [])
+        if item.getPath().getName().startswith("version=")
+        and not files.exists(item.getPath().suffix("/_temporary"))
+    ]
+    return spark.read.schema(schema).parquet(f"{path}/{max(versions)}" if versions else path)
