@@ -26,7 +26,7 @@ from tidewire.llm.tokens import BYTES_PER_ID, default_tokenizer, text_encoder
 
 WINDOW_TOKENS = 1024
 END_ID = 0
-TEXT_BYTES = 1 << 22
+TEXT_BYTES = 1 << 20
 #: Combinations of three lengths that are listed for each length, beside all pairs.
 TRIPLES = 12
 SOLVER_STEPS = 1500

@@ -24,7 +24,7 @@ from tidewire.session import work_dir
 #: Ids that a block holds before it is closed; a longer document makes a larger block.
 BLOCK_IDS = 1 << 21
 #: Bytes of text that are tokenized at once.
-TEXT_BYTES = 1 << 22
+TEXT_BYTES = 1 << 20
 END_ID = 2
 
 BLOCKS = "part int, first long, doc_ids array<long>, lengths array<long>, data binary"
