@@ -17,7 +17,7 @@ _CHUNK = re.compile(
 )
 _INNER = re.compile(f"[{_SPACE}].*[^{_SPACE}]", re.DOTALL)
 #: Remembered words of a Python worker; beyond them it starts anew.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 250_000
 BYTES_PER_ID = 4
 
 
