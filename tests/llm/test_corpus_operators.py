@@ -41,7 +41,8 @@ def test_near_links_connect_what_brute_force_connects(spark):
     rng = np.random.default_rng(5)
     base = rng.integers(0, 2**63, 60, dtype=np.uint64)
     near = [b ^ np.uint64(sum(1 << int(i) for i in rng.choice(64, n, replace=False))) for b in base for n in (1, 2, 3, 4)]
-    prints = np.unique(np.concatenate([base, np.array(near, np.uint64)]))
+    almost_full = [~np.uint64(0b1), ~np.uint64(0b1110)]  # four bits apart, both close to a value that no row has
+    prints = np.unique(np.concatenate([base, np.array(near + almost_full, np.uint64)]))
     frame = spark.createDataFrame([(int(x),) for x in prints.view(np.int64)], "fp long")
     for distance in range(4):
         found = {r.node: r.root for r in connected_components(near_links(frame, distance)).collect()}

@@ -115,7 +115,8 @@ def _meet(table: pa.Table, radius: int) -> pa.Table:
         centre = value ^ masks[flip]
         first = np.concatenate([[True], value[1:] != value[:-1]])
         hub = np.minimum.reduceat(np.where(flip < near, centre, np.uint64(2**64 - 1)), np.flatnonzero(first))[np.cumsum(first) - 1]
-        close = (np.bitwise_count(centre ^ hub) <= radius) & (centre != hub)
+        met = np.logical_or.reduceat(flip < near, np.flatnonzero(first))[np.cumsum(first) - 1]
+        close = met & (np.bitwise_count(centre ^ hub) <= radius) & (centre != hub)
         links = np.unique(np.stack([centre[close], hub[close]], axis=1), axis=0)
     return pa.table({"a": links[:, 0].copy().view(np.int64), "b": links[:, 1].copy().view(np.int64)})
 
