@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 FEED_TABLES = (
-    "behaviors", "news", "rank_requests", "request_log", "user_feedback",
+    "behaviors", "news", "rank_requests", "served_requests", "news_previous", "request_log", "user_feedback",
     "model_metadata", "ranker_trees", "click_weights",
 )
 

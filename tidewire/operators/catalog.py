@@ -130,3 +130,19 @@ def catalog_conflicts(news: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("versions")
     )
     return per_id.where(F.col("copies") >= 2)
+
+
+def category_share_drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Categories whose share of the rows differs between two catalog snapshots.
+
+    Null is a category of its own. Shares are compared as exact fractions.
+    """
+    both = earlier.select("category", F.lit(1).alias("before"), F.lit(0).alias("after")).unionAll(
+        later.select("category", F.lit(0), F.lit(1))
+    )
+    counts = both.groupBy("category").agg(F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after"))
+    total = {side: F.greatest(table.agg(F.count("*")).scalar(), F.lit(1)) for side, table in (("before", earlier), ("after", later))}
+    exact = {side: F.col(f"rows_{side}").cast("decimal(19,0)") for side in total}
+    moved = exact["before"] * total["after"].cast("decimal(19,0)") != exact["after"] * total["before"].cast("decimal(19,0)")
+    shares = [(F.col(f"rows_{side}") / total[side]).alias(f"share_{side}") for side in total]
+    return counts.where(moved).select("category", "rows_before", "rows_after", *shares)

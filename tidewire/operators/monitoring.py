@@ -224,3 +224,27 @@ def item_feedback_summary(checked_feedback: DataFrame) -> DataFrame:
         F.avg("feedback_score").alias("mean_score"),
         F.count_distinct("user_id").alias("users"),
     )
+
+
+def request_sessions(request_log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions of each user's calls: one ends when the next call comes more than the gap later.
+
+    Calls in the same slot of ``gap_seconds`` always share a session, so calls are
+    first summed by slot. Only those sums are put in order for each user, and
+    their number depends on the time span, not on how busy the user is. Calls
+    without a time form one session of their own.
+    """
+    micros = F.unix_micros("created_at")
+    served = F.when(F.col("status") == 200, F.col("latency_ms"))
+    slots = request_log.groupBy("user_id", F.floor(micros / F.lit(gap_seconds * 1_000_000)).alias("slot")).agg(
+        F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.count("*").alias("calls"),
+        F.sum(served).alias("total"), F.count(served).alias("served"), F.max(served).alias("longest"),
+    )
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    fresh = F.when(pause <= gap_seconds * 1_000_000, 0).otherwise(1)
+    numbered = slots.withColumn("fresh", fresh).withColumn("session", F.sum("fresh").over(in_order))
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("calls").alias("calls"),
+        F.try_divide(F.sum("total"), F.sum("served")).alias("avg_latency_ms"), F.max("longest").alias("max_latency_ms"),
+    ).drop("session")

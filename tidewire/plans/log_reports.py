@@ -77,6 +77,10 @@ def catalog_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return cat.catalog_conflicts(read_table(spark, base, "news"))
 
 
+def category_share_drift(spark, base):
+    return cat.category_share_drift(read_table(spark, base, "news_previous"), read_table(spark, base, "news"))
+
+
 def article_ctr(spark: SparkSession, base: str) -> DataFrame:
     return imp.article_ctr(_log(spark, base))
 
@@ -300,3 +304,11 @@ SELECT user_id, category_idx, sum(impressions)::BIGINT AS impressions, sum(click
        sum(clicks) / sum(impressions) AS ctr
 FROM f GROUP BY user_id, category_idx
 """
+
+CATEGORY_SHARE_DRIFT_SQL = """
+WITH c AS (SELECT category, sum(b)::BIGINT AS rows_before, sum(a)::BIGINT AS rows_after
+           FROM (SELECT category, 1 AS b, 0 AS a FROM news_previous UNION ALL SELECT category, 0, 1 FROM news) GROUP BY category),
+t AS (SELECT greatest(sum(rows_before), 1) AS tb, greatest(sum(rows_after), 1) AS ta FROM c)
+SELECT category, rows_before, rows_after, rows_before / tb AS share_before, rows_after / ta AS share_after
+FROM c, t WHERE rows_before * ta <> rows_after * tb
+"""

@@ -64,6 +64,10 @@ def slo_report(spark, base):
     return mon.slo_report(_log(spark, base))
 
 
+def request_sessions(spark, base):
+    return mon.request_sessions(_log(spark, base))
+
+
 def deployed_models(spark, base):
     use_utc(spark)
     return mon.deployed_models(read_table(spark, base, "model_metadata"))
@@ -206,3 +210,13 @@ SELECT CASE WHEN num_items <= 10 THEN '1-10' WHEN num_items <= 100 THEN '11-100'
        quantile_cont(latency_ms, 0.95) AS p95_latency_ms
 FROM {_OK} GROUP BY 1
 """
+
+REQUEST_SESSIONS_SQL = """
+WITH o AS (SELECT *, CASE WHEN created_at - lag(created_at) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS fresh
+           FROM request_log WINDOW w AS (PARTITION BY user_id ORDER BY created_at NULLS FIRST)),
+s AS (SELECT *, CASE WHEN created_at IS NOT NULL THEN
+        sum(fresh) OVER (PARTITION BY user_id ORDER BY created_at NULLS FIRST ROWS UNBOUNDED PRECEDING) END AS session FROM o)
+SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS calls,
+       avg(latency_ms) FILTER (status = 200) AS avg_latency_ms, max(latency_ms) FILTER (status = 200) AS max_latency_ms
+FROM s GROUP BY user_id, session
+"""

@@ -54,6 +54,10 @@ def request_rejections_by_hour(spark, base):
     return rq.rejections_by_hour(rq.check_requests(rq.parse_rank_requests(_raw(spark, base))))
 
 
+def request_reconciliation(spark, base):
+    return rq.reconcile_requests(_raw(spark, base), read_table(spark, base, "served_requests"))
+
+
 def validate_requests_job(spark: SparkSession, requests_path: str, quarantine_path: str) -> DataFrame:
     """Validate raw payloads and append rejected requests, with their reason, to a quarantine table."""
     use_utc(spark)
@@ -239,3 +243,14 @@ SELECT request_id, created_at, user_id, items_s AS item_ids,
   corrupt
 FROM p
 """
+
+REQUEST_RECONCILIATION_SQL = f"""
+WITH {CHECKED_SQL},
+q AS (SELECT request_id, any_value(user_id) AS user_id, any_value(len(items_s))::INTEGER AS num_items,
+             any_value(reject_reason) AS reject_reason, true AS has_payload FROM c GROUP BY request_id),
+v AS (SELECT request_id, count(*) AS servings, avg(latency_ms) AS avg_latency_ms, max(latency_ms) AS max_latency_ms
+      FROM served_requests GROUP BY request_id)
+SELECT coalesce(q.request_id, v.request_id) AS request_id, coalesce(has_payload, false) AS has_payload, user_id, num_items,
+       reject_reason, coalesce(servings, 0) AS servings, avg_latency_ms, max_latency_ms
+FROM q FULL JOIN v ON q.request_id IS NOT DISTINCT FROM v.request_id
+"""

@@ -47,11 +47,15 @@ FEATURES = struct(
 
 RANKED_ITEM = T.ArrayType(struct(("item_id", S), ("score", D)), True)
 
+SERVED_REQUESTS = struct(("id", L), ("request_id", L), ("latency_ms", D), ("served_at", TS))
+
 TABLES = {
     "behaviors": BEHAVIORS,
     "news": NEWS,
+    "news_previous": NEWS,
     "rank_requests": RANK_REQUESTS_RAW,
     "request_log": REQUEST_LOG,
+    "served_requests": SERVED_REQUESTS,
     "user_feedback": USER_FEEDBACK,
     "model_metadata": MODEL_METADATA,
     "ranker_trees": RANKER_TREES,
