@@ -5,9 +5,11 @@ import math
 import numpy as np
 import pytest
 
+from tests.conftest import sf_dir
 from tidewire.operators import evaluation as ev
 from tidewire.operators import lambdarank as lr
 from tidewire.operators import monitoring as mon
+from tidewire.plans import models
 
 # labels, scores, k, global NDCG (ties averaged), per-query NDCG@k (ties by position)
 WORKED = [
@@ -117,3 +119,13 @@ def test_grouped_global_ndcg_matches_single(spark):
         for g in range(len(WORKED)):
             one = ev.ndcg_global(df.where(f"grp = 'g{g}'"), "s", "y", k).first()["ndcg"]
             assert got[f"g{g}"] == pytest.approx(one, abs=1e-12)
+
+
+def test_blend_weight_search_agrees_with_the_even_blend(spark):
+    base = sf_dir("sf0.001")
+    found = {r.ranker_percent: r for r in models.blend_weight_search(spark, base).collect()}
+    even = models.validation_ndcg(spark, base).first()["mean_ndcg_at_10"]
+    assert sorted(found) == list(range(0, 101, 10))
+    assert abs(found[50].mean_ndcg_at_10 - even) < 1e-9
+    best = [r for r in found.values() if r.best]
+    assert len(best) == 1 and round(best[0].mean_ndcg_at_10, 9) == max(round(r.mean_ndcg_at_10, 9) for r in found.values())
