@@ -36,7 +36,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def window_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the tokens of all remaining documents in windows of 1024."""
+    """Fill windows of 1024 tokens with all remaining documents."""
     return pack_documents(docs, default_tokenizer())
 
 

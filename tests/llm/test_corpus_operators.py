@@ -12,7 +12,7 @@ from tidewire.llm.graph import connected_components
 from tidewire.llm.labelled_pages import labelled_pages
 from tidewire.llm.licenses import find_licenses
 from tidewire.llm.main_text import PageModel
-from tidewire.llm.packing import pack_documents, plan_windows
+from tidewire.llm.packing import pack_documents, packed_pieces, plan_windows
 from tidewire.llm.quality import LADDERS, keep_good_documents, safe_cutoffs
 from tidewire.llm.sharding import hilbert_index, hilbert_shards
 from tidewire.llm.simhash import near_duplicates, near_links
@@ -104,7 +104,7 @@ def test_token_files_round_trip(spark, docs, scratch):
 
 
 def test_packing_places_every_id_once(docs):
-    pieces = pack_documents(docs, default_tokenizer(), window=64).toPandas()
+    pieces = packed_pieces(pack_documents(docs, default_tokenizer(), window=64)).toPandas()
     ids = {i: x + bytes(4) for i, x in enumerate(TextEncoder(default_tokenizer()).encode([t or "" for t in TEXTS]))}
     for key, own in pieces.sort_values("start").groupby("doc_id"):
         assert own.length.sum() * 4 == len(ids[key]) and (own.start == own.length.cumsum() - own.length).all()
@@ -113,6 +113,17 @@ def test_packing_places_every_id_once(docs):
         assert own.length.sum() <= 64 and (own.offset == own.length.cumsum() - own.length).all()
 
 
+def test_windows_hold_the_tokens_and_padding(docs):
+    encoder = TextEncoder(default_tokenizer())
+    ids = {i: x + bytes(4) for i, x in enumerate(encoder.encode([t or "" for t in TEXTS]))}
+    windows = pack_documents(docs, default_tokenizer(), window=64).collect()
+    assert sorted(w.sequence_id for w in windows) == list(range(len(windows)))
+    for w in windows:
+        held = b"".join(ids[p.doc_id][4 * p.start : 4 * (p.start + p.length)] for p in w.pieces)
+        assert bytes(w.ids) == held.ljust(4 * 64, b"\0")
+    assert sum(p.length for w in windows for p in w.pieces) * 4 == sum(map(len, ids.values()))
+
+
 def test_window_plan_wastes_little():
     rng = np.random.default_rng(3)
     lengths, counts = np.unique(rng.integers(1, 1025, 50_000), return_counts=True)

@@ -5,12 +5,12 @@ combined by length: short combinations of lengths that fill a window exactly are
 listed, non-negative least squares finds how often to use each so that together
 they reproduce the histogram of lengths, the counts are rounded down, and what
 is left is packed greedily. All of this works on the histogram, whose size
-does not depend on the number of documents.
+does not depend on the number of documents. Full windows are complete as they
+are cut; only remainders are shuffled to the windows that they share.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from functools import partial
 
@@ -31,7 +31,10 @@ TEXT_BYTES = 1 << 20
 TRIPLES = 12
 SOLVER_STEPS = 1500
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, place long"
+PIECES = "doc_id long, start long, length long, doc_tokens long, part int, place long, ids binary"
+WINDOWS = "sequence_id long, ids binary, pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
+#: Columns that describe a piece within its window.
+PIECE = ["doc_id", "start", "length", "doc_tokens", "offset"]
 
 
 def _cut(batches, tokenizer: str, window: int):
@@ -47,11 +50,36 @@ def _cut(batches, tokenizer: str, window: int):
                 total = len(ids) // BYTES_PER_ID
                 for start in range(0, total, window):
                     length = min(window, total - start)
-                    check = zlib.crc32(ids[start * BYTES_PER_ID : (start + length) * BYTES_PER_ID])
-                    rows.append((key, start, length, check, total, part, seen[length]))
+                    own = ids[start * BYTES_PER_ID : (start + length) * BYTES_PER_ID]
+                    rows.append((key, start, length, total, part, seen[length], own))
                     seen[length] += 1
-            columns = [pa.array(c, pa.int32() if i == 5 else pa.int64()) for i, c in enumerate(zip(*rows))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "place"])
+            kinds = [pa.int64()] * 4 + [pa.int32(), pa.int64(), pa.binary()]
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "part", "place", "ids"])
+
+
+def _fill(batches, window: int):
+    """Padded windows from pieces that are sorted by window and offset."""
+    padding = np.array([END_ID], "<u4").tobytes() * window
+
+    def windows(pieces: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        ids, cuts = pieces["ids"].to_pylist(), [*starts.tolist(), len(pieces)]
+        filled = [(b"".join(ids[a:b]) + padding)[: len(padding)] for a, b in zip(cuts, cuts[1:])]
+        described = pa.StructArray.from_arrays([pieces[name].combine_chunks() for name in PIECE], PIECE)
+        columns = [pieces["sequence_id"].combine_chunks().take(pa.array(starts)), pa.array(filled, pa.binary()), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), described)]
+        return pa.RecordBatch.from_arrays(columns, ["sequence_id", "ids", "pieces"])
+
+    held = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([batch])
+            held = pa.concat_tables([held, rows]) if held else rows
+            starts = np.flatnonzero(np.diff(held["sequence_id"].to_numpy(), prepend=-1))
+            if len(starts) > 1:  # the last window may go on in the next batch
+                yield windows(held.slice(0, starts[-1]), starts[:-1])
+                held = held.slice(starts[-1])
+    if held:
+        yield windows(held, np.array([0]))
 
 
 def combinations_filling(window: int) -> list[tuple[int, ...]]:
@@ -138,15 +166,17 @@ class _Slots:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKENS) -> DataFrame:
-    """Tokenize ``text``, end each document with id 0, and place all ids in windows.
+    """Tokenize ``text``, end each document with id 0, and fill windows with all ids.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored and a
-    null text is empty. Returns for each piece ``doc_id``, ``start``, ``length``,
-    ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset``. Pieces of a
-    window follow each other without gaps; windows are numbered from 0.
+    null text is empty. Returns a row for each window: ``sequence_id`` (from 0),
+    ``ids`` (``window`` little-endian unsigned 32-bit integers, padded with id 0)
+    and ``pieces``, which tells for each piece its ``doc_id``, ``start`` and
+    ``length`` in the document, the document's ``doc_tokens``, and its ``offset`` in
+    the window. Pieces follow each other without gaps; padding comes last.
     """
     cut = partial(_cut, tokenizer=tokenizer, window=window)
-    pieces = materialize(map_arrow(docs.select("doc_id", "text"), cut, PIECES), "pieces")
+    pieces = materialize(map_arrow(docs.select("doc_id", "text"), cut, PIECES), "pieces", "zstd")
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     histogram = dict(pieces.groupBy("length").count().collect())
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -159,10 +189,24 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKENS)
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
     numbered = pieces.join(materialize(bases, "piece-numbers"), ["length", "part"])
-    placed = numbered.withColumn("at", place("length", F.col("base") + F.col("place")))
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "at.sequence_id", "at.offset")
+    placed = numbered.withColumn("at", place("length", F.col("base") + F.col("place"))).select("*", "at.*")
+    full = placed.where(F.col("length") == window).select("sequence_id", "ids", F.array(F.struct(*PIECE)).alias("pieces"))
+    rest = placed.where(F.col("length") < window).select("sequence_id", "ids", *PIECE)
+    ordered = rest.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    return full.union(map_arrow(ordered, partial(_fill, window=window), WINDOWS))
+
+
+def packed_pieces(windows: DataFrame) -> DataFrame:
+    """Where each piece of a document lies in the windows, and the checksum of the ids found there."""
+    described = F.transform("pieces", lambda p: F.struct(
+        p.doc_id.alias("doc_id"), p.start.alias("start"), p.length.alias("length"),
+        F.crc32(F.substring("ids", (p.offset * BYTES_PER_ID + 1).cast("int"), (p.length * BYTES_PER_ID).cast("int"))).alias("ids_crc32"),
+        p.doc_tokens.alias("doc_tokens"), F.col("sequence_id"), p.offset.alias("offset"),
+    ))
+    return windows.select(F.inline(described))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in windows of 1024 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"), default_tokenizer())
+    """Write all documents in windows of 1024 tokens, read them back and describe each piece."""
+    windows = pack_documents(read_table(spark, folder, "documents"), default_tokenizer())
+    return packed_pieces(materialize(windows, "windows", "zstd"))
