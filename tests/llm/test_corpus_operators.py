@@ -10,7 +10,7 @@ from tidewire.llm.chat import format_chats, read_chats, with_turns
 from tidewire.llm.decontamination import find_contamination
 from tidewire.llm.graph import connected_components
 from tidewire.llm.labelled_pages import labelled_pages
-from tidewire.llm.licenses import find_licenses
+from tidewire.llm.licenses import find_licenses, known_notices
 from tidewire.llm.main_text import PageModel
 from tidewire.llm.packing import pack_documents, packed_pieces, plan_windows
 from tidewire.llm.quality import LADDERS, keep_good_documents, safe_cutoffs
@@ -183,6 +183,19 @@ def test_license_notices(spark, docs):
     assert {(r.doc_id, r.license) for r in find_licenses(docs.union(more)).collect()} == {(50, "MIT"), (51, "Apache-2.0")}
 
 
+def test_short_notices_full_texts_and_headers(spark):
+    filler = "nothing to see here but words and more words " * 30
+    header = "it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or later"
+    expected = [("All rights reserved.", "all-rights-reserved"), ("This project is licensed under the MIT License", "MIT"), (header.format("", 3), "GPL-3.0")]
+    expected += [(header.format("", 2), None), (header.format("Lesser ", 3), None), ("all rights are reserved", None)]
+    expected += [(text, name) for name, texts in known_notices().items() for text in texts]
+    frame = spark.createDataFrame([(i, filler + text + " " + filler) for i, (text, _) in enumerate(expected)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in find_licenses(frame).collect()}
+    assert {(i, name) for i, (_, name) in enumerate(expected) if name} <= found
+    assert not {i for i, _ in found} & {3, 4, 5}
+    assert find_licenses(frame.limit(1), {"short": ["rights reserved"]}).count() == 1
+
+
 def test_cutoffs_hold_their_promise(spark):
     rows = [(i, "en", False, [0.0 if i % 4 else 2.0] + [0.0] * 3 + [1.0 if i % 3 == 0 else 0.0], int(i % 4 > 0)) for i in range(6000)]
     frame = spark.createDataFrame(rows, "doc_id long, lang string, base_failed boolean, measures array<double>, quality int")
