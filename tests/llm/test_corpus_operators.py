@@ -14,7 +14,7 @@ from tidewire.llm.licenses import find_licenses, known_notices
 from tidewire.llm.main_text import PageModel
 from tidewire.llm.packing import pack_documents, packed_pieces, plan_windows
 from tidewire.llm.quality import LADDERS, keep_good_documents, safe_cutoffs
-from tidewire.llm.sharding import hilbert_index, hilbert_shards
+from tidewire.llm.sharding import hilbert_index, hilbert_shards, shard_documents
 from tidewire.llm.simhash import near_duplicates, near_links
 from tidewire.llm.token_codec import decode_ids, encode_ids
 from tidewire.llm.token_files import read_token_files, write_token_files
@@ -149,6 +149,14 @@ def test_shards_of_odd_rows(docs):
     assert hilbert_shards(docs.where("doc_id < 0"), "doc_id", ["text"], shards=3)[0].count() == 0
 
 
+def test_shard_files_hold_the_documents(spark, docs, scratch):
+    frame = docs.select("doc_id", "text", F.lit("en").alias("lang"), F.lit(None).cast("string").alias("source"))
+    shard_documents(frame, f"{scratch}/shards", shards=3)
+    held = [spark.read.parquet(f"{scratch}/shards/shard={i}").collect() for i in range(3)]
+    assert sorted(map(len, held)) == [2, 3, 3] and all(sorted(r.slot for r in rows) == list(range(len(rows))) for rows in held)
+    assert {r.doc_id: r.text for rows in held for r in rows} == dict(enumerate(TEXTS))
+
+
 def test_archive_round_trip_with_small_chunks(spark, scratch):
     long = "é\r\n\r\n<p>" * 400
     pages = [(1, "http://a.example/\r\nX: y", long, 0), (2, None, long, 0), (3, "u", None, 0), (4, "u", "short", 0), (5, "u", "short", 0)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewire.llm.common import number_rows, read_table
+from tidewire.session import work_dir
 
 #: Bits of each dimension: values are cut into 2 to this power quantiles.
 CURVE_BITS = 6
@@ -91,10 +92,22 @@ def write_shards(df: DataFrame, path: str) -> None:
     df.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def shard_documents(docs: DataFrame, path: str, shards: int) -> DataFrame:
+    """Write documents in shards along language, source and length to a new folder, and read them back.
+
+    ``doc_id`` must be unique. Only ids and metadata are sorted along the curve;
+    the documents then join their places.
+    """
+    size = F.octet_length(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))
+    placed, _ = hilbert_shards(docs.select("doc_id", "lang", "source", size.alias("size")), "doc_id", ["lang", "source", "size"], shards)
+    sharded = docs.join(placed.select("doc_id", "slot", "shard"), "doc_id")
+    write_shards(sharded, path)
+    return docs.sparkSession.read.schema(sharded.schema).parquet(path)
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """40 shards of all documents along language, source and length."""
-    docs = read_table(spark, folder, "documents")
+    """Write all documents in 40 shards and describe what the files hold."""
+    stored = shard_documents(read_table(spark, folder, "documents"), work_dir(spark, "shards"), shards=40)
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    described = docs.select("doc_id", "lang", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    placed, _ = hilbert_shards(described, "doc_id", ["lang", "source", "size"], shards=40)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    size = (F.octet_length(text) + 16).cast("long").alias("size")
+    return stored.select("doc_id", size, F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
