@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -85,3 +85,31 @@ def lookup(key: Column, values: dict[int, int]) -> Column:
     """``values[key]`` for small non-negative keys, as a literal array."""
     dense = [values.get(i, 0) for i in range(max(values, default=0) + 1)]
     return F.element_at(F.lit(np.array(dense, dtype=np.int64)), (key + 1).cast("int"))
+
+
+class WordMemory:
+    """Values of words that a Python worker has met, in bounded space.
+
+    When the newer half is full, it becomes the older half, and what the older
+    half held without being asked for again is forgotten. Frequent words stay.
+    """
+
+    def __init__(self, most: int, learn: Callable[[list[str]], list[bytes]]):
+        self._half, self._learn = most // 2, learn
+        self._newer: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def __call__(self, texts: list[list[str]]) -> list[list[bytes]]:
+        """The value of each word of each text; ``learn`` is asked for unknown words once."""
+        if len(self._newer) > self._half:
+            self._older, self._newer = self._newer, {}
+        found = [list(map(self._newer.get, words)) for words in texts]
+        gaps = [[i for i, value in enumerate(known) if value is None] for known in found]
+        missing = {words[i] for words, places in zip(texts, gaps) for i in places}
+        self._newer.update((word, self._older[word]) for word in missing if word in self._older)
+        unknown = [word for word in missing if word not in self._older]
+        self._newer.update(zip(unknown, self._learn(unknown)))
+        for words, known, places in zip(texts, found, gaps):
+            for i in places:
+                known[i] = self._newer[words[i]]
+        return found
