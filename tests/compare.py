@@ -25,7 +25,7 @@ def duck(base: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, digits):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -36,8 +36,6 @@ def _norm(v, digits):
     if isinstance(v, (np.bool_,)):
         return bool(v)
     if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
@@ -51,8 +49,6 @@ def _norm(v, digits):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x, digits) for x in v)
-    if v is pd.NA or v is pd.NaT:
-        return None
     return v
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewire.operators.running import exact_percentiles
+
 METRIC_COLUMNS = ("id", "user_id", "num_items", "latency_ms", "created_at")
 
 # Service-level targets: latency percentiles in ms, and the failed-call share.
@@ -68,17 +70,13 @@ def _flag(value: Column, target: float) -> Column:
     return F.when(value.isNotNull(), value < F.lit(target))
 
 
-def latency_percentiles(metrics: DataFrame) -> DataFrame:
-    """Exact P50, P95, P99 (linear interpolation between order statistics) and target flags.
+#: Latency percentiles of the service-level report.
+PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
-    Spark's exact percentile keeps one counter per distinct latency value,
-    so its memory is bounded by the value domain (milliseconds with three
-    decimals), not by the number of calls.
-    """
-    p = metrics.agg(F.percentile("latency_ms", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))).alias("p"))
-    return p.select(
-        F.col("p")[0].alias("p50"), F.col("p")[1].alias("p95"), F.col("p")[2].alias("p99")
-    ).select(
+
+def latency_percentiles(metrics: DataFrame) -> DataFrame:
+    """Exact P50, P95, P99 (linear interpolation between order statistics) and target flags."""
+    return exact_percentiles(metrics, "latency_ms", PERCENTILES).select(
         "p50", "p95", "p99",
         _flag(F.col("p50"), P50_TARGET_MS).alias("meets_p50"),
         _flag(F.col("p95"), P95_TARGET_MS).alias("meets_p95"),
@@ -155,33 +153,22 @@ LIST_SIZE_BUCKETS = ((10, "1-10"), (100, "11-100"), (1000, "101-1000"))
 def latency_by_list_size(metrics: DataFrame) -> DataFrame:
     """Served calls by candidate-list size class: calls, mean latency and exact P95.
 
-    Sizes above 1000 (never served) fall in "over 1000". There are four
-    groups, so the exact percentile's per-value counters stay bounded by the
-    latency value domain of each group.
+    Sizes above 1000 (never served) fall in "over 1000".
     """
     size = F.col("num_items")
     bucket = F.lit("over 1000")
     for upper, name in reversed(LIST_SIZE_BUCKETS):
         bucket = F.when(size <= upper, F.lit(name)).otherwise(bucket)
-    return metrics.groupBy(bucket.alias("list_size")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.avg("latency_ms").alias("avg_latency_ms"),
-        F.percentile("latency_ms", F.lit(0.95)).alias("p95_latency_ms"),
-    )
+    sized = metrics.select(bucket.alias("list_size"), "latency_ms")
+    calls = sized.groupBy("list_size").agg(F.count(F.lit(1)).alias("requests"), F.avg("latency_ms").alias("avg_latency_ms"))
+    return calls.join(exact_percentiles(sized, "latency_ms", {"p95_latency_ms": 0.95}, ["list_size"]), "list_size", "left")
 
 
 def slo_report(request_log: DataFrame) -> DataFrame:
-    """Latency percentiles of successes and the error rate of all calls, from one scan."""
-    ok_latency = F.when(F.col("status") == 200, F.col("latency_ms"))
-    agg = request_log.agg(
-        F.percentile(ok_latency, F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))).alias("p"),
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(is_failure(F.col("status"))).alias("failed"),
-    )
-    out = agg.select(
-        F.col("p")[0].alias("p50"), F.col("p")[1].alias("p95"), F.col("p")[2].alias("p99"),
-        F.try_divide(F.col("failed").cast("double"), F.col("total")).alias("error_rate"),
-    )
+    """Latency percentiles of successes and the error rate of all calls."""
+    rate = error_rate(request_log).select("error_rate")
+    both = exact_percentiles(successes(request_log), "latency_ms", PERCENTILES).unionByName(rate, allowMissingColumns=True)
+    out = both.agg(*(F.max(c).alias(c) for c in both.columns))
     checks = [
         F.col("p50") < P50_TARGET_MS, F.col("p95") < P95_TARGET_MS,
         F.col("p99") < P99_TARGET_MS, F.col("error_rate") < ERROR_RATE_TARGET,

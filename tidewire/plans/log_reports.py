@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewire.operators import catalog as cat
 from tidewire.operators import impressions as imp
+from tidewire.operators import popularity
 from tidewire.plans.features import build_features as build_feature_table
 from tidewire.session import use_utc
 from tidewire.sources.tables import read_table
@@ -101,6 +102,10 @@ def history_ctr(spark: SparkSession, base: str) -> DataFrame:
     return imp.history_ctr(_log(spark, base))
 
 
+def past_ctr_features(spark: SparkSession, base: str) -> DataFrame:
+    return popularity.past_ctr_features(_log(spark, base))
+
+
 def daily_active_users_approx(spark: SparkSession, base: str) -> DataFrame:
     return imp.daily_active_users_approx(_log(spark, base))
 
@@ -312,3 +317,29 @@ t AS (SELECT greatest(sum(rows_before), 1) AS tb, greatest(sum(rows_after), 1) A
 SELECT category, rows_before, rows_after, rows_before / tb AS share_before, rows_after / ta AS share_after
 FROM c, t WHERE rows_before * ta <> rows_after * tb
 """
+
+PAST_CTR_FEATURES_SQL = """
+WITH lines AS (
+  SELECT user_id, imp_id, impressions, try_strptime(imp_time, '%-m/%-d/%Y %-I:%M:%S %p') AS ts
+  FROM behaviors),
+tokens AS (
+  SELECT user_id, imp_id, ts, split_part(t.token, '-', 1) AS news_id,
+         TRY_CAST(split_part(t.token, '-', 2) AS INTEGER) AS click
+  FROM lines, unnest(string_split(impressions, ' ')) AS t(token)),
+articles AS (
+  SELECT news_id, ts, sum(count(*)) OVER earlier AS n, sum(coalesce(sum(click), 0)) OVER earlier AS c
+  FROM tokens WHERE ts IS NOT NULL GROUP BY news_id, ts
+  WINDOW earlier AS (PARTITION BY news_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+users AS (
+  SELECT user_id, ts, sum(count(*)) OVER earlier AS n, sum(coalesce(sum(click), 0)) OVER earlier AS c
+  FROM tokens WHERE ts IS NOT NULL GROUP BY user_id, ts
+  WINDOW earlier AS (PARTITION BY user_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+shown AS (SELECT DISTINCT user_id, news_id, imp_id, ts FROM tokens)
+SELECT s.user_id, s.news_id, s.imp_id,
+       CASE WHEN s.ts IS NOT NULL THEN coalesce(a.n, 0) END::BIGINT AS article_impressions,
+       CASE WHEN s.ts IS NOT NULL THEN coalesce(a.c, 0) END::BIGINT AS article_clicks, a.c / a.n AS article_ctr,
+       CASE WHEN s.ts IS NOT NULL THEN coalesce(u.n, 0) END::BIGINT AS user_impressions,
+       CASE WHEN s.ts IS NOT NULL THEN coalesce(u.c, 0) END::BIGINT AS user_clicks, u.c / u.n AS user_ctr
+FROM shown s LEFT JOIN articles a ON s.news_id = a.news_id AND s.ts = a.ts
+LEFT JOIN users u ON s.user_id = u.user_id AND s.ts = u.ts
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewire.operators import deployments
 from tidewire.operators import monitoring as mon
 from tidewire.session import use_utc, work_dir
 from tidewire.sources import schemas
@@ -73,6 +74,13 @@ def deployed_models(spark, base):
     return mon.deployed_models(read_table(spark, base, "model_metadata"))
 
 
+def model_live_report(spark, base):
+    """Click-through rate, latency and ratings while each model version was deployed."""
+    use_utc(spark)
+    tables = (read_table(spark, base, name) for name in ("model_metadata", "behaviors", "request_log", "user_feedback"))
+    return deployments.model_live_report(*tables)
+
+
 def ingest_feedback(spark, base):
     use_utc(spark)
     return mon.ingest_feedback(read_table(spark, base, "user_feedback"))
@@ -220,3 +228,28 @@ SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end
        avg(latency_ms) FILTER (status = 200) AS avg_latency_ms, max(latency_ms) FILTER (status = 200) AS max_latency_ms
 FROM s GROUP BY user_id, session
 """
+
+MODEL_LIVE_REPORT_SQL = f"""
+WITH live AS (
+  SELECT id, model_name, version, ndcg_at_10, deployed_at AS live_from,
+         lead(deployed_at) OVER (PARTITION BY model_name ORDER BY deployed_at, id) AS live_until
+  FROM model_metadata),
+lines AS (
+  SELECT timezone('UTC', try_strptime(imp_time, '%-m/%-d/%Y %-I:%M:%S %p')) AS ts, string_split(impressions, ' ') AS tokens
+  FROM behaviors),
+clicks AS (SELECT ts, TRY_CAST(split_part(t.token, '-', 2) AS INTEGER) AS click FROM lines, unnest(tokens) AS t(token)),
+feed AS (
+  SELECT id, count(*) AS impressions, sum(click)::BIGINT AS clicks
+  FROM live JOIN clicks ON ts >= live_from AND (live_until IS NULL OR ts < live_until) GROUP BY id),
+calls AS (
+  SELECT live.id, count(*) AS requests, avg(latency_ms) AS avg_latency_ms
+  FROM live JOIN {_OK} r ON created_at >= live_from AND (live_until IS NULL OR created_at < live_until) GROUP BY live.id),
+rated AS (
+  SELECT live.id, count(*) AS ratings, avg(feedback_score) AS mean_rating
+  FROM live JOIN ({_FEEDBACK_CHECKED}) f
+    ON reject_reason IS NULL AND created_at >= live_from AND (live_until IS NULL OR created_at < live_until)
+  GROUP BY live.id)
+SELECT live.*, coalesce(impressions, 0)::BIGINT AS impressions, clicks, clicks / impressions AS ctr,
+       coalesce(requests, 0)::BIGINT AS requests, avg_latency_ms, coalesce(ratings, 0)::BIGINT AS ratings, mean_rating
+FROM live LEFT JOIN feed USING (id) LEFT JOIN calls USING (id) LEFT JOIN rated USING (id)
+"""
