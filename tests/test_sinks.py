@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewire.plans.models import upsert_registry
 from tidewire.plans.monitoring import append_metrics_job
 from tidewire.sources import schemas
-from tidewire.sources.sinks import append_new_keys, read_latest_version, write_version
+from tidewire.sources.sinks import append_new_keys, read_latest_version, replace_table, write_version
 from tests.conftest import sf_dir
 
 
@@ -61,3 +61,16 @@ def test_an_ordinary_table_is_read_too(spark, scratch):
     rows = spark.createDataFrame([(1,)], "id long")
     rows.write.parquet(f"{scratch}/plain")
     assert read_latest_version(spark, f"{scratch}/plain", rows.schema).count() == 1
+
+
+def test_a_replaced_table_is_all_that_readers_see(spark, scratch):
+    path = f"{scratch}/t"
+    replace_table(spark.range(100), path)
+    replace_table(spark.read.parquet(path).where("id < 60"), path)  # reads the table that it replaces
+    assert spark.read.parquet(path).count() == 60
+    kept = [name for name in os.listdir(scratch) if ".replaced-" in name]
+    assert len(kept) == 1 and spark.read.parquet(f"{scratch}/{kept[0]}").count() == 100
+    # A run that stopped between the renames leaves no table; the next run puts one there.
+    os.rename(path, f"{path}.replaced-by-a-stopped-run")
+    replace_table(spark.range(7), path)
+    assert spark.read.parquet(path).count() == 7

@@ -40,8 +40,9 @@ def training_matrix(
     group_cols: tuple[str, ...] = ("user_id", "imp_id"),
     fraction: float = VALIDATION_FRACTION,
     seed: int = SPLIT_SEED,
+    inputs: tuple[str, ...] = ("impressions", "avg_hour"),
 ) -> DataFrame:
-    """One row per feature row: qid, the two model inputs, ctr and click labels, and both splits.
+    """One row per feature row: qid, the model inputs, ctr and click labels, and both splits.
 
     The ranker split hashes the query id, so no query straddles the split;
     the click split hashes the row key. Both depend only on the keys, never
@@ -51,8 +52,7 @@ def training_matrix(
     return features.select(
         qid.alias("qid"),
         "user_id", "news_id", "imp_id",
-        F.col("impressions").cast("double").alias("impressions"),
-        F.col("avg_hour").cast("double").alias("avg_hour"),
+        *[F.col(name).cast("double").alias(name) for name in inputs],
         "ctr",
         click_label().alias("click"),
         split_flag(uniform_hash(seed, qid), fraction).alias("ranker_split"),

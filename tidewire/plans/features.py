@@ -10,7 +10,7 @@ from tidewire.operators.catalog import CategoryIndex, content_features, fill_def
 from tidewire.operators.impressions import aggregate_impressions
 from tidewire.session import use_utc
 from tidewire.sources import schemas
-from tidewire.sources.sinks import read_latest_version, write_version
+from tidewire.sources.sinks import replace_table
 from tidewire.sources.tables import read_behaviors, read_news
 
 FEATURE_COLUMNS = [f.name for f in schemas.FEATURES.fields]
@@ -38,18 +38,18 @@ def build_features(
 
 
 def write_features(features: DataFrame, path: str, num_files: int | None = None) -> None:
-    """Write the table as the newest version below ``path`` (readers take the newest).
+    """Write the table as plain Parquet to ``path``, in place of an earlier one.
 
     ``num_files`` repartitions to that many evenly sized files; ``None`` lets
     AQE rebalance partitions to its advisory size without a fixed count.
     """
     out = features.repartition(num_files) if num_files else features.hint("rebalance")
-    write_version(out, path)
+    replace_table(out, path)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """The newest feature table written below ``path``."""
-    return read_latest_version(spark, path, schemas.FEATURES)
+    """The feature table at ``path``."""
+    return spark.read.schema(schemas.FEATURES).parquet(path)
 
 
 def build_features_job(
@@ -64,9 +64,7 @@ def build_features_job(
     """Read log and catalog with explicit all-string schemas, build and write the table.
 
     ``input_format`` is "parquet" or "tsv" (headerless tab-separated lines).
-    Rerunning after a stop writes the same table again as a newer version,
-    which readers then take; a stopped run never leaves a partial newest
-    version because files appear only when Spark's commit protocol commits.
+    Earlier output is replaced, so rerunning after a stop yields the same table.
     """
     use_utc(spark)
     if input_format == "tsv":

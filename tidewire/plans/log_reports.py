@@ -15,8 +15,9 @@ from tidewire.operators import catalog as cat
 from tidewire.operators import impressions as imp
 from tidewire.operators import popularity
 from tidewire.plans.features import build_features as build_feature_table
-from tidewire.session import use_utc
-from tidewire.sources.tables import read_table
+from tidewire.plans.features import build_features_job
+from tidewire.session import use_utc, work_dir
+from tidewire.sources.tables import read_table, table_path
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
@@ -30,7 +31,8 @@ def features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, base: str) -> DataFrame:
-    return features(spark, base)
+    """Write the feature table and return it as stored."""
+    return build_features_job(spark, table_path(base, "behaviors"), table_path(base, "news"), f"{work_dir(spark, 'feature-table')}/features")
 
 
 def parse_impressions(spark: SparkSession, base: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Writers with rerun-safe semantics: keyed appends and versioned snapshots.
+"""Writers with rerun-safe semantics: keyed appends, replaced tables and versioned snapshots.
 
-Nothing here deletes data. A table that is "replaced" gets a new version
-folder ``<path>/version=<time>-<id>`` and readers take the newest one, so an
-interrupted write never leaves a half-deleted table behind.
+Nothing here deletes data. A replaced table is renamed and stays beside the new one. A
+versioned table gets a new folder ``<path>/version=<time>-<id>`` and readers take the
+newest one, so an interrupted write never leaves a half-deleted table behind.
 """
 
 from __future__ import annotations
@@ -57,6 +57,23 @@ def new_version_name() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
+def replace_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the Parquet table at ``path``, in place of an earlier one.
+
+    The new table is complete before it takes the name, so readers never see a mix or
+    a part of both, and ``df`` may read the earlier table. That one is kept as
+    ``<path>.replaced-<time>-<id>``. After a stop between the two renames there is no table
+    at ``path``; running the job again puts one there.
+    """
+    name, sc = new_version_name(), df.sparkSession.sparkContext
+    df.write.mode("errorifexists").parquet(f"{path}.staged-{name}")
+    table, staged, replaced = (sc._jvm.org.apache.hadoop.fs.Path(path + end) for end in ("", f".staged-{name}", f".replaced-{name}"))
+    files = table.getFileSystem(sc._jsc.hadoopConfiguration())
+    for old, new in ((table, replaced), (staged, table)):
+        if files.exists(old) and not files.rename(old, new):
+            raise OSError(f"could not rename {old} to {new}")
+
+
 def write_version(df: DataFrame, path: str) -> str:
     """Write ``df`` as a new version below ``path``; earlier versions stay. Returns the version."""
     version = new_version_name()
