@@ -253,3 +253,11 @@ SELECT live.*, coalesce(impressions, 0)::BIGINT AS impressions, clicks, clicks /
        coalesce(requests, 0)::BIGINT AS requests, avg_latency_ms, coalesce(ratings, 0)::BIGINT AS ratings, mean_rating
 FROM live LEFT JOIN feed USING (id) LEFT JOIN calls USING (id) LEFT JOIN rated USING (id)
 """
+
+LATENCY_ROLLUP_SQL = f"""
+SELECT width, date_trunc(width, timezone('UTC', created_at)) AS window_start, count(*)::BIGINT AS requests,
+       count(*) / any_value(seconds) AS requests_per_second, avg(latency_ms) AS avg_latency_ms,
+       min(latency_ms) AS min_latency_ms, max(latency_ms) AS max_latency_ms
+FROM {_OK}, (VALUES ('minute', 60.0), ('hour', 3600.0), ('day', 86400.0)) AS w(width, seconds)
+GROUP BY 1, 2
+"""
