@@ -141,7 +141,8 @@ def _decode(batches, model: str):
         sizes = batch["ids"].value_lengths().fill_null(0).to_numpy()
         for a, b in row_slices(sizes, SLICE_CHARS):
             part = batch.slice(a, b - a)
-            texts = decode([x or [] for x in part["ids"].to_pylist()])
+            ids = np.split(part["ids"].flatten().to_numpy(), np.cumsum(sizes[a : b - 1]))
+            texts = decode([x.tolist() for x in ids])
             yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
 
