@@ -62,15 +62,15 @@ def row_slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
-def number_rows(df: DataFrame, name: str, *order: str | Column) -> tuple[DataFrame, int]:
-    """Number all rows from 0 without gaps in the given order, which must have no ties.
+def number_rows(df: DataFrame, name: str, *order: str | Column, compression: str | None = None) -> tuple[DataFrame, int]:
+    """Number all rows from 0 without gaps in the given order; rows that tie follow each other.
 
     Rows are range-partitioned, sorted and stored; only the row count of each
     partition goes through the driver. Returns the rows with column ``name``
     (long) and the number of rows.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(ordered.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    stored = materialize(ordered.withColumn(name, F.monotonically_increasing_id()), "numbered", compression)
     part = F.shiftright(F.col(name), POSITION_BITS)
     counts = sorted(stored.groupBy(part.alias("part")).count().collect())
     starts, total = {}, 0

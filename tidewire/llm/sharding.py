@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewire.llm.common import number_rows, read_table
-from tidewire.session import work_dir
+from tidewire.operators.running import totals_before
+from tidewire.session import ship_package, work_dir
 
 #: Bits of each dimension: values are cut into 2 to this power quantiles.
 CURVE_BITS = 6
@@ -47,62 +48,78 @@ def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _magnitude(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column's values; text counts by its first seven bytes."""
-    if isinstance(df.schema[name].dataType, T.NumericType):
-        return F.col(name).cast("double")
-    head = F.rpad(F.hex(F.substring(F.encode(F.col(name).cast("string"), "UTF-8"), 1, 7)), 14, "0")
-    return F.conv(head, 16, 10).cast("double")
+def _text_cuts(df: DataFrame, name: str, cells: int) -> list[str]:
+    """The first value of each quantile but the lowest, from counts of the distinct values in order."""
+    counts = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+    cell = F.expr(f"n_before * {cells} div n_total").alias("cell")
+    firsts = totals_before(counts, [], "value", ["n"]).groupBy(cell).agg(F.min("value").alias("first"))
+    return [row["first"] for row in firsts.orderBy("cell").collect()][1:]
 
 
-def _cell(size: Column, cuts: list[float] | None) -> Column:
-    """How many quantiles lie below a value; 0 for null or if all values are null."""
-    below = F.filter(F.array(*(F.lit(c) for c in cuts or [])), lambda cut: cut < size)
-    return F.size(below) if cuts else F.lit(0)
+def _cells(df: DataFrame, dimensions: list[str], bits: int) -> list[Column]:
+    """The quantile of each dimension's value; null counts as the lowest value."""
+    texts = [name for name in dimensions if isinstance(df.schema[name].dataType, T.StringType)]
+    numbers = [name for name in dimensions if name not in texts]
+    cuts = {name: _text_cuts(df, name, 1 << bits) for name in texts}
+    if numbers:
+        steps = [i / (1 << bits) for i in range(1, 1 << bits)]
+        found = df.select(*(F.percentile_approx(F.col(name).cast("double"), steps) for name in numbers)).first()
+        cuts |= {name: sorted(set(own or [])) for name, own in zip(numbers, found)}
+
+    def cell(name: str) -> Column:
+        value = F.col(name) if name in texts else F.col(name).cast("double")
+        reached = F.filter(F.array(*map(F.lit, cuts[name])), lambda cut: cut <= value)
+        return F.coalesce(F.size(reached), F.lit(0)) if cuts[name] else F.lit(0)
+
+    return [cell(name) for name in dimensions]
 
 
 def hilbert_shards(df: DataFrame, key: str, dimensions: list[str], shards: int, bits: int = CURVE_BITS) -> tuple[DataFrame, int]:
     """Assign each row to one of ``shards`` runs along the curve, whose sizes differ by one row at most.
 
-    ``key`` must be unique; it orders rows at the same point of the curve. A null
-    in a dimension counts as its lowest value. Adds ``shard`` (int) and ``slot``
-    (long, from 0 without gaps in each shard), and returns the number of rows
-    too. Columns that should not be shuffled should be left out and joined later.
+    Dimensions are texts or numbers; a null counts as the lowest value. Rows at the same
+    point of the curve are ordered by ``key``; rows that repeat it follow each other and
+    are all kept. Adds ``shard`` (int) and ``slot`` (long, from 0 without gaps in each
+    shard) in place of columns of these names, and returns the number of rows too. The
+    rows are shuffled once, whole, and stored in the order of the curve.
     """
     if not 0 < bits * len(dimensions) < 63:
         raise ValueError("the curve index must fit into 63 bits")
-    sizes = [_magnitude(df, name) for name in dimensions]
-    steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.select(*(F.percentile_approx(size, steps).alias(f"d{i}") for i, size in enumerate(sizes))).first()
-    cells = [_cell(size, cuts[i]) for i, size in enumerate(sizes)]
+    ship_package(df.sparkSession)
 
     @F.pandas_udf("long")
     def along_curve(cells: pd.DataFrame) -> pd.Series:
-        return pd.Series(hilbert_index(cells.clip(lower=0).to_numpy(), bits))
+        return pd.Series(hilbert_index(cells.to_numpy(), bits))
 
-    placed = df.withColumn("_curve", along_curve(F.struct(*(c.alias(f"d{i}") for i, c in enumerate(cells)))))
-    ranked, total = number_rows(placed, "_rank", "_curve", key)
-    ranked = ranked.withColumn("_shard", F.expr(f"_rank * {shards} div {max(total, 1)}"))
-    ranked = ranked.withColumn("slot", F.expr(f"_rank - (_shard * {total} + {shards - 1}) div {shards}"))
-    return ranked.withColumn("shard", F.col("_shard").cast("int")).drop("_curve", "_rank", "_shard"), total
+    point = F.struct(*(cell.alias(f"d{i}") for i, cell in enumerate(_cells(df, dimensions, bits))))
+    row = F.struct(*(c for c in df.columns if c.lower() not in ("shard", "slot"))).alias("row")
+    placed = df.select(row, F.col(key).alias("key"), along_curve(point).alias("curve"))
+    ranked, total = number_rows(placed, "rank", "curve", "key", compression="zstd")
+    ranked = ranked.withColumn("shard", F.expr(f"rank * {shards} div {max(total, 1)}"))
+    slot = F.expr(f"rank - (shard * {total} + {shards - 1}) div {shards}").alias("slot")
+    return ranked.select("row.*", slot, F.col("shard").cast("int").alias("shard")), total
 
 
 def write_shards(df: DataFrame, path: str) -> None:
-    """Write rows with ``shard`` and ``slot`` as one sorted Parquet folder for each shard."""
-    df.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write the rows of ``hilbert_shards`` as one Parquet folder for each shard.
+
+    They are stored in order already, so each task writes its run of them to the
+    one or two shards that it belongs to, and nothing is shuffled.
+    """
+    df.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path, compression="zstd")
 
 
 def shard_documents(docs: DataFrame, path: str, shards: int) -> DataFrame:
     """Write documents in shards along language, source and length to a new folder, and read them back.
 
-    ``doc_id`` must be unique. Only ids and metadata are sorted along the curve;
-    the documents then join their places.
+    Every row is kept, also if its ``doc_id`` repeats or is null. Other columns are kept
+    too, but for those named ``shard``, ``slot`` or ``text_bytes``.
     """
     size = F.octet_length(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))
-    placed, _ = hilbert_shards(docs.select("doc_id", "lang", "source", size.alias("size")), "doc_id", ["lang", "source", "size"], shards)
-    sharded = docs.join(placed.select("doc_id", "slot", "shard"), "doc_id")
-    write_shards(sharded, path)
-    return docs.sparkSession.read.schema(sharded.schema).parquet(path)
+    placed, _ = hilbert_shards(docs.withColumn("text_bytes", size), "doc_id", ["lang", "source", "text_bytes"], shards)
+    placed = placed.drop("text_bytes")
+    write_shards(placed, path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
