@@ -8,16 +8,20 @@ from functools import lru_cache
 
 import numpy as np
 
+from tidewire.llm.common import WordMemory
+
 #: Unicode white space, as a character class.
 _SPACE = "\t-\r \x85\xa0  -     　"
-#: A word with the white space before it; a comma or full stop after a letter stands apart.
+#: Marks that never belong to a word of letters before them.
+_MARKS = ',.;:!?#*$%&|<>"()'
+#: A word with the white space before it. A mark after a letter stands apart, and so does a line end before a word.
 #: A byte-level tokenizer always starts a new piece at such places, so these can be encoded apart.
 _CHUNK = re.compile(
-    f"[{_SPACE}]*[^{_SPACE},.]*[A-Za-zÀ-ÖØ-öø-ÿ](?![^{_SPACE},.])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
+    f"\n(?![{_SPACE}])|[{_SPACE}]*[^{_SPACE}{_MARKS}]*[A-Za-zÀ-ÖØ-öø-ÿ](?![^{_SPACE}{_MARKS}])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
 )
 _INNER = re.compile(f"[{_SPACE}].*[^{_SPACE}]", re.DOTALL)
-#: Remembered words of a Python worker; beyond them it starts anew.
-CACHE_WORDS = 250_000
+#: Remembered words of a Python worker.
+CACHE_WORDS = 600_000
 BYTES_PER_ID = 4
 
 
@@ -42,38 +46,32 @@ class TextEncoder:
         #: Every character of a byte-level token stands for one byte.
         self._bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         self._bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
-        self._known: dict[str, bytes] = {}
+        self._words = WordMemory(CACHE_WORDS, self._learn)
 
     @property
     def vocabulary_size(self) -> int:
         return len(self._bytes)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Words that start with a space and don't end in one are encoded as one text and cut apart."""
+        known: dict[str, bytes] = {}
         inner = [w for w in words if _INNER.fullmatch(w)]
         for i in range(0, len(inner), 10_000):
             part = inner[i : i + 10_000]
             ids = np.array(self._ids(["".join(part)])[0], dtype="<u4")
             at = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum([len(w.encode()) for w in part])) + 1
             data, cuts = ids.tobytes(), [0, *(at * BYTES_PER_ID).tolist()]
-            self._known.update(zip(part, (data[a:b] for a, b in zip(cuts, cuts[1:]))))
-        rest = [w for w in words if w not in self._known]
-        self._known.update(zip(rest, (np.array(ids, dtype="<u4").tobytes() for ids in self._ids(rest))))
+            known.update(zip(part, (data[a:b] for a, b in zip(cuts, cuts[1:]))))
+        rest = [w for w in words if w not in known]
+        known.update(zip(rest, (np.array(ids, dtype="<u4").tobytes() for ids in self._ids(rest))))
+        return [known[w] for w in words]
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self._known) > CACHE_WORDS:
-            self._known.clear()
-        chunks = [_CHUNK.findall(text) for text in texts]
-        found = [list(map(self._known.get, words)) for words in chunks]
-        gaps = [[i for i, ids in enumerate(known) if ids is None] for known in found]
-        self._learn(list({words[i] for words, missing in zip(chunks, gaps) for i in missing}))
-        for words, known, missing in zip(chunks, found, gaps):
-            for i in missing:
-                known[i] = self._known[words[i]]
-        return [b"".join(known) for known in found]
+        return [b"".join(ids) for ids in self._words([_CHUNK.findall(text) for text in texts])]
 
 
 @lru_cache(maxsize=2)
