@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm.common import map_arrow, number_rows, read_table, texts_of
+from tidewire.llm.common import map_arrow, materialize, number_rows, read_table, texts_of
 
 BUCKETS = 10_000
 #: Words of the longest feature.
@@ -212,7 +212,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int, seed: int, min_wo
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / float(1 << 32)
     scored = weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
     short = F.col("n_words") < min_words
-    ranked, _ = number_rows(scored.withColumn("short", short), "place", F.col("short"), F.col("score").desc(), F.col("doc_id"))
+    scored = materialize(scored.withColumn("short", short), "scored-documents")
+    ranked, _ = number_rows(scored, "place", F.col("short"), F.col("score").desc(), F.col("doc_id"))
     drawn = ranked.where("not short").count() * percent // 100
     rank = F.when(F.col("place") < drawn, F.col("place") + 1).alias("rank")
     return ranked.select("doc_id", "n_words", "n_features", "weight", "score", rank)
