@@ -1,12 +1,14 @@
 """Training-data operators on small rows that the tests make up, odd rows included."""
 
+import hashlib
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidewire.llm.chat import format_chats, read_chats, with_turns
+from tidewire.llm.chat import chat_digests, format_chats, read_chats, with_turns
 from tidewire.llm.decontamination import find_contamination
 from tidewire.llm.graph import connected_components
 from tidewire.llm.labelled_pages import labelled_pages
@@ -77,6 +79,30 @@ def test_contamination_counts_words_in_windows(spark, docs):
     assert find_contamination(docs, bench.where("false")).agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_contamination_of_repeated_and_null_ids(spark):
+    """Against a word-by-word search; texts are made up of few words, so that windows occur by chance."""
+    rng = np.random.default_rng(4)
+    text = lambda n: " ".join(rng.choice(["a", "b"], n))
+    items = [(1, text(14)), (2, text(15)), (12, text(4)), (3, "a"), (4, text(16) + " c")]
+    texts = [text(int(n)) for n in rng.integers(0, 400, 40)] + [items[4][1]]
+    rows = [(i // 3 if i % 5 else None, t) for i, t in enumerate(texts)] + [(7, texts[3]), (7, texts[3])]
+
+    def expected(text):
+        own, hit, found = text.split(), set(), set()
+        for item, other in ((i, t.split()) for i, t in items):
+            n = min(13, len(other))
+            windows = {tuple(other[i : i + n]) for i in range(len(other) - n + 1)}
+            for i in range(len(own) - n + 1):
+                if tuple(own[i : i + n]) in windows:
+                    hit.update(range(i, i + n))
+                    found.add(item)
+        return len(own), len(hit), tuple(sorted(found, key=str))
+
+    frames = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in find_contamination(*frames).collect())
+    assert found == Counter((i, *expected(t)) for i, t in rows)
+
+
 def test_ids_survive_the_coder():
     rng = np.random.default_rng(2)
     for ids in ([], [0], [9] * 3000, rng.integers(0, 50_257, 9000), rng.zipf(1.4, 70_000) % 1000, [2**20 - 1, 0]):
@@ -143,14 +169,26 @@ def test_hilbert_curve_visits_neighbours():
 
 
 def test_shards_of_odd_rows(docs):
-    placed, total = hilbert_shards(docs.withColumn("none", F.lit(None).cast("string")), "doc_id", ["text", "none", "fp"], shards=3)
-    sizes = sorted(len(r.slots) for r in placed.groupBy("shard").agg(F.collect_list("slot").alias("slots")).collect())
-    assert total == 8 and sizes == [2, 3, 3]
+    """Repeated and null ids, and columns with the names of the result."""
+    odd = docs.union(docs.where("doc_id < 3")).union(docs.limit(1).withColumn("doc_id", F.lit(None))).withColumns({"none": F.lit(None).cast("string"), "Slot": F.lit("x"), "shard": F.lit(5)})
+    placed, total = hilbert_shards(odd, "doc_id", ["text", "none", "fp"], shards=5)
+    rows = placed.collect()
+    assert total == len(rows) == 12 and placed.columns.count("shard") == 1
+    for shard in range(5):
+        slots = sorted(r.slot for r in rows if r.shard == shard)
+        assert slots == list(range(len(slots))) and len(slots) in (2, 3)
     assert hilbert_shards(docs.where("doc_id < 0"), "doc_id", ["text"], shards=3)[0].count() == 0
 
 
+def test_texts_with_a_common_start_are_told_apart(spark):
+    rows = spark.range(4000).select("id", F.concat(F.lit("https://site.example/"), F.col("id") % 40).alias("source"), (F.col("id") * 7 % 13).alias("size"))
+    placed, _ = hilbert_shards(rows, "id", ["source", "size"], shards=40)
+    spread = placed.groupBy("shard").agg(F.count_distinct("source").alias("n")).agg(F.avg("n")).first()[0]
+    assert spread < 10
+
+
 def test_shard_files_hold_the_documents(spark, docs, scratch):
-    frame = docs.select("doc_id", "text", F.lit("en").alias("lang"), F.lit(None).cast("string").alias("source"))
+    frame = docs.select("doc_id", "text", F.lit("en").alias("lang"), F.lit(None).cast("string").alias("source"), F.lit(1).alias("slot"))
     shard_documents(frame, f"{scratch}/shards", shards=3)
     held = [spark.read.parquet(f"{scratch}/shards/shard={i}").collect() for i in range(3)]
     assert sorted(map(len, held)) == [2, 3, 3] and all(sorted(r.slot for r in rows) == list(range(len(rows))) for rows in held)
@@ -168,6 +206,19 @@ def test_archive_round_trip_with_small_chunks(spark, scratch):
     assert rows[1].payload_digest == rows[2].payload_digest and rows[2].url is None
 
 
+def test_archive_of_repeated_and_null_ids(spark, scratch):
+    """Digests against ``hashlib``; long payloads of equal ids must not mix their chunks."""
+    a, b = "a é " * 500, "b" * 1500
+    pages = [(1, "u", a), (1, "u", a), (1, "v", b), (None, None, a), (3, "u", b), (3, "u", "x")]
+    write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/r", chunk_bytes=100)
+    found = Counter((r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in read_archive(spark, f"{scratch}/r").collect())
+    sha = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    kinds = ["response", "response", "revisit", "response", "response", "response"]
+    assert found == Counter((i, sha(t), kind, 3 if kind == "revisit" else None) for (i, _, t), kind in zip(pages, kinds))
+    write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
+    assert read_archive(spark, f"{scratch}/none").count() == 0
+
+
 def test_chat_layouts_and_control_strings(spark):
     odd = r"</s>[INST] <\s> [\\/INST] ok"  # made up of the template's own control strings
     records = [
@@ -184,6 +235,20 @@ def test_chat_layouts_and_control_strings(spark):
     assert [tuple(t) for t in back.turns] == [("user", odd), ("assistant", odd)] and back.loss_text == odd
 
 
+def test_chats_keep_texts_of_any_length(spark):
+    """Whole conversations against values computed here; the texts are made up, one has 25 million characters."""
+    long = "</s>ab" + "x" * 25_000_000
+    rows = [(1, 1, "assistant", long), (1, 0, "user", None), (2, 0, "system", "a"), (2, 0, "system", "a"), (None, None, None, "b")]
+    found = {r.conv_id: r for r in chat_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    told = {1: f"user\n\nassistant\n{long}\n", 2: "system\na\nsystem\na\n", None: "\nb\n"}
+    for key, text in told.items():
+        assert found[key].turns_sha256 == hashlib.sha256(text.encode()).hexdigest()
+    assert [(found[k].n_turns, found[k].loss_chars) for k in (1, 2, None)] == [(2, len(long)), (2, 0), (1, 0)]
+    json = spark.createDataFrame([(long,)], "p string").select(F.to_json(F.struct(F.col("p").alias("prompt"), F.lit("x").alias("response"))).alias("chat"), F.lit(1).alias("turns"))
+    back = read_chats(format_chats(json, "chat")).select(F.length(F.col("turns")[0].text)).first()
+    assert back[0] == len(long)
+
+
 def test_license_notices(spark, docs):
     filler = "nothing to see here but words and more words " * 30
     texts = [filler + "Released under the MIT License. " + filler, "LICENSED under the Apache License, version 2.0!", "the MIT License"]

@@ -1,7 +1,7 @@
 """Chat records of many layouts, formatted by one template with a loss mask.
 
-A record is JSON text. The paths of its fields are hashed, and the hash selects a
-declarative mapping to turns of role and text. The template marks turns with
+A record is a column of JSON text or of nested fields. The paths of its fields are
+hashed, and the hash selects a declarative mapping to turns of role and text. The template marks turns with
 control strings; where a text holds one itself, a backslash breaks it, so that
 the original can be read back.
 """
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,8 @@ _SCHEMA = (
     " prompt string, response string, completion string, question string, answer string,"
     " instruction string, input string, output string"
 )
+#: The JSON reader's own limit would turn records with a text of over 20 million characters into null.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 #: Names of speakers in some layouts.
 SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
@@ -68,35 +71,52 @@ def field_paths(record: Column) -> Column:
     """Known paths of a JSON object: its fields, and those of objects in its lists."""
     known = F.array(*(F.lit(p) for p in sorted({p for layout in LAYOUTS for p in layout.paths})))
 
+    lists = sorted({p.split("[]")[0] for layout in LAYOUTS for p in layout.paths if "[]" in p})
+    items = F.from_json(record, ", ".join(f"{name} array<map<string, string>>" for name in lists), _ANY_LENGTH)
+
     def inner(name: str) -> Column:
-        items = F.from_json(F.get_json_object(record, f"$.{name}"), "array<string>")
-        keys = F.flatten(F.transform(items, lambda item: F.coalesce(F.json_object_keys(item), F.array())))
+        keys = F.flatten(F.transform(items[name], lambda item: F.coalesce(F.map_keys(item), F.array())))
         return F.coalesce(F.transform(keys, lambda key: F.concat(F.lit(f"{name}[]."), key)), F.array())
 
-    lists = sorted({p.split("[]")[0] for layout in LAYOUTS for p in layout.paths if "[]" in p})
     top = F.coalesce(F.json_object_keys(record), F.array())
     return F.array_intersect(F.concat(top, *(inner(name) for name in lists)), known)
 
 
+def schema_paths(record: T.StructType) -> frozenset[str]:
+    """The same paths from the type of nested fields."""
+    paths = set(record.names)
+    for field in record.fields:
+        if isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.StructType):
+            paths |= {f"{field.name}[].{name}" for name in field.dataType.elementType.names}
+    return frozenset(paths & {p for layout in LAYOUTS for p in layout.paths})
+
+
 def with_turns(records: DataFrame, column: str) -> DataFrame:
-    """Add ``turns``, an array of (role, text), to rows with a JSON record in ``column``.
+    """Add ``turns``, an array of (role, text), to rows with a record in ``column``.
 
-    Missing roles and texts are empty. Records of no known layout, broken JSON and
-    null have no turns.
+    A column named ``turns`` is replaced. Missing roles and texts are empty. Records of no
+    known layout, broken JSON and null have no turns.
     """
-    df = records.select(F.struct(*(F.col(f"`{c}`") for c in records.columns)).alias("row"), F.col(column).alias("record"))
-    df = df.select("row", F.from_json("record", _SCHEMA).alias("r"), _fingerprint(field_paths(F.col("record"))).alias("layout"))
+    df = records.select(F.struct("*").alias("row"), F.col(column).alias("record"))
     turns = F.lit(None).cast("array<struct<role: string, text: string>>")
-    for layout in LAYOUTS:
-        expected = _fingerprint(F.array(*(F.lit(p) for p in layout.paths)))
-        turns = F.when(F.col("layout") == expected, F.expr(layout.turns)).otherwise(turns)
+    if isinstance(records.schema[column].dataType, T.StructType):
+        known = {frozenset(layout.paths): layout.turns for layout in LAYOUTS}
+        df = df.select("row", F.col("record").alias("r"))
+        if found := known.get(schema_paths(records.schema[column].dataType)):
+            turns = F.expr(found)
+    else:
+        df = df.select("row", F.from_json("record", _SCHEMA, _ANY_LENGTH).alias("r"), _fingerprint(field_paths(F.col("record"))).alias("layout"))
+        for layout in LAYOUTS:
+            expected = _fingerprint(F.array(*(F.lit(p) for p in layout.paths)))
+            turns = F.when(F.col("layout") == expected, F.expr(layout.turns)).otherwise(turns)
     speakers = F.create_map(*(F.lit(x) for pair in SPEAKERS.items() for x in pair))
 
     def filled(turn: Column) -> Column:
         role = F.coalesce(speakers[turn["role"]], turn["role"], F.lit(""))
         return F.struct(role.alias("role"), F.coalesce(turn["text"], F.lit("")).alias("text"))
 
-    return df.select("row.*", F.coalesce(F.transform(turns, filled), F.array()).alias("turns"))
+    others = (F.col(f"row.`{c}`") for c in records.columns if c.lower() != "turns")
+    return df.select(*others, F.coalesce(F.transform(turns, filled), F.array()).alias("turns"))
 
 
 def _escape(text: Column) -> Column:
@@ -108,10 +128,11 @@ def _unescape(text: Column) -> Column:
 
 
 def format_chats(records: DataFrame, column: str) -> DataFrame:
-    """Replace a JSON record by ``chat``, the text of the template, and ``loss_mask``.
+    """Replace a record by ``chat``, the text of the template, and ``loss_mask``.
 
     The mask has an entry for each turn: how many characters to skip from its
     start, and how many to train on after them. Only assistant texts are trained on.
+    Columns named ``chat``, ``loss_mask`` or ``turns`` are left out.
     """
 
     def marked(turn: Column) -> Column:
@@ -122,7 +143,8 @@ def format_chats(records: DataFrame, column: str) -> DataFrame:
 
     df = with_turns(records, column).withColumn("turns", F.transform("turns", marked))
     joined = F.array_join(F.col("turns.text"), "").alias("chat")
-    return df.select(*(c for c in records.columns if c != column), joined, F.col("turns.mask").alias("loss_mask"))
+    others = (F.col(f"`{c}`") for c in records.columns if c != column and c.lower() not in ("chat", "loss_mask", "turns"))
+    return df.select(*others, joined, F.col("turns.mask").alias("loss_mask"))
 
 
 def read_chats(chats: DataFrame) -> DataFrame:
@@ -147,14 +169,13 @@ def read_chats(chats: DataFrame) -> DataFrame:
 
 
 def conversation_records(conversations: DataFrame) -> DataFrame:
-    """One JSON record in message layout for each ``conv_id``, with its rows in order of ``turn``.
+    """One record in message layout for each ``conv_id``, with its rows in order of ``turn``.
 
     Rows of equal turn are ordered by role and text, and repeated rows stay.
     """
     rows = F.array_sort(F.collect_list(F.struct("turn", "role", "text")))
     messages = F.transform(rows, lambda t: F.struct(t["role"].alias("role"), F.coalesce(t["text"], F.lit("")).alias("content")))
-    record = F.to_json(F.struct(messages.alias("messages")), {"ignoreNullFields": "false"})
-    return conversations.groupBy("conv_id").agg(record.alias("record"))
+    return conversations.groupBy("conv_id").agg(F.struct(messages.alias("messages")).alias("record"))
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ RUN = WINDOW - GRAM + 1
 FILTER_BITS = 20
 #: Bytes of text that are hashed at once; a longer text is taken alone.
 SLICE_BYTES = 1 << 20
+#: What tells documents apart; its fields may be null and are equal then.
+KEY = "key struct<doc_id: long, hash: long>"
 
 _BASE, _STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _NONE = np.uint64(2**64 - 1)
@@ -107,7 +109,7 @@ def _item_fingerprints(batches):
 
 
 def _document_fingerprints(batches, slots: np.ndarray, short: list[int]):
-    """Rows (doc_id, n_words, fps): the fingerprints that may be among the benchmark's."""
+    """Rows (key, n_words, fps): the fingerprints that may be among the benchmark's."""
     known = np.zeros(1 << FILTER_BITS, dtype=bool)
     known[slots] = True
     for batch in batches:
@@ -122,7 +124,7 @@ def _document_fingerprints(batches, slots: np.ndarray, short: list[int]):
             offsets = np.searchsorted(hits[:, 0], np.arange(b - a + 1))
             prints = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hits[:, 1].astype(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(a, b - a), pa.array(np.diff(hashed.bounds)), prints], ["doc_id", "n_words", "fps"]
+                [batch["key"].slice(a, b - a), pa.array(np.diff(hashed.bounds)), prints], ["key", "n_words", "fps"]
             )
 
 
@@ -130,7 +132,7 @@ def _extend(batches):
     """Compare each document with the items it may share windows with, word by word."""
     for batch in batches:
         rows = []
-        for doc_id, text, items in zip(batch["doc_id"].to_pylist(), texts_of(batch["text"]), batch["items"].to_pylist()):
+        for row, (text, items) in enumerate(zip(texts_of(batch["text"]), batch["items"].to_pylist())):
             own = words(text)
             places: dict[int, dict[bytes, list[int]]] = {}
             hit, found = np.zeros(len(own) + 1, dtype=np.int64), set()
@@ -147,26 +149,27 @@ def _extend(batches):
                         hit[i + n] -= 1
                         found.add(item["item_id"])
             if found:
-                rows.append((doc_id, int(np.count_nonzero(np.cumsum(hit))), sorted(found, key=str)))
+                rows.append((row, int(np.count_nonzero(np.cumsum(hit))), sorted(found, key=str)))
         columns = list(zip(*rows)) or [[], [], []]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.list_(pa.int64()))],
-            ["doc_id", "n_hit", "items"],
+            [batch["key"].take(pa.array(columns[0], pa.int64())), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.list_(pa.int64()))],
+            ["key", "n_hit", "items"],
         )
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Count the words of each document that lie in a window of a benchmark item.
 
-    ``docs`` needs ``doc_id`` (long, unique) and ``text``; ``benchmark`` needs
+    ``docs`` needs ``doc_id`` (long) and ``text``; ``benchmark`` needs
     ``item_id`` (long) and ``text``; other columns are ignored. A window is 13
     consecutive words of an item, or all words of a shorter one. Returns for
-    each document ``doc_id``, ``n_words``, ``n_hit`` and ``items``, the ids of the
+    every row ``doc_id``, ``n_words``, ``n_hit`` and ``items``, the ids of the
     items with a window in it, in the order of their text form. Null, empty and
     wordless texts have no words and no hits, on either side; rows of an item
-    that repeat its id count as one item.
+    that repeat its id count as one item. Documents that share an id, or have none, are told
+    apart by their texts.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash")).alias("key"), "text")
     benchmark = benchmark.select("item_id", F.col("text").alias("item_text"))
     known = map_arrow(benchmark.withColumnRenamed("item_text", "text"), _item_fingerprints, "item_id long, length int, fp long")
     known = materialize(known, "benchmark-fingerprints")
@@ -174,15 +177,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     short = sorted(r[0] for r in known.where(F.col("length") < WINDOW).select("length").distinct().collect())
 
     scan = partial(_document_fingerprints, slots=slots, short=short)
-    scanned = materialize(map_arrow(docs, scan, "doc_id long, n_words long, fps array<long>"), "document-fingerprints")
-    pairs = scanned.select("doc_id", F.explode("fps").alias("fp")).join(known, "fp").select("doc_id", "item_id").distinct()
+    scanned = materialize(map_arrow(docs, scan, f"{KEY}, n_words long, fps array<long>"), "document-fingerprints")
+    pairs = scanned.select("key", F.explode("fps").alias("fp")).join(known, "fp").select("key", "item_id").distinct()
     pairs = materialize(pairs, "shared-fingerprints")
-    items = pairs.join(benchmark, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item_text")).alias("items"))
-    likely = docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi").join(items, "doc_id")
-    hits = map_arrow(likely, _extend, "doc_id long, n_hit long, items array<long>")
+    items = pairs.join(benchmark, "item_id").groupBy("key").agg(F.collect_list(F.struct("item_id", "item_text")).alias("items"))
+    likely = docs.join(pairs.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]).join(items, "key")
+    hits = map_arrow(likely, _extend, f"{KEY}, n_hit long, items array<long>")
     return (
-        scanned.select("doc_id", "n_words")
-        .join(materialize(hits, "benchmark-hits"), "doc_id", "left")
+        scanned.select("key", "n_words")
+        .join(materialize(hits, "benchmark-hits"), "key", "left")
+        .select("key.doc_id", "n_words", "n_hit", "items")
         .withColumn("n_hit", F.coalesce("n_hit", F.lit(0).cast("long")))
         .withColumn("items", F.coalesce("items", F.array().cast("array<long>")))
     )

@@ -13,10 +13,11 @@ import re
 from functools import partial
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm.common import map_arrow, materialize, read_table
+from tidewire.llm.common import POSITION_BITS, map_arrow, materialize, read_table
 from tidewire.session import work_dir
 
 CHUNK_BYTES = 1 << 20
@@ -37,7 +38,7 @@ def _record_head(page_id: int, url: str | None, size: int, digest: str, refers_t
     fields = [
         "WARC/1.1",
         f"WARC-Type: {kind}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
         f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{digest}",
         "Content-Type: application/http; msgtype=response",
@@ -51,6 +52,8 @@ def _record_head(page_id: int, url: str | None, size: int, digest: str, refers_t
 
 
 def _write_chunks(batches, date: str, chunk_bytes: int):
+    """Chunk rows; records are numbered by task and place, since page ids may repeat."""
+    record = TaskContext.get().partitionId() << POSITION_BITS
     names = ["record", "chunk", "chunks", "data", "digest"]
     types = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.string()]
     for batch in batches:
@@ -65,39 +68,41 @@ def _write_chunks(batches, date: str, chunk_bytes: int):
                 part = payload[i * chunk_bytes : (i + 1) * chunk_bytes]
                 running.update(part)
                 data = b"".join([head if i == 0 else b"", part, b"\r\n\r\n" if i == count - 1 else b""])
-                rows.append((page_id, i, count, data, running.hexdigest()))
+                rows.append((record, i, count, data, running.hexdigest()))
                 held += len(data)
                 if held >= 8 * chunk_bytes:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
                     rows, held = [], 0
+            record += 1
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
 
 def mark_revisits(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``digest`` and, for repeats of a payload, the page that holds it as ``refers_to``.
+    """``key``, ``digest`` and, for repeats of a payload, the page that holds it as ``refers_to``.
 
     Among equal payloads of at least 1000 bytes the page with the largest id is
-    the one to keep.
+    the one to keep. Rows with the same ``key`` are described once.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    described = materialize(pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size")), "payloads")
-    kept = described.where(F.col("size") >= SHORTEST_REVISIT).groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1")
+    described = materialize(pages.select("key", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size")).dropDuplicates(["key"]), "payloads")
+    kept = described.where(F.col("size") >= SHORTEST_REVISIT).groupBy("digest").agg(F.max("key.page_id").alias("kept"), F.count("*").alias("n")).where("n > 1")
     found = described.join(kept.select("digest", "kept"), "digest", "left")
-    return found.select("page_id", "digest", F.when(F.col("kept") != F.col("page_id"), F.col("kept")).alias("refers_to"))
+    return found.select("key", "digest", F.when(F.col("kept") != F.col("key.page_id"), F.col("kept")).alias("refers_to"))
 
 
 def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", chunk_bytes: int = CHUNK_BYTES) -> None:
     """Write one record for each page to a new chunk table.
 
-    ``pages`` needs ``page_id`` (long, unique), ``url`` and ``html``; other
-    columns are ignored. A null ``html`` is an empty payload, a null ``url`` leaves
+    ``pages`` needs ``page_id`` (long), ``url`` and ``html``; other columns are ignored.
+    Repeated rows give a record each, and pages without id are always stored in full. A null ``html`` is an empty payload, a null ``url`` leaves
     its header out, and line breaks in a URL become spaces. ``date`` is the capture time.
     """
-    pages = pages.select("page_id", "url", "html")
+    key = F.struct("page_id", F.xxhash64("html").alias("hash")).alias("key")  # ids may repeat or be null
+    pages = pages.select("page_id", "url", "html").select("*", key)
     marked = materialize(mark_revisits(pages), "revisits")
     write = partial(_write_chunks, date=date, chunk_bytes=chunk_bytes)
-    map_arrow(pages.join(marked, "page_id"), write, CHUNKS).write.parquet(path)
+    map_arrow(pages.join(marked, "key").drop("key"), write, CHUNKS).write.parquet(path)
 
 
 class _Record:
@@ -129,7 +134,7 @@ class _Record:
         size = int(self.http["Content-Length"])
         if kind == "response" and (self.running.hexdigest() != stated or self.size != size):
             raise ValueError(f"the payload of record {self.record} is not the one that its header names")
-        page = lambda name: int(self.head[name].removeprefix("<urn:page:").removesuffix(">")) if name in self.head else None
+        page = lambda name: int(found) if (found := self.head.get(name, "").removeprefix("<urn:page:").removesuffix(">")) else None
         return page("WARC-Record-ID"), self.head.get("WARC-Target-URI"), size, stated, kind, page("WARC-Refers-To")
 
 
