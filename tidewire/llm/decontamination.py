@@ -9,6 +9,7 @@ compared word by word with the document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -23,7 +24,7 @@ WINDOW, GRAM = 13, 9
 RUN = WINDOW - GRAM + 1
 #: A fixed-size filter over benchmark fingerprints, so that few others leave the scan.
 FILTER_BITS = 20
-#: Bytes of text that are hashed at once; a longer text is taken alone.
+#: Bytes of text that are handled at once; a longer text is taken in parts.
 SLICE_BYTES = 1 << 20
 #: What tells documents apart; its fields may be null and are equal then.
 KEY = "key struct<doc_id: long, hash: long>"
@@ -42,6 +43,29 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().translate(_SEPARATE).split()
 
 
+def text_parts(text: bytes, size: int = SLICE_BYTES) -> Iterator[bytes]:
+    """Cut a text into parts of about ``size`` bytes. Each but the first repeats the last ``WINDOW - 1`` words of the one before.
+
+    So every window lies whole in one part. A part that would hold no more words than that is made longer.
+    """
+    if len(text) <= size:
+        yield text
+        return
+    text = text.lower().translate(_SEPARATE)
+    start, length = 0, size
+    while True:
+        stop = text.find(b" ", start + length)
+        part = text[start:stop] if stop >= 0 else text[start:]
+        kept = part.rsplit(None, WINDOW - 1) if stop >= 0 else []
+        if stop >= 0 and (len(kept) < WINDOW or not kept[0].strip()):
+            length *= 2
+            continue
+        yield part
+        if stop < 0:
+            return
+        start, length = start + len(kept[0]), size
+
+
 def _powers(n: int, base: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
@@ -112,20 +136,55 @@ def _document_fingerprints(batches, slots: np.ndarray, short: list[int]):
     """Rows (key, n_words, fps): the fingerprints that may be among the benchmark's."""
     known = np.zeros(1 << FILTER_BITS, dtype=bool)
     known[slots] = True
+
+    def scan(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of each text, and the distinct pairs of a text's number and a fingerprint."""
+        hashed = WordHashes(texts)
+        hits = []
+        for prints in [hashed.winnowed(), *(hashed.grams(n) for n in short)]:
+            at = np.flatnonzero(known[(prints & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)] & (prints != _NONE))
+            hits.append(np.stack([hashed.text[at].astype(np.uint64), prints[at]], axis=1))
+        return np.diff(hashed.bounds), np.unique(np.concatenate(hits), axis=0)
+
     for batch in batches:
         texts = [t.encode() for t in texts_of(batch["text"])]
         for a, b in row_slices(np.array([len(t) for t in texts]), SLICE_BYTES):
-            hashed = WordHashes(texts[a:b])
-            hits = []
-            for prints in [hashed.winnowed(), *(hashed.grams(n) for n in short)]:
-                at = np.flatnonzero(known[(prints & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)] & (prints != _NONE))
-                hits.append(np.stack([hashed.text[at].astype(np.uint64), prints[at]], axis=1))
-            hits = np.unique(np.concatenate(hits), axis=0)
+            if b - a > 1:
+                n_words, hits = scan(texts[a:b])
+            else:
+                counts, found = zip(*(scan([part]) for part in text_parts(texts[a])))
+                n_words = sum(counts) - (WINDOW - 1) * (len(counts) - 1)
+                hits = np.unique(np.concatenate(found), axis=0)
             offsets = np.searchsorted(hits[:, 0], np.arange(b - a + 1))
             prints = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hits[:, 1].astype(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [batch["key"].slice(a, b - a), pa.array(np.diff(hashed.bounds)), prints], ["key", "n_words", "fps"]
-            )
+            yield pa.RecordBatch.from_arrays([batch["key"].slice(a, b - a), pa.array(n_words), prints], ["key", "n_words", "fps"])
+
+
+def covered_words(text: str, items: list[dict]) -> tuple[int, set[int]]:
+    """How many words of a text lie in a window of the items, and the ids of the items found."""
+    #: Item ids by window, for each window length.
+    wanted: dict[int, dict[bytes, list[int]]] = {}
+    for item in items:
+        other = words(item["item_text"])
+        n = min(len(other), WINDOW)
+        for i in range(len(other) - n + 1 if n else 0):
+            wanted.setdefault(n, {}).setdefault(b" ".join(other[i : i + n]), []).append(item["item_id"])
+    total, found, shared = 0, set(), np.zeros(0, dtype=bool)
+    for part in text_parts(text.encode()):
+        own = part.lower().translate(_SEPARATE).split()
+        edges = np.zeros(len(own) + 1, dtype=np.int64)
+        for n, windows in wanted.items():
+            for i in range(len(own) - n + 1):
+                if ids := windows.get(b" ".join(own[i : i + n])):
+                    edges[i] += 1
+                    edges[i + n] -= 1
+                    found.update(ids)
+        hit = np.cumsum(edges)[:-1] > 0
+        # The first words were the last ones of the part before, and count once.
+        total += int(np.count_nonzero(hit)) - int(np.count_nonzero(hit[: len(shared)] & shared))
+        hit[: len(shared)] |= shared
+        shared = hit[-(WINDOW - 1) :]
+    return total, found
 
 
 def _extend(batches):
@@ -133,23 +192,9 @@ def _extend(batches):
     for batch in batches:
         rows = []
         for row, (text, items) in enumerate(zip(texts_of(batch["text"]), batch["items"].to_pylist())):
-            own = words(text)
-            places: dict[int, dict[bytes, list[int]]] = {}
-            hit, found = np.zeros(len(own) + 1, dtype=np.int64), set()
-            for item in items:
-                other = words(item["item_text"])
-                n = min(len(other), WINDOW)
-                if n not in places:
-                    places[n] = {}
-                    for i in range(len(own) - n + 1):
-                        places[n].setdefault(b" ".join(own[i : i + n]), []).append(i)
-                for gram in {b" ".join(other[i : i + n]) for i in range(len(other) - n + 1)}:
-                    for i in places[n].get(gram, ()):
-                        hit[i] += 1
-                        hit[i + n] -= 1
-                        found.add(item["item_id"])
+            n_hit, found = covered_words(text, items)
             if found:
-                rows.append((row, int(np.count_nonzero(np.cumsum(hit))), sorted(found, key=str)))
+                rows.append((row, n_hit, sorted(found, key=str)))
         columns = list(zip(*rows)) or [[], [], []]
         yield pa.RecordBatch.from_arrays(
             [batch["key"].take(pa.array(columns[0], pa.int64())), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.list_(pa.int64()))],

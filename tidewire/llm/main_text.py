@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import partial
 
 import numpy as np
@@ -59,8 +59,20 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """
     elements, runs = [Element("html", -1, (), None)], []
     open_tags: list[tuple[str, int]] = [("html", 0)]
+    #: Depths at which each tag, and any block, is open, so that no end tag has to search for its start.
+    depths: defaultdict[str, list[int]] = defaultdict(list)
+    blocks: list[int] = []
     links, at, end = 0, 0, len(page)
 
+    def open_tag(tag: str, element: int) -> None:
+        depths[tag].append(len(open_tags))
+        if tag not in INLINE:
+            blocks.append(len(open_tags))
+        open_tags.append((tag, element))
+
+    def deepest(tags) -> int:
+        return max((depths[tag][-1] for tag in tags if depths[tag]), default=0)
+
     def text(piece: str) -> None:
         if piece:
             block = open_tags[-1][1]
@@ -73,6 +85,10 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         links -= sum(tag == "a" for tag, _ in open_tags[index:])
         if any(tag not in INLINE for tag, _ in open_tags[index:]):
             runs.append((-1, " "))
+        for tag, _ in reversed(open_tags[index:]):
+            depths[tag].pop()
+            if tag not in INLINE:
+                blocks.pop()
         del open_tags[index:]
 
     while at < end:
@@ -86,12 +102,9 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             continue
         tag = found["tag"].lower()
         if found["close"]:
-            for i in range(len(open_tags) - 1, 0, -1):
-                if open_tags[i][0] == tag:
-                    close(i)
-                    break
-                if tag in INLINE and open_tags[i][0] not in INLINE:
-                    break
+            start = deepest([tag])
+            if start and (tag not in INLINE or not blocks or start > blocks[-1]):
+                close(start)
             continue
         if tag in RAW:
             stop = re.compile(f"</{re.escape(tag)}[^>]*>", re.IGNORECASE).search(page, at)
@@ -102,21 +115,18 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             runs.append((-1, " " if tag in ("br", "hr") else ""))
             continue
         if tag in INLINE:
-            open_tags.append((tag, open_tags[-1][1]))
+            open_tag(tag, open_tags[-1][1])
             links += tag == "a"
             continue
-        ends = _LIST.get(tag, {"p"})
-        for i in range(len(open_tags) - 1, 0, -1):
-            if open_tags[i][0] in ends or open_tags[i][0] == "p":
-                close(i)
-                break
-            if open_tags[i][0] not in INLINE and tag not in _SCOPE or open_tags[i][0] in _SCOPE.get(tag, ()):
-                break
+        ended = deepest({"p", *_LIST.get(tag, ())})
+        limit = deepest(_SCOPE[tag]) if tag in _SCOPE else blocks[-1] if blocks else 0
+        if ended and ended >= limit:
+            close(ended)
         values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(found["attributes"])}
         words = {w.lower() for name in ("class", "id", "role") for w in _WORD.findall(values.get(name, ""))}
         runs.append((-1, " "))
         elements.append(Element(tag, open_tags[-1][1], tuple(sorted(words)), values.get("data-main")))
-        open_tags.append((tag, len(elements) - 1))
+        open_tag(tag, len(elements) - 1)
     return elements, runs
 
 
