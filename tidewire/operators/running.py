@@ -61,3 +61,19 @@ def exact_percentiles(rows: DataFrame, value: str, fractions: Mapping[str, float
         found += [at(F.floor(place)).alias(low), at(F.ceil(place)).alias(high), F.max(place - F.floor(place)).alias(rest)]
         results.append((F.col(low) + F.col(rest) * (F.col(high) - F.col(low))).alias(name))
     return ranked.groupBy(*keys).agg(*found).select(*keys, *results)
+
+
+def largest_so_far(rows: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """Replace ``value`` by the largest one among the rows with the same ``keys`` up to and including each, in ``order``.
+
+    Null values don't count. Where values grow with the order, as structs that start
+    with a time do, this is the latest one. Ranges work as in ``totals_before``.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    ranges = rows.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    ends = ranges.groupBy("_range", *keys).agg(F.max(value).alias(value))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ends.select("_range", *keys, F.lit(True).alias("_start"), F.max(value).over(earlier).alias(value))
+    both = ranges.withColumn("_start", F.lit(False)).unionByName(starts, allowMissingColumns=True)
+    so_far = Window.partitionBy("_range", *keys).orderBy(F.desc("_start"), order).rowsBetween(Window.unboundedPreceding, 0)
+    return both.withColumn(value, F.max(value).over(so_far)).where(~F.col("_start")).drop("_range", "_start")

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from tidewire.operators import catalog as cat
 from tidewire.operators import impressions as imp
 from tidewire.operators import popularity
+from tidewire.operators.candidates import user_candidates as best_unseen_articles
 from tidewire.plans.features import build_features as build_feature_table
 from tidewire.plans.features import build_features_job
 from tidewire.session import use_utc, work_dir
+from tidewire.sources import schemas
+from tidewire.sources.sinks import read_latest_version, write_version
 from tidewire.sources.tables import read_table, table_path
 
 
@@ -44,7 +47,10 @@ def content_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_index(spark: SparkSession, base: str) -> DataFrame:
-    return cat.category_index(read_table(spark, base, "news"))
+    """Fit and keep the category vocabulary, and return it as stored."""
+    path = work_dir(spark, "category-index")
+    cat.CategoryIndex.fit(read_table(spark, base, "news")).save(path)
+    return cat.CategoryIndex.load(spark, path).vocabulary
 
 
 def unknown_articles(spark: SparkSession, base: str) -> DataFrame:
@@ -52,28 +58,28 @@ def unknown_articles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
-    return imp.quarantine_bad_lines(_log(spark, base))
+    """Part the log into usable and failing lines, and return the quarantine table."""
+    root = work_dir(spark, "checked-log")
+    return quarantine_bad_lines_job(spark, table_path(base, "behaviors"), f"{root}/lines", f"{root}/quarantine")
 
 
-def quarantine_bad_lines_job(spark: SparkSession, log_path: str, good_path: str, quarantine_path: str) -> None:
+def quarantine_bad_lines_job(spark: SparkSession, log_path: str, good_path: str, quarantine_path: str) -> DataFrame:
     """Write usable log lines unchanged to ``good_path`` and failing lines with their reason to quarantine.
 
+    Returns the quarantine table.
     Each run writes a new version of both tables (read the newest with
     ``read_latest_version``), so a rerun after a stop yields the same tables.
     """
-    from tidewire.sources import schemas
-    from tidewire.sources.sinks import write_version
-
     use_utc(spark)
     lines = spark.read.schema(schemas.BEHAVIORS).parquet(log_path)
     checked = lines.withColumn("reason", imp.bad_line_reason()).persist()
     try:
         write_version(checked.where(F.col("reason").isNull()).drop("reason"), good_path)
-        write_version(checked.where(F.col("reason").isNotNull()).select(
-            "user_id", "imp_id", "imp_time", "impressions", "reason"
-        ), quarantine_path)
+        failing = checked.where(F.col("reason").isNotNull()).select("user_id", "imp_id", "imp_time", "impressions", "reason")
+        write_version(failing, quarantine_path)
     finally:
         checked.unpersist()
+    return read_latest_version(spark, quarantine_path, failing.schema)
 
 
 def catalog_conflicts(spark: SparkSession, base: str) -> DataFrame:
@@ -104,6 +110,10 @@ def history_ctr(spark: SparkSession, base: str) -> DataFrame:
     return imp.history_ctr(_log(spark, base))
 
 
+def user_candidates(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    return best_unseen_articles(_log(spark, base), read_table(spark, base, "news"), k)
+
+
 def past_ctr_features(spark: SparkSession, base: str) -> DataFrame:
     return popularity.past_ctr_features(_log(spark, base))
 
@@ -345,3 +355,19 @@ SELECT s.user_id, s.news_id, s.imp_id,
 FROM shown s LEFT JOIN articles a ON s.news_id = a.news_id AND s.ts = a.ts
 LEFT JOIN users u ON s.user_id = u.user_id AND s.ts = u.ts
 """
+
+USER_CANDIDATES_SQL = f"""
+WITH {TOKENS_SQL},
+articles AS (SELECT news_id, min(category) AS category FROM news GROUP BY news_id),
+of_article AS (SELECT news_id, sum(click) AS n FROM tokens GROUP BY news_id),
+of_user AS (SELECT user_id, category, sum(click) AS n FROM tokens JOIN articles USING (news_id) GROUP BY user_id, category),
+seen AS (SELECT user_id, news_id FROM tokens UNION SELECT user_id, unnest(string_split(history, ' ')) FROM behaviors),
+pairs AS (SELECT user_id, news_id, category FROM (SELECT DISTINCT user_id FROM behaviors), articles),
+scored AS (
+  SELECT p.user_id, p.news_id, coalesce(a.n, 0) AS clicks, coalesce(a.n, 0) * coalesce(u.n, 0) AS score
+  FROM pairs p ANTI JOIN seen s ON p.user_id = s.user_id AND p.news_id = s.news_id
+  LEFT JOIN of_article a ON p.news_id = a.news_id
+  LEFT JOIN of_user u ON p.user_id = u.user_id AND p.category IS NOT DISTINCT FROM u.category)
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY score DESC, clicks DESC, news_id))::INTEGER AS rank, news_id
+FROM scored QUALIFY rank <= 100
+"""

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from tidewire.operators import evaluation as ev
 from tidewire.operators import ranking as rk
 from tidewire.operators import requests as rq
+from tidewire.operators.input_skew import training_serving_skew as input_skew
 from tidewire.operators.network import ClickNetwork
 from tidewire.operators.training_data import query_group_sizes as group_sizes
 from tidewire.operators.training_data import training_matrix as to_matrix
 from tidewire.operators.trees import TreeEnsemble
 from tidewire.plans.log_reports import FEATURES_SQL, features
-from tidewire.plans.requests import CHECKED_SQL
+from tidewire.plans.requests import CHECKED_SQL, rank_requests_job
 from tidewire.session import use_utc, work_dir
 from tidewire.sources import schemas
-from tidewire.sources.tables import read_table
+from tidewire.sources.sinks import read_latest_version, write_version
+from tidewire.sources.tables import read_table, table_path
 
 RANKER_VERSION = "2026.11.1"
 CLICK_VERSION = "2026.11.1"
@@ -71,12 +73,18 @@ def rank_valid_requests(valid: DataFrame, ranker: TreeEnsemble, click: ClickNetw
                         w_ranker: float = W_RANKER, w_click: float = W_CLICK) -> DataFrame:
     """Ranked item lists of valid, de-duplicated requests.
 
-    Every candidate of a request has the request's inputs, so the models
-    score each request once and the score is then carried to its items.
+    Every candidate of a request has the request's inputs and so its score.
+    Ties keep the order of the request, which is therefore the ranking.
     """
+    if top_k is not None and top_k < 1:
+        raise ValueError("top_k must be at least 1")
     scored = score_both(rq.request_features(valid), ranker, click, w_ranker, w_click)
-    cands = rq.expand_items(scored, ("score",))
-    return rk.collect_rankings(cands, top_k=top_k)
+    count = F.size("item_ids")
+    items = F.arrays_zip("item_ids", F.array_repeat("score", count)).cast("array<struct<item_id: string, score: double>>")
+    return scored.select(
+        "request_id", "user_id", "created_at", count.alias("num_items"),
+        (items if top_k is None else F.slice(items, 1, top_k)).alias("ranked_items"), F.lit("models").alias("scorer"),
+    )
 
 
 def _rank(spark: SparkSession, base: str, top_k: int | None = None, item_features: bool = False) -> DataFrame:
@@ -109,7 +117,14 @@ def with_item_features(candidates: DataFrame, feature_table: DataFrame) -> DataF
 
 
 def rank_requests(spark, base):
-    return _rank(spark, base)
+    """Run the ranking job with both stored models: rankings, quarantine and audit rows in fresh tables."""
+    root = work_dir(spark, "rankings")
+    load_ranker(spark, base).save(spark, f"{root}/ranker")
+    load_click_model(spark, base).save(spark, f"{root}/click")
+    return rank_requests_job(
+        spark, table_path(base, "rank_requests"), f"{root}/ranker", f"{root}/click",
+        f"{root}/ranked", f"{root}/quarantine", f"{root}/audit",
+    )
 
 
 def rank_requests_top_k(spark, base, k: int = 10):
@@ -264,22 +279,26 @@ def model_metrics(scored: DataFrame, ranker_version: str = RANKER_VERSION,
 
 
 def record_model_metrics(spark, base):
+    """Merge the stored models' metrics into the registry, and return it as stored."""
     use_utc(spark)
-    registry = read_table(spark, base, "model_metadata")
-    return upsert_registry(registry, model_metrics(scored_matrix(spark, base)), RECORDED_AT)
+    return record_model_metrics_job(spark, table_path(base, "model_metadata"), scored_matrix(spark, base), work_dir(spark, "registry"))
 
 
 def record_model_metrics_job(spark: SparkSession, registry_path: str, scored: DataFrame, output_path: str,
                              recorded_at: dt.datetime = RECORDED_AT) -> DataFrame:
     """Write the merged registry as the newest version below ``output_path`` and return it."""
-    from tidewire.sources.sinks import read_latest_version, write_version
-
     registry = spark.read.schema(schemas.MODEL_METADATA).parquet(registry_path)
     merged = upsert_registry(registry, model_metrics(scored), recorded_at)
     write_version(merged, output_path)
     return read_latest_version(spark, output_path, schemas.MODEL_METADATA)
 
 
+def training_serving_skew(spark, base):
+    """Distance between the model inputs of the feature table and those of valid requests."""
+    use_utc(spark)
+    return input_skew(features(spark, base), rq.valid_requests(read_table(spark, base, "rank_requests")))
+
+
 def model_roundtrip(spark, base):
     """Save both stored models in the engine's format, reload them and score the feature table."""
     root = work_dir(spark, "models")
@@ -479,3 +498,22 @@ SELECT count(*)::BIGINT AS total_requests, avg(latency_ms) AS avg_latency_ms, mi
        max(latency_ms) AS max_latency_ms, max(timezone('UTC', created_at)) AS last_request_at
 FROM request_log WHERE status = 200
 """
+
+TRAINING_SERVING_SKEW_SQL = f"""
+WITH {CHECKED_SQL},
+f AS ({FEATURES_SQL}),
+x AS (
+  SELECT 'impressions' AS input, impressions::DOUBLE AS v, 1 AS t, 0 AS s, 0 AS d FROM f
+  UNION ALL SELECT 'avg_hour', avg_hour, 1, 0, 0 FROM f
+  UNION ALL SELECT 'impressions', coalesce(imp, 1.0), 0, len(items), CASE WHEN imp IS NULL THEN len(items) ELSE 0 END FROM valid
+  UNION ALL SELECT 'avg_hour', coalesce(hr, 0.0), 0, len(items), CASE WHEN hr IS NULL THEN len(items) ELSE 0 END FROM valid),
+shares AS (
+  SELECT input, sum(sum(t)) OVER up_to / nullif(sum(sum(t)) OVER whole, 0) - sum(sum(s)) OVER up_to / nullif(sum(sum(s)) OVER whole, 0) AS gap
+  FROM x GROUP BY input, v
+  WINDOW whole AS (PARTITION BY input), up_to AS (PARTITION BY input ORDER BY v)),
+sides AS (
+  SELECT input, sum(t)::BIGINT AS training_rows, sum(s)::BIGINT AS serving_rows, sum(v * t) / nullif(sum(t), 0) AS training_mean,
+         sum(v * s) / nullif(sum(s), 0) AS serving_mean, sum(d)::BIGINT AS defaulted_rows
+  FROM x GROUP BY input)
+SELECT sides.*, distance FROM sides JOIN (SELECT input, max(abs(gap)) AS distance FROM shares GROUP BY input) USING (input)
+"""

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewire.operators import deployments
+from tidewire.operators import deployments, feedback
 from tidewire.operators import monitoring as mon
 from tidewire.session import use_utc, work_dir
 from tidewire.sources import schemas
 from tidewire.sources.sinks import append_new_keys
-from tidewire.sources.tables import read_table
+from tidewire.sources.tables import read_table, table_path
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
@@ -82,24 +82,33 @@ def model_live_report(spark, base):
 
 
 def ingest_feedback(spark, base):
-    use_utc(spark)
-    return mon.ingest_feedback(read_table(spark, base, "user_feedback"))
+    """Store this feedback in a fresh feedback table and its quarantine, and return the rows of both."""
+    root = work_dir(spark, "feedback")
+    return ingest_feedback_job(spark, table_path(base, "user_feedback"), f"{root}/accepted", f"{root}/quarantine")
 
 
 def item_feedback_summary(spark, base):
-    return mon.item_feedback_summary(ingest_feedback(spark, base))
+    use_utc(spark)
+    return mon.item_feedback_summary(mon.ingest_feedback(read_table(spark, base, "user_feedback")))
+
+
+def feedback_on_rankings(spark, base):
+    """Each valid rating with the displayed list that it judges."""
+    use_utc(spark)
+    return feedback.feedback_on_rankings(read_table(spark, base, "user_feedback"), read_table(spark, base, "behaviors"))
 
 
-def ingest_feedback_job(spark: SparkSession, feedback_path: str, accepted_path: str, quarantine_path: str) -> None:
+def ingest_feedback_job(spark: SparkSession, feedback_path: str, accepted_path: str, quarantine_path: str) -> DataFrame:
     """Append valid feedback to the feedback table and rejected rows, with reasons, to quarantine.
 
-    Both writes skip ids already present, so a rerun adds nothing twice.
+    Both writes skip ids already present, so a rerun adds nothing twice. Returns the rows of both tables.
     """
     use_utc(spark)
     checked = mon.ingest_feedback(spark.read.schema(schemas.USER_FEEDBACK).parquet(feedback_path)).cache()
     append_new_keys(spark, checked.where("reject_reason IS NULL"), accepted_path, ["id"])
     append_new_keys(spark, checked.where("reject_reason IS NOT NULL"), quarantine_path, ["id"])
     checked.unpersist()
+    return spark.read.schema(checked.schema).parquet(accepted_path, quarantine_path)
 
 
 def append_metrics_job(spark: SparkSession, request_log_path: str, target: str) -> DataFrame:
@@ -112,8 +121,6 @@ def append_metrics_job(spark: SparkSession, request_log_path: str, target: str)
 
 def append_metrics(spark, base):
     """Appends this log's served calls to a fresh metrics table and returns the table."""
-    from tidewire.sources.tables import table_path
-
     return append_metrics_job(spark, table_path(base, "request_log"), work_dir(spark, "ranking_metrics"))
 
 
@@ -261,3 +268,18 @@ SELECT width, date_trunc(width, timezone('UTC', created_at)) AS window_start, co
 FROM {_OK}, (VALUES ('minute', 60.0), ('hour', 3600.0), ('day', 86400.0)) AS w(width, seconds)
 GROUP BY 1, 2
 """
+
+FEEDBACK_ON_RANKINGS_SQL = f"""
+WITH lines AS (
+  SELECT user_id, imp_id, try_strptime(imp_time, '%-m/%-d/%Y %-I:%M:%S %p') AS ts, string_split(impressions, ' ') AS tokens
+  FROM behaviors),
+places AS (SELECT *, unnest(range(1, len(tokens) + 1)) AS place FROM lines WHERE ts IS NOT NULL),
+displays AS (
+  SELECT user_id, split_part(tokens[place], '-', 1) AS item_id, imp_id, ts AS shown_at, min(place)::INTEGER AS position,
+         coalesce(bool_or(TRY_CAST(split_part(tokens[place], '-', 2) AS INTEGER) > 0), false) AS clicked
+  FROM places GROUP BY ALL)
+SELECT f.id, f.user_id, f.item_id, f.feedback_score, d.imp_id, d.shown_at, d.position, d.clicked
+FROM (SELECT * FROM ({_FEEDBACK_CHECKED}) WHERE reject_reason IS NULL) f
+LEFT JOIN displays d ON f.user_id = d.user_id AND f.item_id = d.item_id AND d.shown_at <= f.created_at
+QUALIFY row_number() OVER (PARTITION BY f.id ORDER BY d.shown_at DESC NULLS LAST, d.imp_id DESC) = 1
+"""

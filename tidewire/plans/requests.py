@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tidewire.operators import ranking as rk
 from tidewire.operators import requests as rq
-from tidewire.session import use_utc
+from tidewire.session import use_utc, work_dir
 from tidewire.sources import schemas
 from tidewire.sources.sinks import append_new_keys
-from tidewire.sources.tables import read_table
+from tidewire.sources.tables import read_table, table_path
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
@@ -23,7 +23,8 @@ def parse_rank_requests(spark, base):
 
 
 def validate_requests(spark, base):
-    return rq.validate_requests(_raw(spark, base))
+    """Check all requests and put the rejected ones into a fresh quarantine table."""
+    return validate_requests_job(spark, table_path(base, "rank_requests"), work_dir(spark, "rejected-requests"))
 
 
 def normalize_requests(spark, base):
@@ -47,7 +48,10 @@ def rank_requests_fallback(spark, base):
 
 
 def audit_requests(spark, base):
-    return rq.audit_rows(rq.valid_requests(_raw(spark, base)))
+    """Append the audit rows of all valid requests to a fresh audit table, and return the table."""
+    rows, path = rq.audit_rows(rq.valid_requests(_raw(spark, base))), work_dir(spark, "audit")
+    append_new_keys(spark, rows, path, ["id"])
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def request_rejections_by_hour(spark, base):
@@ -110,7 +114,7 @@ def rank_requests_job(
         append_new_keys(spark, rq.audit_rows(valid), audit_path, ["id"])
     finally:
         checked.unpersist()
-    return spark.read.parquet(output_path)
+    return spark.read.schema(ranked.schema).parquet(output_path)
 
 
 # --- The same results stated in SQL --------------------------------------
