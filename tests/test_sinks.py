@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewire.plans.models import upsert_registry
 from tidewire.plans.monitoring import append_metrics_job
 from tidewire.sources import schemas
-from tidewire.sources.sinks import append_new_keys, read_latest_version, replace_table, write_version
+from tidewire.sources.sinks import append_new_keys, read_days, read_latest_version, replace_table, write_version
 from tests.conftest import sf_dir
 
 
@@ -74,3 +74,17 @@ def test_a_replaced_table_is_all_that_readers_see(spark, scratch):
     os.rename(path, f"{path}.replaced-by-a-stopped-run")
     replace_table(spark.range(7), path)
     assert spark.read.parquet(path).count() == 7
+
+
+def test_an_append_by_day_reads_the_days_of_its_rows(spark, scratch):
+    schema, target = "id long, at timestamp", f"{scratch}/by-day"
+    days = {day: dt.datetime(2026, 11, day, 12, tzinfo=dt.timezone.utc) for day in (1, 2, 3)}
+    old = spark.createDataFrame([(1, days[1]), (2, days[2]), (None, None)], schema)
+    new = spark.createDataFrame([(2, days[2]), (3, days[2]), (4, days[3]), (None, None)], schema)
+    for rows in (old, new, new):
+        append_new_keys(spark, rows, target, ["id"], time="at")
+    stored = spark.read.parquet(target)
+    assert sorted((r.day, r.id) for r in stored.collect() if r.id) == [("2026-11-01", 1), ("2026-11-02", 2), ("2026-11-02", 3), ("2026-11-03", 4)]
+    assert stored.where("id IS NULL").count() == 1
+    assert read_days(spark, target, old.schema, ["2026-11-02", "2026-12-31"]).count() == 2
+    assert read_days(spark, target, old.schema, ["2026-12-31"]) is None

@@ -12,6 +12,7 @@ from tidewire.operators import ranking as rk
 from tidewire.operators import requests as rq
 from tidewire.operators.input_skew import training_serving_skew as input_skew
 from tidewire.operators.network import ClickNetwork
+from tidewire.operators.ranking import rank_valid_requests, score_both
 from tidewire.operators.training_data import query_group_sizes as group_sizes
 from tidewire.operators.training_data import training_matrix as to_matrix
 from tidewire.operators.trees import TreeEnsemble
@@ -24,7 +25,6 @@ from tidewire.sources.tables import read_table, table_path
 
 RANKER_VERSION = "2026.11.1"
 CLICK_VERSION = "2026.11.1"
-W_RANKER = W_CLICK = 0.5
 ROW_KEY = ["user_id", "news_id", "imp_id"]
 
 
@@ -36,13 +36,6 @@ def load_click_model(spark: SparkSession, base: str, version: str = CLICK_VERSIO
     return ClickNetwork.from_table(read_table(spark, base, "click_weights"), version)
 
 
-def score_both(df: DataFrame, ranker: TreeEnsemble, click: ClickNetwork,
-               w_ranker: float = W_RANKER, w_click: float = W_CLICK) -> DataFrame:
-    """Adds ranker_score, click_prob and their blend ``score`` from impressions and avg_hour."""
-    scored = click.transform(ranker.transform(df, "ranker_score"), "click_prob")
-    return rk.blend_scores(scored, w_ranker, w_click)
-
-
 def scored_matrix(spark: SparkSession, base: str, ranker: TreeEnsemble | None = None,
                   click: ClickNetwork | None = None) -> DataFrame:
     """The training matrix of the feature table with both model scores and the blend."""
@@ -69,24 +62,6 @@ def score_features(spark, base):
     return scored_matrix(spark, base).select(*ROW_KEY, "ranker_score", "click_prob", "score")
 
 
-def rank_valid_requests(valid: DataFrame, ranker: TreeEnsemble, click: ClickNetwork, top_k: int | None = None,
-                        w_ranker: float = W_RANKER, w_click: float = W_CLICK) -> DataFrame:
-    """Ranked item lists of valid, de-duplicated requests.
-
-    Every candidate of a request has the request's inputs and so its score.
-    Ties keep the order of the request, which is therefore the ranking.
-    """
-    if top_k is not None and top_k < 1:
-        raise ValueError("top_k must be at least 1")
-    scored = score_both(rq.request_features(valid), ranker, click, w_ranker, w_click)
-    count = F.size("item_ids")
-    items = F.arrays_zip("item_ids", F.array_repeat("score", count)).cast("array<struct<item_id: string, score: double>>")
-    return scored.select(
-        "request_id", "user_id", "created_at", count.alias("num_items"),
-        (items if top_k is None else F.slice(items, 1, top_k)).alias("ranked_items"), F.lit("models").alias("scorer"),
-    )
-
-
 def _rank(spark: SparkSession, base: str, top_k: int | None = None, item_features: bool = False) -> DataFrame:
     use_utc(spark)
     ranker, click = load_ranker(spark, base), load_click_model(spark, base)

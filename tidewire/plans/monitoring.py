@@ -9,7 +9,7 @@ from tidewire.operators import monitoring as mon
 from tidewire.session import use_utc, work_dir
 from tidewire.sources import schemas
 from tidewire.sources.sinks import append_new_keys
-from tidewire.sources.tables import read_table, table_path
+from tidewire.sources.tables import read_metrics, read_table, table_path
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
@@ -112,11 +112,14 @@ def ingest_feedback_job(spark: SparkSession, feedback_path: str, accepted_path:
 
 
 def append_metrics_job(spark: SparkSession, request_log_path: str, target: str) -> DataFrame:
-    """Append the metrics row of every served call to ``target``, skipping ids already there."""
+    """Append the metrics row of every served call to ``target``, skipping ids already there.
+
+    The target is kept by day, so that an append reads only the days that it adds to.
+    """
     use_utc(spark)
     log = spark.read.schema(schemas.REQUEST_LOG).parquet(request_log_path)
-    append_new_keys(spark, mon.successes(log), target, ["id"])
-    return spark.read.schema(schemas.RANKING_METRICS).parquet(target)
+    append_new_keys(spark, mon.successes(log), target, ["id"], time="created_at")
+    return read_metrics(spark, target)
 
 
 def append_metrics(spark, base):

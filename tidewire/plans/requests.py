@@ -107,9 +107,7 @@ def rank_requests_job(
         valid = checked.where(F.col("reject_reason").isNull()).drop("reject_reason", "corrupt").dropDuplicates(
             ["request_id"]
         )
-        from tidewire.plans.models import rank_valid_requests
-
-        ranked = rank_valid_requests(valid, ranker, click, top_k, w_ranker, w_click)
+        ranked = rk.rank_valid_requests(valid, ranker, click, top_k, w_ranker, w_click)
         append_new_keys(spark, ranked, output_path, ["request_id"])
         append_new_keys(spark, rq.audit_rows(valid), audit_path, ["id"])
     finally:

@@ -26,7 +26,7 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
-def append_new_keys(spark: SparkSession, rows: DataFrame, target: str, keys: list[str]) -> None:
+def append_new_keys(spark: SparkSession, rows: DataFrame, target: str, keys: list[str], time: str | None = None) -> None:
     """Append the rows whose key is not in ``target`` yet.
 
     Rerunning over the same input, or after a stop part way through, appends
@@ -34,13 +34,54 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, target: str, keys: lis
     Rows whose key is partly null are told apart by all of their columns.
     Files become visible only when Spark's commit protocol commits the job,
     so a lost executor only re-runs its tasks.
+
+    With ``time``, the target has one folder for each day of that column, and only the
+    days of the new rows are read. A key must then always come with the same day. A
+    target that already holds files without day folders is read whole, as it is.
     """
-    existing = read_if_exists(spark, target, rows.schema)
     new = rows.withColumn("_identity", _identity(rows, keys)).dropDuplicates(["_identity"])
+    by_day = time is not None and not _has_plain_files(spark, target)
+    if by_day:
+        days = [day for day, in rows.select(day_of(time)).distinct().collect()]
+        existing = read_days(spark, target, rows.schema, days)
+    else:
+        existing = read_if_exists(spark, target, rows.schema)
     if existing is not None:
         old = existing.select(_identity(existing, keys).alias("_identity"))
         new = new.join(old, "_identity", "left_anti")
-    new.select(rows.columns).write.mode("append").parquet(target)
+    if by_day:
+        write_days(new.select(rows.columns), target, time)
+    else:
+        new.select(rows.columns).write.mode("append").parquet(target)
+
+
+def day_of(time: str) -> Column:
+    """The day of a time as text, and ``unknown`` for null."""
+    return F.coalesce(F.date_format(time, "yyyy-MM-dd"), F.lit("unknown"))
+
+
+def write_days(rows: DataFrame, path: str, time: str) -> None:
+    """Append rows to a table with one folder for each day of ``time``; busy days get several files."""
+    dated = rows.withColumn("day", day_of(time))
+    dated.hint("rebalance", F.col("day")).write.mode("append").partitionBy("day").parquet(path)
+
+
+def read_days(spark: SparkSession, path: str, schema: T.StructType, days: list[str]) -> DataFrame | None:
+    """The rows of these days, from their folders alone; None if there are none."""
+    folders = [f"{path}/day={day}" for day in days]
+    found = [folder for folder in folders if _files(spark, folder)]
+    return spark.read.schema(schema).parquet(*found) if found else None
+
+
+def _files(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it doesn't exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [item.getPath().getName() for item in files.listStatus(folder)] if files.exists(folder) else []
+
+
+def _has_plain_files(spark: SparkSession, path: str) -> bool:
+    return any(name.endswith(".parquet") for name in _files(spark, path))
 
 
 def _identity(rows: DataFrame, keys: list[str]) -> Column:

@@ -76,7 +76,7 @@ def read_rank_requests(spark: SparkSession, path: str) -> DataFrame:
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     """The monitoring metrics table written by the metrics append job."""
-    return spark.read.schema(schemas.RANKING_METRICS).parquet(path)
+    return spark.read.schema(schemas.RANKING_METRICS).parquet(path).select(schemas.RANKING_METRICS.names)
 
 
 def read_metrics_jdbc(spark: SparkSession, url: str, table: str = "ranking_metrics",

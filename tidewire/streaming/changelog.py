@@ -21,6 +21,15 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tidewire.sources.sinks import new_version_name
 
+_STORE = "spark.sql.streaming.stateStore"
+#: State lives on executor disks with a bounded cache in memory, and a checkpoint uploads its changes only.
+#: A query that restarts keeps the kind of store that its checkpoint was made with.
+STATE_STORE = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, file_glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,6 +60,8 @@ def batch_writer(sink: str, transform: Callable[[DataFrame], DataFrame] | None =
 def start(df: DataFrame, write, checkpoint: str, output_mode: str = "update", available_now: bool = True,
           refresh_seconds: int = 10, name: str | None = None) -> StreamingQuery:
     """Start a query publishing through ``write``; ``available_now`` drains the input and stops."""
+    for setting, value in STATE_STORE.items():
+        df.sparkSession.conf.set(setting, value)
     w = df.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
