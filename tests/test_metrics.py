@@ -48,14 +48,14 @@ def test_auc_and_log_loss(spark):
     assert ev.accuracy(df, "y", "p").first()["accuracy"] == pytest.approx(0.75)
 
 
-def test_exact_auc_equals_pair_count_on_many_ties(spark):
+def test_exact_auc_equals_pair_count_on_many_ties(spark, many_ranges):
     rng = np.random.default_rng(3)
     y = rng.integers(0, 2, 3000)
     p = np.round(rng.random(3000), 2)
     df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, p)], "y int, p double")
     pos, neg = p[y == 1], p[y == 0]
     want = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
-    assert ev.roc_auc_exact(df, "y", "p", buckets=16).first()["auc"] == pytest.approx(want, abs=1e-12)
+    assert ev.roc_auc_exact(df, "y", "p").first()["auc"] == pytest.approx(want, abs=1e-12)
 
 
 def test_auc_with_one_class(spark):

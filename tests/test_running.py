@@ -8,16 +8,6 @@ from tidewire.operators.deployments import interval_number
 from tidewire.operators.running import exact_percentiles, totals_before
 
 
-@pytest.fixture()
-def many_ranges(spark):
-    """Keep small ranges apart, so that busy keys span several."""
-    name = "spark.sql.adaptive.coalescePartitions.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "false")
-    yield
-    spark.conf.set(name, before)
-
-
 def test_totals_of_a_busy_key_span_ranges(spark, many_ranges):
     rng = np.random.default_rng(1)
     rows = [("busy", i, int(rng.integers(0, 9))) for i in range(3000)] + [("b", 5, 2), ("b", 3, 4), (None, 1, 7), (None, 2, 1)]
