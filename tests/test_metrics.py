@@ -48,6 +48,16 @@ def test_auc_and_log_loss(spark):
     assert ev.accuracy(df, "y", "p").first()["accuracy"] == pytest.approx(0.75)
 
 
+def test_auc_and_log_loss_of_groups_equal_those_of_each_alone(spark):
+    values = [0.0, 1.0, 0.5, 1 / 199, 2 / 199, 0.7, 0.7, 1 + 2e-7, float("nan"), None]
+    rows = [(name, (i * step) % 2, p, i + 1) for name, step in (("a", 1), ("b", 3), ("one class", 2)) for i, p in enumerate(values)]
+    df = spark.createDataFrame(rows, "name string, y int, p double, n long")
+    for metric in (ev.roc_auc, ev.log_loss):
+        found = {row[0]: row[1] for row in metric(df, "y", "p", count="n", by=("name",)).collect()}
+        alone = {name: metric(df.where(df["name"] == name), "y", "p", count="n").first()[0] for name in found}
+        assert len(found) == 3 and found == pytest.approx(alone, nan_ok=True)
+
+
 def test_exact_auc_equals_pair_count_on_many_ties(spark, many_ranges):
     rng = np.random.default_rng(3)
     y = rng.integers(0, 2, 3000)
