@@ -68,3 +68,9 @@ def test_gradients_of_flat_queries_equal_those_of_padded_ones():
             expected = lr.lambda_batch(score[index], label[index], index, valid)
             for a, b in zip(found, expected):
                 np.testing.assert_allclose(a[index[valid]], b[valid], atol=1e-12)
+
+
+def test_gradients_are_computed_in_as_many_partitions_as_asked(spark):
+    rows = spark.createDataFrame([(f"Q{i % 9}", f"N{i}", float(i % 2), 0.1 * i) for i in range(36)], "qid string, news_id string, label double, score double")
+    many = lr.lambda_gradients(rows, partitions=7)
+    assert many.rdd.getNumPartitions() == 7 and sorted(many.collect()) == sorted(lr.lambda_gradients(rows).collect())
