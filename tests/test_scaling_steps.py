@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidewire.operators import candidates
 from tidewire.operators import lambdarank as lr
 from tidewire.operators.impressions import aggregate_impressions
+from tidewire.plans import models
 from tidewire.plans.features import build_features, write_features
 from tidewire.sources import schemas
 
@@ -70,6 +71,14 @@ def test_gradients_of_flat_queries_equal_those_of_padded_ones():
                 np.testing.assert_allclose(a[index[valid]], b[valid], atol=1e-12)
 
 
+def test_rows_of_a_large_log_are_ranked_in_many_partitions(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tidewire.operators.impressions.LINES_PER_TASK", 2)
+    _log(spark, 60).write.parquet(f"{scratch}/behaviors.parquet")
+    lists = spark.range(60).select(F.col("id").cast("string").alias("user_id"), F.col("id").cast("string").alias("imp_id"), F.lit("N1").alias("news_id"), F.lit(0.5).alias("score"))
+    monkeypatch.setattr(models, "scored_matrix", lambda *args: lists)
+    assert models.rerank_impressions(spark, scratch).rdd.getNumPartitions() == 30
+
+
 def test_gradients_are_computed_in_as_many_partitions_as_asked(spark):
     rows = spark.createDataFrame([(f"Q{i % 9}", f"N{i}", float(i % 2), 0.1 * i) for i in range(36)], "qid string, news_id string, label double, score double")
     many = lr.lambda_gradients(rows, partitions=7)
