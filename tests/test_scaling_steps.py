@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tidewire.operators import candidates
+from tidewire.operators import evaluation as ev
 from tidewire.operators import lambdarank as lr
 from tidewire.operators.impressions import aggregate_impressions
 from tidewire.plans import models
@@ -71,6 +72,18 @@ def test_gradients_of_flat_queries_equal_those_of_padded_ones():
                 np.testing.assert_allclose(a[index[valid]], b[valid], atol=1e-12)
 
 
+def test_blends_are_compared_without_a_copy_of_the_rows_for_each(spark):
+    rows = spark.range(600).select(
+        (F.col("id") % 40).cast("string").alias("q"), F.format_string("N%03d", "id").alias("tie"), (F.rand(2) < 0.2).cast("double").alias("label"),
+        F.round(F.rand(3), 1).alias("a"), F.round(F.rand(4), 1).alias("b"),
+    ).checkpoint()
+    found = ev.ndcg_by_blend(rows, "q", "label", ("a", "b"), "tie", [0, 30, 100], partitions=3)
+    assert "Generate" not in _plan(found) and "Window" not in _plan(found)
+    for percent, mean in found.collect():
+        blended = rows.withColumn("s", percent / 100 * F.col("a") + (1 - percent / 100) * F.col("b"))
+        assert abs(mean - ev.mean_ndcg(ev.ndcg_by_query(blended, "q", "label", "s", "tie")).first()["mean_ndcg_at_10"]) < 1e-12
+
+
 def test_rows_of_a_large_log_are_ranked_in_many_partitions(spark, scratch, monkeypatch):
     monkeypatch.setattr("tidewire.operators.impressions.LINES_PER_TASK", 2)
     _log(spark, 60).write.parquet(f"{scratch}/behaviors.parquet")
